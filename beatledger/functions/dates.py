@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from beatledger.functions import ColumnOrName, as_column
 
-REPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 SECONDS_PER_DAY = 86_400
 
-# The format as a pattern that also knows the calendar, so that one match decides validity.
+# The format MM/dd/yyyy hh:mm:ss a as a pattern that also knows the calendar, so one match decides validity.
 _COMMON_DAY = (
     "(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])"
     "|(?:0[13-9]|1[0-2])/(?:29|30)"
@@ -62,6 +61,14 @@ def report_year(text: ColumnOrName = "date_rptd") -> Column:
     return F.when(is_valid_date(text), _unchecked_year(text))
 
 
+def report_time_text(time: ColumnOrName) -> Column:
+    """A date or timestamp spelled as a report time. ``date_format`` would shift hours that a zone skips."""
+    time = as_column(time).cast("timestamp_ntz")
+    clock = (F.hour(time) + 11) % 12 + 1, F.minute(time), F.second(time), F.when(F.hour(time) < 12, "AM").otherwise("PM")
+    text = F.format_string("%02d/%02d/%04d %02d:%02d:%02d %s", F.month(time), F.day(time), F.year(time), *clock)
+    return F.when(time.isNotNull(), text)
+
+
 def year_from_text(text: ColumnOrName = "date_rptd") -> Column:
     """The third slash-separated field before the first space, whether or not the date is real."""
     year = F.regexp_extract(text, r"\A[^/ ]*/[^/ ]*/([+-]?[0-9]+)(?:[/ ]|\z)", 1)

@@ -14,8 +14,9 @@ from beatledger.operators.joins import lookup_join
 # A code is weapon-related if its description contains one of these words.
 WEAPON_KEYWORDS = ("gun", "weapon")
 
-# Up to this many codes are written into the plan as one pattern; more are joined.
-INLINE_CODES = 2_000
+# Up to this many codes, all that four digits allow, are written into the plan as one pattern. More are
+# joined, which only batch jobs can do.
+INLINE_CODES = 10_000
 
 
 def codebook_entries(codebook: DataFrame) -> DataFrame:
@@ -48,6 +49,8 @@ class CodeSelection:
         """Add a column that is true where ``mocodes`` holds a selected code, and never null."""
         if self.inline is not None:
             return incidents.withColumn(name, has_any_token("mocodes", self.inline))
+        if incidents.isStreaming:
+            raise ValueError(f"A stream can be matched against at most {INLINE_CODES} codebook entries.")
         tokens = incidents.select("mocodes").withColumn("mo_code", F.explode(token_set()))
         matching = lookup_join(tokens, self.codes, ["mo_code"], "left_semi").select("mocodes").distinct()
         flagged = lookup_join(incidents, matching.withColumn(name, F.lit(True)), ["mocodes"])

@@ -90,8 +90,11 @@ def carry_forward(
         *day, *(F.coalesce(value, F.col(name)).alias(name) for name, value in values.items())
     )
     carried = F.struct(*(last_before(name, [key], [direction("_day")]).alias(name) for name in values))
-    hot_rows = split.where("_day IS NOT NULL").hint("merge")
-    continued = hot_rows.join(day_ends.select(*day, carried.alias("_carried")), day, "left").withColumns(
+    # Joining on a struct lets a null key match itself.
+    day_starts = day_ends.select(F.struct(*day).alias("_key"), carried.alias("_carried"))
+    hot_rows = split.where("_day IS NOT NULL").withColumn("_key", F.struct(*day)).hint("merge")
+    continued = hot_rows.join(day_starts, "_key").withColumns(
         {name: F.coalesce(name, f"_carried.{name}") for name in values}
     )
-    return split.where("_day IS NULL").unionByName(continued.drop("_carried")).drop("_day", "_ends_day")
+    columns = [*rows.columns, *values]
+    return split.where("_day IS NULL").select(*columns).union(continued.select(*columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions import literal_rows
-from beatledger.functions.dates import REPORT_TIME_FORMAT
+from beatledger.functions.dates import report_time_text
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, column_name
 from beatledger.sources.text_files import read_csv
 
@@ -38,7 +38,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     repairs = {}
     for name, found in rows.dtypes:
         if name == "date_rptd" and found.startswith(("date", "timestamp")):
-            repairs[name] = F.date_format(name, REPORT_TIME_FORMAT)
+            repairs[name] = report_time_text(name)
         elif declared.get(name, found) != found:
             repairs[name] = F.col(name).try_cast(declared[name])
     return rows.withColumns(repairs) if repairs else rows

@@ -13,9 +13,12 @@ from pathlib import Path
 _SHARED_TERMS = Path(__file__).with_name("shared_terms.sql")
 
 
+def with_shared_terms(statement: str) -> str:
+    """The statement preceded by the definitions of the shared terms, such as ``incidents``."""
+    return f"{_SHARED_TERMS.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def duckdb_statement(job: Callable) -> str | None:
     """The job's statement over views named after the input tables; ``None`` if it has none."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_SHARED_TERMS.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_terms(path.read_text("utf-8")) if path.exists() else None

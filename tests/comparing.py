@@ -66,3 +66,10 @@ def assert_matches_statement(result: DataFrame, statement: str, folder: str | Pa
         expected = connection.sql(statement).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     assert_same_rows(result, expected.to_pylist())
+
+
+def report_lines(folder: Path, single: bool = True) -> list[str]:
+    """The lines of a written report, its files taken in the order of their names."""
+    files = sorted(folder.glob("part-*"))
+    assert len(files) == 1 or not single
+    return [line for file in files for line in file.read_text("utf-8").splitlines()]
