@@ -26,6 +26,14 @@ def exact_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def once(costly: Column) -> Column:
+    """The expression as a one-row generator, so that it is evaluated a single time.
+
+    Catalyst copies an ordinary expression into every later filter that mentions its column.
+    """
+    return F.stack(F.lit(1), costly)
+
+
 def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
     """A few rows as a constant array of structs; ``schema`` lists their fields like ``a int, b string``."""
     fields = DataType.fromDDL(schema)

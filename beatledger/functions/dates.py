@@ -64,7 +64,8 @@ def report_year(text: ColumnOrName = "date_rptd") -> Column:
 def report_time_text(time: ColumnOrName) -> Column:
     """A date or timestamp spelled as a report time. ``date_format`` would shift hours that a zone skips."""
     time = as_column(time).cast("timestamp_ntz")
-    clock = (F.hour(time) + 11) % 12 + 1, F.minute(time), F.second(time), F.when(F.hour(time) < 12, "AM").otherwise("PM")
+    half = F.when(F.hour(time) < 12, "AM").otherwise("PM")
+    clock = (F.hour(time) + 11) % 12 + 1, F.minute(time), F.second(time), half
     text = F.format_string("%02d/%02d/%04d %02d:%02d:%02d %s", F.month(time), F.day(time), F.year(time), *clock)
     return F.when(time.isNotNull(), text)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.dates import dated
@@ -51,18 +51,19 @@ def monthly_volume_forecast(spark: SparkSession, data: Data, *, year: int = 2025
     )
     area = Window.partitionBy("area")
     weight = F.when(is_past, F.pow(_YEARLY_DECAY, -F.col("t")) * F.col("season"))
-    moments = {"mean_t": "t", "mean_tt": "t * t", "level": "actual / season", "mean_tl": "t * actual / season"}
+
+    def mean(term: str) -> Column:
+        return F.try_divide(F.sum(weight * F.expr(term)).over(area), F.sum(weight).over(area))
+
     fitted = series.withColumns(
-        {name: F.try_divide(F.sum(weight * F.expr(term)).over(area), F.sum(weight).over(area)) for name, term in moments.items()}
-    )
-    slope = "(mean_tl - mean_t * level) / (mean_tt - mean_t * mean_t)"
-    forecast = f"greatest(0D, season * (level + {_TREND_DAMPING}D * {slope} * (t - mean_t))) AS forecast"
-    has_history = F.sum(F.when(is_past, F.col("actual"))).over(area) > 0
-    return (
-        fitted.withColumn("has_history", has_history)
-        .where(F.col("has_history") & ~is_past)
-        .selectExpr("area", "month_start", "actual", forecast)
-    )
+        {
+            "has_history": F.bool_or(is_past & (F.col("actual") > 0)).over(area),
+            "middle": mean("t"),
+            "level": mean("actual / season"),
+        }
+    ).withColumn("slope", F.try_divide(mean("(t - middle) * (actual / season - level)"), mean("pow(t - middle, 2)")))
+    forecast = f"greatest(0D, season * (level + {_TREND_DAMPING}D * slope * (t - middle))) AS forecast"
+    return fitted.where(F.col("has_history") & ~is_past).selectExpr("area", "month_start", "actual", forecast)
 
 
 def hotspot_forecast(
@@ -81,9 +82,10 @@ def hotspot_forecast(
     rows = read_codes(spark, data, keywords).flag(dated(located_incidents(spark, data)), "armed")
     cells = rows.groupBy("report_year", *map_cell(HOTSPOT_CELLS_PER_DEGREE))
     # Weights are multiples of 1/1024, so that sums are exact and ties do not depend on the order of rows.
-    weight = f"if(report_year < {year}, ceil(1024 * pow({_YEARLY_DECAY_OF_PLACES}D, {year - 1} - report_year)) / 1024, 0)"
+    age = year - 1 - F.col("report_year")
+    weight = F.when(age >= 0, F.ceil(1024 * F.pow(_YEARLY_DECAY_OF_PLACES, age)) / 1024).otherwise(0)
     yearly = materialize(
-        cells.agg(F.count("*").alias("count"), F.count_if("armed").alias("armed")).withColumn("weight", F.expr(weight))
+        cells.agg(F.count("*").alias("count"), F.count_if("armed").alias("armed")).withColumn("weight", weight)
     )
     city = yearly.groupBy("report_year", "weight").agg(F.sum("count").alias("count"), F.sum("armed").alias("armed"))
     years, city_share = city.selectExpr("sum(weight)", "try_divide(sum(weight * armed), sum(weight * count))").first()

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions.geo import map_cell
 from beatledger.functions.numbers import dollar_value, is_finite
 from beatledger.models.training import term_vectorizer, terms, training_set
 from beatledger.plans.income.zones import zone_centres
@@ -62,5 +63,5 @@ def _zone_features(spark: SparkSession, data: Data) -> DataFrame:
         F.min("centre").alias("centre"),
         *(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in _TYPICAL_FIGURES),
     )
-    cells = {f"cell{n}": F.expr(f"floor(centre.lat * {n}) || ' ' || floor(centre.lon * {n})") for n in _CELLS_PER_DEGREE}
-    return zones.where("in_census AND zip_code IS NOT NULL").withColumn("terms", terms(**cells))
+    cells = {f"cell_{scale}": F.struct(*map_cell(scale)) for scale in _CELLS_PER_DEGREE}
+    return zones.where("in_census AND zip_code IS NOT NULL").select("*", "centre.*").withColumn("terms", terms(**cells))

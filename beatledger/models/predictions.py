@@ -14,11 +14,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions import once
 from beatledger.functions.ages import OLDEST_AGE, YOUNGEST_AGE, known_age
 from beatledger.functions.cases import is_solved
 from beatledger.functions.codes import token_set
 from beatledger.functions.text import normal_name
 from beatledger.models.training import save_model, term_vectorizer, terms, training_set
+from beatledger.operators.joins import fill_cores
 from beatledger.sources.schemas import CURRENT_PERIOD, EARLIER_PERIOD
 from beatledger.sources.tables import Data, read_table
 
@@ -30,6 +32,10 @@ _AGE_PENALTY = 100.0
 MAX_OFFENCES = 500
 
 
+def _period(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    return fill_cores(read_table(spark, data, table).drop("date_rptd", "area_name", "lat", "lon"))
+
+
 def _case_terms(**more: Column) -> Column:
     return F.concat(terms(offence=normal_name("crm_cd_desc"), area="area", **more), token_set()).alias("terms")
 
@@ -52,10 +58,10 @@ def closure_prediction(
 ) -> DataFrame:
     """Score how likely each of the current period's cases is to be solved, beside whether it is."""
     if model_path is None:
-        fitted = fit_closure_model(read_table(spark, data, EARLIER_PERIOD))
+        fitted = fit_closure_model(_period(spark, data, EARLIER_PERIOD))
         model_path = save_model(spark, fitted, output_dir, "closure_model")
     model = PipelineModel.load(model_path)
-    scored = model.transform(read_table(spark, data, CURRENT_PERIOD).select("*", _closure_terms()))
+    scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _closure_terms()))
     probability = vector_to_array(F.col("probability"))[1].alias("solved_probability")
     return scored.select("dr_no", "crm_cd_desc", is_solved().alias("solved"), probability)
 
@@ -73,16 +79,16 @@ def victim_age_imputation(
 ) -> DataFrame:
     """Estimate the victims' ages, so that unknown ones need not count as children or elderly."""
     if model_path is None:
-        fitted = fit_age_model(read_table(spark, data, EARLIER_PERIOD))
+        fitted = fit_age_model(_period(spark, data, EARLIER_PERIOD))
         model_path = save_model(spark, fitted, output_dir, "age_model")
     model = PipelineModel.load(model_path)
-    scored = model.transform(read_table(spark, data, CURRENT_PERIOD).select("*", _case_terms()))
+    scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _case_terms()))
     estimate = f"greatest({YOUNGEST_AGE}D, least({OLDEST_AGE}D, prediction)) AS estimated_age"
     return scored.selectExpr("dr_no", "crm_cd_desc", "vict_age", estimate)
 
 
 def _with_codes(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("terms", token_set()).where(F.size("terms") > 0)
+    return incidents.withColumn("terms", once(token_set())).where(F.size("terms") > 0)
 
 
 def fit_offence_model(incidents: DataFrame) -> PipelineModel:
@@ -101,8 +107,8 @@ def offence_from_mo_codes(
 ) -> DataFrame:
     """Suggest the offence of each report that has method codes, to fill in or question its description."""
     if model_path is None:
-        fitted = fit_offence_model(read_table(spark, data, EARLIER_PERIOD))
+        fitted = fit_offence_model(_period(spark, data, EARLIER_PERIOD))
         model_path = save_model(spark, fitted, output_dir, "offence_model")
     model = PipelineModel.load(model_path)
-    scored = model.transform(_with_codes(read_table(spark, data, CURRENT_PERIOD)))
+    scored = model.transform(_with_codes(_period(spark, data, CURRENT_PERIOD)))
     return scored.select("dr_no", "mocodes", "crm_cd_desc", "predicted_offence")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.codes import token_set
 from beatledger.models.training import save_model, term_vectorizer, training_set
 from beatledger.operators.codebook import codebook_entries
-from beatledger.operators.joins import spread
+from beatledger.operators.joins import fill_cores
 from beatledger.sources.folders import output_path
 from beatledger.sources.sinks import write_table
 from beatledger.sources.tables import Data, read_incidents, read_table
@@ -35,8 +35,8 @@ def mo_themes(
     theme's leading codes with their descriptions, are stored.
     """
     folder = output_path(spark, output_dir, "mo_themes")
-    reports = read_incidents(spark, data).select("dr_no", "area_name", "mocodes", token_set().alias("terms"))
-    reports, count = training_set(spread(reports))
+    reports = fill_cores(read_incidents(spark, data).select("dr_no", "area_name", "mocodes"))
+    reports, count = training_set(reports.withColumn("terms", token_set()))
     model = _fit(reports.where(F.size("terms") > 0), count, themes, seed)
     save_model(spark, model, folder, "model")
     write_table(_describe(model, read_table(spark, data, "mo_codes")), f"{folder}/theme_codes")

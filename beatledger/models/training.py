@@ -14,15 +14,19 @@ from beatledger.sources.folders import output_path
 # A model weighs the most frequent terms only, so its size does not grow with the data.
 MAX_TERMS = 2_000
 
+# Terms in a smaller share of the rows are mostly typing errors.
+_RAREST_TERM = 5e-5
+
 
 def terms(**features: ColumnOrName) -> Column:
     """One ``name=value`` term for each feature; a missing value is a value of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), as_column(value).cast("string")) for name, value in features.items()))
+    pairs = ((F.lit(name), as_column(value).cast("string")) for name, value in features.items())
+    return F.array(*(F.concat_ws("=", *pair) for pair in pairs))
 
 
 def term_vectorizer(output: str = "features") -> CountVectorizer:
     """The stage that marks which known terms a row has. Terms unseen in training are ignored."""
-    return CountVectorizer(inputCol="terms", outputCol=output, binary=True, vocabSize=MAX_TERMS)
+    return CountVectorizer(inputCol="terms", outputCol=output, binary=True, vocabSize=MAX_TERMS, minDF=_RAREST_TERM)
 
 
 def training_set(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,6 @@
 """Connected components of a graph whose nodes are ``bigint`` identifiers.
 
-Each task contracts the edges it holds to one root per local component. Nodes that were seen by several
+Each task reduces the edges it holds to one root per local component. Nodes that were seen by several
 tasks link those roots, which gives a much smaller graph with the same components, and so on until no
 edge is left. Long chains and nodes with huge degree therefore take a few passes, not one per hop.
 """
@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from beatledger.operators.joins import balanced_join
 from beatledger.scratch import materialize
 
-# A task contracts at most about this many edges at a time, which bounds its memory.
+# A task holds at most about this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
 
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _local_contraction(chunk_edges: int) -> Callable[[_Batches], _Batches]:
+def _local_roots(chunk_edges: int) -> Callable[[_Batches], _Batches]:
     """A ``mapInArrow`` function from edges to (node, smallest node of its local component)."""
 
-    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         nodes, indexes = np.unique(ends, return_inverse=True)
         sources, targets = indexes.reshape(2, -1)
@@ -39,18 +39,18 @@ def _local_contraction(chunk_edges: int) -> Callable[[_Batches], _Batches]:
             sources, targets = root[sources[apart]], root[targets[apart]]
         return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
-    def contract_in_chunks(batches: _Batches) -> _Batches:
+    def roots_by_chunk(batches: _Batches) -> _Batches:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
             if size >= chunk_edges:
-                yield contract(chunk)
+                yield roots_of(chunk)
                 chunk, size = [], 0
         if size:
-            yield contract(chunk)
+            yield roots_of(chunk)
 
-    return contract_in_chunks
+    return roots_by_chunk
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         # Sorting brings a node's edges together, yet lets those of a hub span several tasks.
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").orderBy("a", "b")
-        contraction = _local_contraction(EDGES_PER_CHUNK)
-        roots = materialize(neighbours.mapInArrow(contraction, "node bigint, root bigint"))
+        roots = materialize(neighbours.mapInArrow(_local_roots(EDGES_PER_CHUNK), "node bigint, root bigint"))
         parents = materialize(
             roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("other_root"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.numbers import NUMBER_TYPES, read_number
 from beatledger.functions.records import split_record, unquote
-from beatledger.operators.joins import balanced_join
+from beatledger.operators.joins import balanced_join, fill_cores
 from beatledger.scratch import materialize
 from beatledger.sources.schemas import INCIDENT_COLUMNS
 
@@ -35,7 +35,7 @@ def split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     The fields are null if the line or its header breaks the quoting rules or their lengths differ.
     """
-    split = data_lines(lines, headers).withColumn("fields", split_record("line_text"))
+    split = data_lines(fill_cores(lines), headers).withColumn("fields", split_record("line_text"))
     return split.withColumn("fields", F.when(F.array_size("fields") == F.array_size("header"), F.col("fields")))
 
 

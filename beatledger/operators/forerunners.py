@@ -71,7 +71,9 @@ def _count_visits(moments: DataFrame, radius_km: float, window: int) -> DataFram
     # The other visits are sorted in among the stop's reports, at the edge of their window.
     edges = visits(stops.where("first < last")).where(f"NOT ({all_inside})")
     edges = edges.withColumn("at", F.expr(f"if(block = stop.block, time, time - {window})"))
-    before = Window.partitionBy("stop").orderBy("at", "weight").rowsBetween(Window.unboundedPreceding, -1)
+    # Leading with a hash lets the sort compare plain numbers rather than structs.
+    in_stop = Window.partitionBy(F.xxhash64("stop"), "stop").orderBy("at", "weight")
+    before = in_stop.rowsBetween(Window.unboundedPreceding, -1)
     partial = (
         edges.unionByName(moments.selectExpr("stop", "time AS at", "weight"), allowMissingColumns=True)
         .withColumn("earlier", F.sum("weight").over(before))

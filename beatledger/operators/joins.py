@@ -83,7 +83,8 @@ def _split_and_copy(
 ) -> tuple[DataFrame, DataFrame]:
     # The partition spreads identical rows too and, unlike a random number, is the same on a retry.
     piece = F.pmod(F.hash(F.spark_partition_id(), *map(exact_column, rows.columns)), pieces)
-    return rows.withColumn(salt, piece), partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    split = rows.withColumn(salt, F.when(pieces > 1, piece).otherwise(0))
+    return split, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def salted_join(
@@ -132,3 +133,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before a step that makes much work out of few bytes."""
     return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan before costly work on each row, but only if it has too few splits for the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -32,7 +32,7 @@ def spanning_links(events: DataFrame, radius_km: float, window_seconds: int) ->
     common tokens, and lie at most the radius and the window apart.
     """
     events = events.where(F.size("tokens") >= 2).withColumn("block", F.floor(F.col("time") / window_seconds))
-    events = materialize(events).withColumn("point", to_point())
+    events = materialize(events.withColumn("point", to_point()))
     cube = ", ".join(f"floor(point.{axis} / {radius_km!r}D) AS {axis}" for axis in AXES)
     events = events.withColumn("bucket", F.expr(f"struct(kind, block, {cube})"))
     crowded = materialize(events.groupBy("bucket").count().where(F.col("count") > CROWDED_EVENTS))
@@ -45,7 +45,7 @@ def spanning_links(events: DataFrame, radius_km: float, window_seconds: int) ->
         around = around.withColumn(index, F.explode(F.sequence(F.col(index) - 1, F.col(index) + 1)))
     bucket = F.struct("kind", "block", *AXES)
     around = around.groupBy(bucket.alias("bucket")).agg(F.bool_or(bucket == F.col("centre")).alias("crowded"))
-    events = lookup_join(events, around, ["bucket"])
+    events = materialize(lookup_join(events, around, ["bucket"]).drop("bucket"))
     sparse = _links_by_pairs(events.where("crowded IS NOT TRUE"), radius_km, window_seconds)
     return sparse.union(_links_by_leaders(events.where("crowded IS NOT NULL"), radius_km, window_seconds))
 

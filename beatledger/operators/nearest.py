@@ -6,7 +6,7 @@ join or a shuffle. Longer lists stay distributed and are joined.
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -14,26 +14,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions import literal_rows
+from beatledger.functions import literal_rows, once
 from beatledger.functions.geo import AXES, haversine_km, point_of, to_point
 from beatledger.functions.numbers import is_finite
 from beatledger.operators.joins import lookup_join
 from beatledger.operators.site_tree import search_site_tree
+from beatledger.scratch import materialize
 from beatledger.session import parallelism
+from beatledger.sources.tables import local_rows
 
 # Up to this many sites are written into the plan. With more, the generated method grows past the size
 # that the JVM compiles.
-INLINE_SITES = 40
-
-# Two sites whose distances differ by less than about this much, a tenth of a micrometre, are tied.
-_TIE_KM = 1e-10
+INLINE_SITES = 48
 
 # The distance from (lat, lon) to (site_lat, site_lon), for NumPy arrays that broadcast together.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+# Each inlined site is handicapped by this much more than the one before it. That is above floating-point
+# error and about a micrometre on the ground, so it decides ties and nothing else.
+_TIE_BREAK_KM2 = 5e-9
+
 
 class Sites:
-    """The distinct rows of a table that have a name column and finite coordinates.
+    """The distinct rows of a table that have finite coordinates: ``site``, ``site_lat`` and ``site_lon``.
 
     One name may stand at several positions, and several names at one. The methods take rows with finite
     ``lat`` and ``lon`` and add the columns ``site`` and ``distance_km``. Ties go to the smallest name,
@@ -41,30 +44,39 @@ class Sites:
     """
 
     def __init__(self, table: DataFrame, name: str = "site", lat: str = "site_lat", lon: str = "site_lon"):
-        usable = table.where(is_finite(lat) & is_finite(lon))
-        self.rows = usable.select(name, lat, lon).toDF("site", "site_lat", "site_lon").distinct()
-        listed = self.rows.orderBy("site", "site_lat", "site_lon").take(INLINE_SITES + 1)
-        self._inline = listed if len(listed) <= INLINE_SITES else None
+        usable = table.where(is_finite(lat) & is_finite(lon)).select(name, lat, lon)
+        usable = usable.toDF("site", "site_lat", "site_lon")
+        listed = usable.take(INLINE_SITES + 1)
         self.is_empty = not listed
+        self._schema = usable.schema.toNullable().toDDL()
+        if len(listed) <= INLINE_SITES:
+            self._inline = sorted(set(listed), key=lambda row: (row.site is not None, *row))
+            self.rows = local_rows(table.sparkSession, self._inline, self._schema)
+        else:
+            self._inline = None
+            self.rows = materialize(usable.distinct())
 
     def nearest(self, rows: DataFrame) -> DataFrame:
         """Each row once, with its nearest site by great-circle distance."""
+        if self.is_empty:
+            return self.all_distances(rows)
         if self._inline is None:
             assigned = search_site_tree(rows.select("lat", "lon").distinct(), self.rows)
             found = lookup_join(rows, assigned, ["lat", "lon"], "inner")
             return found.select(*rows.columns, "site", "distance_km")
-        if not self._inline:
-            return self.all_distances(rows)
-        return self._with_distance(self._choose(rows, "_chosen"), rows.columns)
+        return self._measured(self._scored(rows), rows.columns, once(self._site_with("array_min(_scores)")))
 
     def two_nearest(self, rows: DataFrame) -> DataFrame:
         """Each row with at least its nearest site and the nearest one of another name."""
-        if not self._inline:
+        positions_by_name = Counter(site.site for site in self._inline or [])
+        if len(positions_by_name) < 2:
             return self.all_distances(rows)
-        if len({site.site for site in self._inline}) == 1:
-            return self.nearest(rows)
-        both = self._choose(self._choose(rows, "_first"), "_second", other_than="_first")
-        return self._with_distance(both.selectExpr("*", "stack(2, _first, _second) AS _chosen"), rows.columns)
+        # Only the other positions of the nearest name can come before the next name.
+        places = range(max(positions_by_name.values()) + 1)
+        leading = {f"_at_{place}": self._site_with(f"_sorted[{place}]") for place in places}
+        ranked = self._scored(rows).withColumn("_sorted", F.sort_array("_scores")).withColumns(leading)
+        next_name = " ".join(f"WHEN NOT _at_{place}.site <=> _at_0.site THEN _at_{place}" for place in places[1:])
+        return self._measured(ranked, rows.columns, F.expr(f"stack(2, _at_0, CASE {next_name} END)"))
 
     def all_distances(self, rows: DataFrame) -> DataFrame:
         """Each row with every site, for results that are defined over all of them."""
@@ -96,7 +108,7 @@ class Sites:
         return rows.withColumn("_closest", closest("lat", "lon")).select(*rows.columns, site, "_closest.distance_km")
 
     def _as_array(self) -> Column:
-        return literal_rows(self._inline, ", ".join(map(" ".join, self.rows.dtypes)))
+        return literal_rows(self._inline, self._schema)
 
     def _with_every_site(self, rows: DataFrame) -> DataFrame:
         if self._inline is not None:
@@ -107,34 +119,27 @@ class Sites:
         copies = self.rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         return dealt.hint("merge").join(copies, "_lane").drop("_lane")
 
-    def _with_distance(self, chosen: DataFrame, columns: list[str]) -> DataFrame:
-        distance = haversine_km("lat", "lon", "_site.site_lat", "_site.site_lon").alias("distance_km")
-        return chosen.withColumn("_site", self._as_array()[F.col("_chosen")]).select(*columns, "_site.site", distance)
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        """Add ``_scores``, which puts the inlined sites in the order of their distance from the row.
 
-    def _choose(self, rows: DataFrame, result: str, other_than: str | None = None) -> DataFrame:
-        """Add the index of the nearest inlined site, skipping the name at the index ``other_than``.
-
-        With points measured from the first site, ``|s|²/2 - p·s`` orders the sites ``s`` by their
-        distance from ``p``, at three multiplications each.
+        For a point ``p`` and a site ``s``, both measured from the middle of the sites, the score is
+        ``|s|²/2 - p·s``: three multiplications where a great-circle distance takes trigonometry.
         """
         points = np.array([point_of(site.site_lat, site.site_lon) for site in self._inline])
-        origin, offsets = points[0].tolist(), (points - points[0]).tolist()
-        tolerance = _TIE_KM * max(math.hypot(*offset) for offset in offsets)
-        names = [site.site for site in self._inline]
-        scores = []
-        for name, (x, y, z) in zip(names, offsets):
-            score = f"{(x * x + y * y + z * z) / 2!r}D + _x * {-x!r}D + _y * {-y!r}D + _z * {-z!r}D"
-            if other_than:
-                same_name = " OR ".join(f"{other_than} = {i}" for i, other in enumerate(names) if other == name)
-                score = f"if({same_name}, double('inf'), {score})"
-            scores.append(score)
-        # Coordinates are never null here; saying so removes the null checks from the generated code.
-        shifted = {f"_{a}": F.expr(f"coalesce(_point.{a} - {o!r}D, 0D)") for a, o in zip(AXES, origin)}
-        first_best = " ".join(f"WHEN {score} <= _best THEN {index}" for index, score in enumerate(scores))
-        return (
-            rows.withColumn("_point", to_point())
-            .withColumns(shifted)
-            .withColumn("_best", F.expr(f"least({', '.join(scores)}, double('inf')) + {tolerance!r}D"))
-            # As a generator, the search is not copied into every later filter that mentions its result.
-            .selectExpr(*rows.columns, f"stack(1, CASE {first_best} ELSE 0 END) AS {result}")
+        middle = np.median(points, axis=0)
+        scores = ", ".join(
+            f"{(x * x + y * y + z * z) / 2 + index * _TIE_BREAK_KM2!r}D - (_x * {x!r}D + _y * {y!r}D + _z * {z!r}D)"
+            for index, (x, y, z) in enumerate((points - middle).tolist())
         )
+        # Coordinates are never null here; saying so removes the null checks from the generated code.
+        offsets = (f"coalesce(_point.{axis} - {at!r}D, 0D) AS _{axis}" for axis, at in zip(AXES, middle.tolist()))
+        shifted = rows.withColumn("_point", to_point()).selectExpr("*", *offsets)
+        return shifted.withColumn("_scores", F.expr(f"array({scores})"))
+
+    def _site_with(self, score: str) -> Column:
+        return F.element_at(self._as_array(), F.expr(f"int(array_position(_scores, {score}))"))
+
+    @staticmethod
+    def _measured(scored: DataFrame, columns: list[str], chosen: Column) -> DataFrame:
+        distance = haversine_km("lat", "lon", "_site.site_lat", "_site.site_lon").alias("distance_km")
+        return scored.select(*columns, chosen.alias("_site")).select(*columns, "_site.site", distance)

@@ -19,10 +19,11 @@ def cube_of(point: str, side_km: float) -> Column:
     return F.expr(f"xxhash64({', '.join(f'floor({point}.{axis} / {side_km!r}D)' for axis in AXES)})")
 
 
-def in_cubes_around(rows: DataFrame, point: str, reach_km: float, side_km: float, name: str) -> DataFrame:
-    """Repeat each row for every cube that comes within reach of its point along all axes."""
+def in_cubes_around(rows: DataFrame, point: str, reach_km: float | str, side_km: float, name: str) -> DataFrame:
+    """Repeat each row for every cube within reach of its point along all axes; the reach may be a column."""
+    reach = reach_km if isinstance(reach_km, str) else f"{reach_km!r}D"
     for axis in AXES:
-        first, last = (f"floor(({point}.{axis} {sign} {reach_km!r}D) / {side_km!r}D)" for sign in "-+")
+        first, last = (f"floor(({point}.{axis} {sign} {reach}) / {side_km!r}D)" for sign in "-+")
         rows = rows.withColumn(f"_cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     indexes = [f"_cube_{axis}" for axis in AXES]
     return rows.withColumn(name, F.xxhash64(*indexes)).drop(*indexes)

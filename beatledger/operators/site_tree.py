@@ -9,6 +9,7 @@ of the number of sites, however unevenly they lie.
 from __future__ import annotations
 
 import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,19 +40,25 @@ _AT_LEAST = f"sqrt({' + '.join(_GAPS)})"
 _AT_MOST = f"sqrt({' + '.join(_OFFSETS)} + _variance) + {_SLACK_KM}D"
 
 
-def _grids(sites: DataFrame, top_side: float) -> list[tuple[float, int]]:
-    """The side and number of occupied cubes of each grid that is needed, coarsest first."""
+class _Grid(NamedTuple):
+    side: float
+    sites_per_cube: float
+    fits_broadcast: bool
+
+
+def _grids(sites: DataFrame, top_side: float) -> list[_Grid]:
+    """The grids that are needed, coarsest first."""
     sides = [top_side]
     while sides[-1] > _FINEST_SIDE_KM:
         sides.append(sides[-1] / _REFINEMENT)
     cubes = sites.select(F.posexplode(F.array(*(cube_of("other_point", side) for side in sides))))
-    levels = cubes.groupBy("pos", "col").count().groupBy("pos").agg(F.count("*"), F.max("count"))
+    levels = cubes.groupBy("pos", "col").count().groupBy("pos").agg(F.count("*"), F.avg("count"), F.max("count"))
     grids = []
-    for level, occupied, fullest in sorted(levels.collect()):
-        grids.append((sides[level], occupied))
+    for level, occupied, average, fullest in sorted(levels.collect()):
+        grids.append(_Grid(sides[level], average, occupied * _SUMMARY_BYTES <= broadcast_limit(sites.sparkSession)))
         if fullest <= _SITES_PER_CUBE:
             break
-    return grids or [(top_side, 0)]
+    return grids or [_Grid(top_side, 0, True)]
 
 
 def _summaries(sites: DataFrame, parent_side: float, side: float) -> DataFrame:
@@ -65,10 +72,10 @@ def _summaries(sites: DataFrame, parent_side: float, side: float) -> DataFrame:
     return sites.groupBy(*cube).agg(*map(F.expr, [*measures, variance]))
 
 
-def _open_cubes(frontier: DataFrame, contents: DataFrame, small: bool) -> DataFrame:
+def _open_cubes(frontier: DataFrame, contents: DataFrame, small: bool, how: str = "inner") -> DataFrame:
     if small:
-        return frontier.join(F.broadcast(contents), "_cube")
-    return salted_join(materialize(frontier), contents, ["_cube"])
+        return frontier.join(F.broadcast(contents), "_cube", how)
+    return salted_join(materialize(frontier), contents, ["_cube"], how)
 
 
 def search_site_tree(positions: DataFrame, sites: DataFrame, max_km: float | None = None) -> DataFrame:
@@ -82,26 +89,33 @@ def search_site_tree(positions: DataFrame, sites: DataFrame, max_km: float | Non
     leaves = materialize(distinct_sites.withColumn("other_point", to_point("site_lat", "site_lon")))
     grids = _grids(leaves, 2 * reach)
 
-    starts = spread(positions, "lat", "lon").withColumns({"point": to_point(), "_bound": F.lit(reach)})
-    frontier = in_cubes_around(starts, "point", reach, 2 * reach, "_cube")
-    carried = [*positions.columns, "point"]
-    tightest = F.min("_at_most").over(Window.partitionBy("lat", "lon"))
-    for (parent_side, _), (side, occupied) in itertools.pairwise(grids):
-        small = occupied * _SUMMARY_BYTES <= broadcast_limit(sites.sparkSession)
+    # While the grids are broadcast, this is the only shuffle of the positions.
+    starts = spread(positions.withColumns({"_position": F.xxhash64("lat", "lon"), "point": to_point()}), "_position")
+    carried = starts.columns
+
+    # The sites in a position's own cube give a first bound, which leaves most positions a single path.
+    fine = min(grids, key=lambda grid: abs(grid.sites_per_cube - _REFINEMENT))
+    own_cubes = starts.withColumn("_cube", cube_of("point", fine.side))
+    bounded = _open_cubes(own_cubes, _summaries(leaves, fine.side, fine.side), fine.fits_broadcast, "left")
+    bounded = bounded.selectExpr(*carried, f"least({_AT_MOST}, {reach!r}D) AS _bound")
+
+    frontier = in_cubes_around(bounded, "point", "_bound", grids[0].side, "_cube")
+    tightest = F.least("_bound", F.min("_at_most").over(Window.partitionBy("_position", "lat", "lon")))
+    for parent, grid in itertools.pairwise(grids):
         frontier = (
-            _open_cubes(frontier, _summaries(leaves, parent_side, side), small)
-            .where(f"{_AT_LEAST} <= _bound")
-            .selectExpr(*carried, "_child", f"{_AT_LEAST} AS _at_least", f"least({_AT_MOST}, _bound) AS _at_most")
+            _open_cubes(frontier, _summaries(leaves, parent.side, grid.side), grid.fits_broadcast)
+            .selectExpr(*carried, "_bound", "_child", f"{_AT_LEAST} AS _at_least", f"{_AT_MOST} AS _at_most")
+            .where("_at_least <= _bound")
             .withColumn("_bound", tightest)
             .where("_at_least <= _bound")
             .selectExpr(*carried, "_bound", "_child AS _cube")
         )
 
-    leaves = leaves.withColumn("_cube", cube_of("other_point", grids[-1][0]))
+    leaves = leaves.withColumn("_cube", cube_of("other_point", grids[-1].side))
     candidates = (
         _open_cubes(frontier, leaves, fits_broadcast(leaves))
         .where(chord_between("point", "other_point") <= F.col("_bound"))
         .withColumn("distance_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
     )
-    nearest = least_per_group(candidates, positions.columns, ["distance_km", "site"])
+    nearest = least_per_group(candidates, ["_position", *positions.columns], ["distance_km", "site"]).drop("_position")
     return nearest if max_km is None else nearest.where(F.col("distance_km") <= max_km)

@@ -11,7 +11,7 @@ from beatledger.functions.cases import is_applicable_update, is_closing_update,
 from beatledger.functions.dates import SECONDS_PER_DAY, dated, seconds_between
 from beatledger.operators.calendars import fill_months, month_range
 from beatledger.operators.cases import YEAR_AND_AREA, applicable_updates, first_reports, latest_updates
-from beatledger.operators.joins import balanced_join, is_hot_key, lookup_join
+from beatledger.operators.joins import balanced_join, is_hot_key
 from beatledger.operators.ordering import carry_forward
 from beatledger.operators.quantiles import exact_median
 from beatledger.scratch import materialize
@@ -80,9 +80,9 @@ def time_to_closure(spark: SparkSession, data: Data) -> DataFrame:
     )
     duration = seconds_between("reported_at", "closed_at").cast("double") / SECONDS_PER_DAY
     durations = materialize(
-        lookup_join(cases, first_closings, ["dr_no"]).select(
-            F.year("reported_at").alias("report_year"), "area_name", duration.alias("days")
-        )
+        cases.hint("merge")
+        .join(first_closings, "dr_no", "left")
+        .select(F.year("reported_at").alias("report_year"), "area_name", duration.alias("days"))
     )
 
     group = F.struct(*YEAR_AND_AREA).alias("group")

@@ -21,7 +21,8 @@ def household_incomes(spark: SparkSession, data: Data) -> DataFrame:
 
 def usable_household_sizes(spark: SparkSession, data: Data) -> DataFrame:
     """List the census rows that the income report keeps: those with a household size other than 0."""
-    return read_table(spark, data, "zip_census").where(has_household_size()).select("zip_code", "average_household_size")
+    census = read_table(spark, data, "zip_census")
+    return census.where(has_household_size()).select("zip_code", "average_household_size")
 
 
 def census_income_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -49,7 +50,8 @@ def trimmed_zip_codes(spark: SparkSession, data: Data) -> DataFrame:
 
 def zip_directory(spark: SparkSession, data: Data) -> DataFrame:
     """List the ZIP codes with their communities, in the text order of the codes."""
-    return read_table(spark, data, "zip_income").select("zip_code", "community").distinct().orderBy("zip_code", "community")
+    entries = read_table(spark, data, "zip_income").select("zip_code", "community").distinct()
+    return entries.orderBy("zip_code", "community")
 
 
 def map_labels(spark: SparkSession, data: Data) -> DataFrame:

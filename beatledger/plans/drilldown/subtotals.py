@@ -72,7 +72,8 @@ def area_closure_counts(spark: SparkSession, data: Data) -> DataFrame:
 
 def area_yearbook(spark: SparkSession, data: Data) -> DataFrame:
     """List each area's number of cases year by year, in the order of area and year."""
-    return area_closure_counts(spark, data).select("area_name", "report_year", "cases").orderBy("area_name", "report_year")
+    counts = area_closure_counts(spark, data).select("area_name", "report_year", "cases")
+    return counts.orderBy("area_name", "report_year")
 
 
 def area_volume_ranks(spark: SparkSession, data: Data) -> DataFrame:

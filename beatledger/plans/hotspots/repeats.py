@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions import once
 from beatledger.functions.codes import token_set
 from beatledger.functions.dates import SECONDS_PER_DAY, dated, epoch_seconds
 from beatledger.operators.codebook import WEAPON_KEYWORDS
 from beatledger.operators.components import connected_components
 from beatledger.operators.forerunners import count_forerunners
-from beatledger.operators.joins import lookup_join
+from beatledger.operators.joins import fill_cores, lookup_join
 from beatledger.operators.linkage import spanning_links
 from beatledger.plans.inputs import located_incidents, located_weapon_incidents
 from beatledger.sources.tables import Data
@@ -42,9 +43,9 @@ def crime_series(spark: SparkSession, data: Data, *, radius_km: float = 0.3, win
     Two reports are linked if they also share two method codes, and a series holds all that are connected
     through such links. It is named by its smallest report number. Unlinked reports are left out.
     """
-    events = _events(located_incidents(spark, data).where("crm_cd_desc IS NOT NULL")).select(
-        "id", F.xxhash64("crm_cd_desc").alias("kind"), "lat", "lon", "time", token_set().alias("tokens")
-    )
+    described = located_incidents(spark, data).where("crm_cd_desc IS NOT NULL AND mocodes IS NOT NULL")
+    rows = described.select("dr_no", "date_rptd", F.xxhash64("crm_cd_desc").alias("kind"), "mocodes", "lat", "lon")
+    events = _events(fill_cores(rows)).select("id", "kind", "lat", "lon", "time", once(token_set()).alias("tokens"))
     links = spanning_links(events, radius_km, window_days * SECONDS_PER_DAY)
     members = connected_components(links).toDF("dr_no", "series_id")
     sizes = members.groupBy("series_id").agg(F.count("*").alias("series_size"))

@@ -57,9 +57,8 @@ def _zone_incidents(spark: SparkSession, data: Data, reach_km: float) -> DataFra
 
 def zip_crime_rates(spark: SparkSession, data: Data, *, reach_km: float = ZONE_REACH_KM) -> DataFrame:
     """Place every incident in its nearest postal zone, and give incidents per resident beside income."""
-    return _zone_incidents(spark, data, reach_km).selectExpr(
-        "zip_code", "incidents", "population", "1000 * incidents / population AS incidents_per_1000", "income_per_person"
-    )
+    zones, rate = _zone_incidents(spark, data, reach_km), "1000 * incidents / population AS incidents_per_1000"
+    return zones.selectExpr("zip_code", "incidents", "population", rate, "income_per_person")
 
 
 def income_decile_crime(spark: SparkSession, data: Data, *, reach_km: float = ZONE_REACH_KM) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.numbers import NUMBER_TYPES, read_number
+from beatledger.functions.numbers import read_number
 from beatledger.functions.records import unquote
 from beatledger.operators.extracts import LINE_KEY, data_lines, file_headers, load_incident_lines, split_data_lines
 from beatledger.session import run_together
@@ -75,17 +75,23 @@ def extract_column_types(spark: SparkSession, data: Data) -> DataFrame:
     fields = split_data_lines(lines, headers).select("file_name", F.posexplode_outer("fields").alias("index", "field"))
     values = fields.where(~F.col("field").isin("", '""')).withColumn("value", unquote(F.col("field")))
 
-    types = [*NUMBER_TYPES, "string"]
-    fitting = (F.when(read_number("value", kind).isNotNull(), width) for width, kind in enumerate(NUMBER_TYPES))
-    text = F.lit(types.index("string"))
-    columns = values.groupBy("file_name", "index").agg(
-        F.max(F.coalesce(*fitting, text)).alias("width"), F.count("*").alias("count")
+    fits = {
+        "int": F.col("whole").between(-(2**31), 2**31 - 1),
+        "bigint": F.col("whole").isNotNull(),
+        "double": read_number("value", "double").isNotNull(),
+        "string": F.lit(True),
+    }
+    narrowest = F.coalesce(*(F.when(fitting, width) for width, fitting in enumerate(fits.values())))
+    columns = (
+        values.withColumn("whole", read_number("value", "bigint"))
+        .groupBy("file_name", "index")
+        .agg(F.lit(list(fits))[F.max(narrowest)].alias("type"), F.count("*").alias("count"))
     )
     names = headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
     return names.join(columns, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("column_no"),
         "column_name",
-        F.lit(types)[F.coalesce("width", text)].alias("inferred_type"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
         F.coalesce("count", F.lit(0)).alias("filled_count"),
     )

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions import once
 from beatledger.functions.cases import is_solved
 from beatledger.functions.codes import token_set
 from beatledger.operators.itemsets import frequent_itemsets
@@ -70,7 +71,7 @@ def similar_solved_cases(
         F.col("dr_no").alias("id"),
         F.col("area").alias("group"),
         (~is_solved()).alias("is_query"),
-        token_set().alias("tokens"),
+        once(token_set()).alias("tokens"),
     )
     threshold = Fraction(min_similarity).limit_denominator(1_000)
     return best_matches(sets, threshold, min_codes).toDF("dr_no", "match_dr_no", "similarity")

@@ -62,6 +62,8 @@ def approx_repeat_locations(spark: SparkSession, data: Data, *, one_in: int = 1_
     summary = (
         addresses.groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(address, {tracked}) AS sketch"), F.count("*").alias("count"))
+        # Combining no sketches at all is an error, which a constant key avoids for empty partitions.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("count").alias("located_rows"))
     )
     return (

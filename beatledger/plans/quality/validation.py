@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions import once
 from beatledger.functions.ages import OLDEST_AGE
 from beatledger.functions.cases import CLOSED_STATUSES, OPEN_STATUSES
 from beatledger.functions.dates import report_year
@@ -44,7 +45,7 @@ def incident_validation(spark: SparkSession, data: Data, output_dir: str | None
     require_columns(incidents, INCIDENT_COLUMNS, "The incident input")
     rules = _rules()
     failures = F.concat_ws(",", *(F.when(fails, name) for name, fails in rules.items()))
-    checked = incidents.withColumn("report_year", report_year()).withColumn("failures", failures)
+    checked = incidents.withColumn("report_year", report_year()).withColumn("failures", once(failures))
     passing = checked.where("failures = ''").select(*incidents.columns)
     failing = checked.where("failures != ''").select(*incidents.columns, F.split("failures", ",").alias("failed_rules"))
     clean, quarantine = run_together(

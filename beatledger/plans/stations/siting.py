@@ -37,7 +37,7 @@ def station_relocation(spark: SparkSession, data: Data, *, iterations: int = 10,
         moved = _catchments(sites, addresses).selectExpr(
             "site", "coalesce(mean_lat, site_lat) AS site_lat", "coalesce(mean_lon, site_lon) AS site_lon"
         )
-        sites = Sites(materialize(moved))
+        sites = Sites(moved)
     return _catchments(sites, addresses).selectExpr(
         "int(site) AS site_no", "site_lat AS lat", "site_lon AS lon", "incidents", "mean_km"
     )

@@ -37,7 +37,8 @@ def incident_master_table(spark: SparkSession, data: Data, output_dir: str | Non
         .groupBy("dr_no")
         .agg(F.max("version").alias("version"), F.count("*").alias("versions"))
         .select("dr_no", "versions", "version.*")
-        .select("dr_no", "source_table", "reported_at", "versions", *details, F.year("reported_at").alias("report_year"))
+        .select("dr_no", "source_table", "reported_at", "versions", *details)
+        .withColumn("report_year", F.year("reported_at"))
     )
     reports, _ = run_together(
         spark,

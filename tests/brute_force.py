@@ -8,8 +8,8 @@ from datetime import datetime
 
 
 def distance_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    lat1, lon1, lat2, lon2 = map(math.radians, (lat1, lon1, lat2, lon2))
-    ends = [(math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in ((lat1, lon1), (lat2, lon2))]
+    angles = [map(math.radians, position) for position in ((lat1, lon1), (lat2, lon2))]
+    ends = [(math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in angles]
     return 2 * 6371 * math.asin(min(1.0, math.dist(*ends) / 2))
 
 

@@ -59,8 +59,9 @@ ODD_POSITIONS = [
     (89.9996, -150.0),
 ]
 ODD_CODE_LISTS = [None, "", "-", "100", "10100", "0100_0101", "0100,0100;0102", "é0100", "0101\t0102/0103 0104 0101"]
+ODD_NUMBERS = [" 7 ", "+7", "34.5", "99999999999", "1e3", "1d", "\t7"]
 CODES = [f"{number:04d}" for number in range(100, 112)]
-RARE_CODES = [f"{number:04d}" for number in range(300, 330)]
+RARE_CODES = [f"{number:04d}" for number in range(300, 317)]
 
 
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
@@ -123,7 +124,7 @@ def _incident(rng: random.Random) -> dict:
     def mostly(usual, odd: list):
         return usual if rng.random() < 0.88 else rng.choice(odd)
 
-    codes = rng.sample(CODES, rng.randint(1, 7)) if rng.random() < 0.96 else rng.sample(RARE_CODES[:17], rng.randint(11, 15))
+    codes = rng.sample(CODES, rng.randint(1, 7)) if rng.random() < 0.96 else rng.sample(RARE_CODES, rng.randint(11, 15))
     lat, lon = _position(rng)
     area = rng.choice([1, 1, 2, 3])
     return {
@@ -206,7 +207,7 @@ def _extract_lines(rng: random.Random) -> list[dict]:
     def data_line(header: list[str]) -> str:
         values = _incident(rng)
         if rng.random() < 0.1:
-            values[rng.choice(list(INCIDENT_COLUMNS))] = rng.choice([" 7 ", "+7", "34.5", "99999999999", "1e3", "1d", "\t7"])
+            values[rng.choice(list(INCIDENT_COLUMNS))] = rng.choice(ODD_NUMBERS)
         good = line([values.get(column_name(name), "a, b") for name in header], rng.choice([0, 0, csv.QUOTE_ALL]))
         damaged = ["", good[: len(good) // 2], good + ",", '"' + good, good + '"x"', line(header), " "]
         return good if rng.random() < 0.85 else rng.choice(damaged)
@@ -232,7 +233,8 @@ def _extract_lines(rng: random.Random) -> list[dict]:
 
 def _postal_tables(rng: random.Random) -> dict[str, list[dict]]:
     def code() -> str | None:
-        return rng.choices([f"{rng.randrange(80):05d}", "00501", rng.choice([None, "", "501", "00501 "])], [75, 17, 8])[0]
+        usual, odd = f"{rng.randrange(80):05d}", rng.choice([None, "", "501", "00501 "])
+        return rng.choices([usual, "00501", odd], [75, 17, 8])[0]
 
     def income() -> str | None:
         odd = [None, "", "$", "---", "$250,000+", " $52,300.50 ", "1e3", "NaN", "5d", "-$1,000"]
@@ -240,10 +242,9 @@ def _postal_tables(rng: random.Random) -> dict[str, list[dict]]:
 
     sizes = [2.0, 2.5, 3.1, 4.0, 2.0, 2.5, 3.1, None, 0.0, -0.0, -1.0]
     populations = [None, 0, 350, 800, 1_200, 2_000_000_000]
+    census = [(code(), rng.choice(populations), rng.choice([None, 35.5]), rng.choice(sizes)) for _ in range(150)]
     return {
-        "zip_census": records(
-            "zip_census", *((code(), rng.choice(populations), rng.choice([None, 35.5]), rng.choice(sizes)) for _ in range(150))
-        ),
+        "zip_census": records("zip_census", *census),
         "zip_income": records("zip_income", *((code(), rng.choice([None, 'A, "B"']), income()) for _ in range(150))),
         "zip_centers": records("zip_centers", *((code(), *_position(rng)) for _ in range(300))),
     }

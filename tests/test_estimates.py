@@ -29,7 +29,8 @@ def test_distinct_counts_are_within_five_percent(spark, town):
     reports, addresses = defaultdict(set), defaultdict(set)
     for row in brute_force.incident_rows(tables):
         time, address = brute_force.report_time(row["date_rptd"]), (row["lat"], row["lon"])
-        for key in (("area_year", row["area_name"], time and time.year), ("area", row["area_name"], None), ("all", None, None)):
+        area, year = row["area_name"], time and time.year
+        for key in (("area_year", area, year), ("area", area, None), ("all", None, None)):
             reports[key].add(row["dr_no"])
             addresses[key].add(address if brute_force.is_finite(*address) and address != (0, 0) else None)
     found = {row[:3]: row[3:] for row in rows_of(approx_distinct_counts(spark, folder))}
@@ -48,7 +49,7 @@ def assert_heavy_addresses(found: list[tuple], positions: list[tuple], one_in: i
 
 
 @pytest.mark.parametrize("one_in", [1_000, 200])
-def test_every_heavy_address_is_found_and_no_light_one(spark, town, one_in):
+def test_every_heavy_address_is_found_and_no_light_one(spark, town, as_if_huge, one_in):
     folder, tables = town
     found = rows_of(approx_repeat_locations(spark, folder, one_in=one_in))
     assert found
@@ -63,10 +64,10 @@ def test_sketches_of_nothing(spark, tmp_path):
 
 def test_distance_quantiles_are_within_half_a_percent_of_their_rank(spark, town):
     folder, tables = town
-    stations = [row for row in tables["stations"] if brute_force.is_finite(row["y"], row["x"])]
+    stations = [tuple(row.values()) for row in tables["stations"] if brute_force.is_finite(row["y"], row["x"])]
     distances = defaultdict(list)
     for position, count in Counter(brute_force.incident_positions(tables)).items():
-        km, name = min((brute_force.distance_km(*position, row["y"], row["x"]), row["division"] or "") for row in stations)
+        km, name = min((brute_force.distance_km(*position, y, x), division or "") for division, y, x in stations)
         distances[name or None] += [km] * count
     found = rows_of(approx_distance_quantiles(spark, folder))
     assert {row[0]: row[1] for row in found} == {name: len(kms) for name, kms in distances.items()}

@@ -46,8 +46,8 @@ def test_only_the_exact_open_statuses_are_unsolved(apply):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_report_times_follow_the_calendar(apply, settings, ansi):
     settings("spark.sql.ansi.enabled", ansi)
-    years = (0, 1900, 1996, 2000, 2015, 2024, 2100)
-    values = [f"{m:02d}/{d:02d}/{y:04d} 01:02:03 PM" for y in years for m in range(14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    years, days = (0, 1900, 1996, 2000, 2015, 2024, 2100), (0, 1, 28, 29, 30, 31, 32)
+    values = [f"{m:02d}/{d:02d}/{y:04d} 01:02:03 PM" for y in years for m in range(14) for d in days]
     values += [f"03/08/2020 {h:02d}:59:{s} {half}" for h in range(14) for s in (59, 60) for half in ("AM", "pm", "XM")]
     values += ODD_DATES
     expected = list(map(brute_force.report_time, values))

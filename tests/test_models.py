@@ -62,7 +62,7 @@ def test_most_offences_are_recognised_from_their_codes(spark, city):
         (offence_from_mo_codes, "offence_model", "crm_cd_desc", "predicted_offence IS NOT NULL"),
     ],
 )
-def test_a_saved_model_scores_odd_rows_without_their_labels(spark, awkward, awkward_rows, tmp_path, job, model, label, valid):
+def test_a_saved_model_scores_odd_unlabelled_rows(spark, awkward, awkward_rows, tmp_path, job, model, label, valid):
     scored = job(spark, awkward, tmp_path)
     assert scored.where(valid).count() == scored.count() > 500
     unlabelled = [{**row, label: None} for row in awkward_rows["incidents_2020s"]]
@@ -94,7 +94,8 @@ def test_the_hotspot_forecast_rivals_the_busiest_cells_so_far(spark, city):
         city,
         """
         SELECT floor(lat * 200)::BIGINT AS cell_y, floor(lon * 200)::BIGINT AS cell_x,
-               count(*) FILTER (armed AND report_year < 2025) AS past, count(*) FILTER (armed AND report_year = 2025) AS truth
+               count(*) FILTER (armed AND report_year < 2025) AS past,
+               count(*) FILTER (armed AND report_year = 2025) AS truth
         FROM incidents WHERE located GROUP BY ALL
         """,
     ).sort_values(["past", "cell_y", "cell_x"], ascending=[False, True, True])
@@ -106,7 +107,8 @@ def test_the_hotspot_forecast_rivals_the_busiest_cells_so_far(spark, city):
 @pytest.mark.parametrize("job", [monthly_volume_forecast, hotspot_forecast])
 def test_forecasts_ignore_the_year_they_are_for(spark, awkward, awkward_rows, tmp_path, job):
     past = {
-        name: [row for row in rows if "/2020 " not in (row.get("date_rptd") or "")] for name, rows in awkward_rows.items()
+        name: [row for row in rows if "/2020 " not in (row.get("date_rptd") or "")]
+        for name, rows in awkward_rows.items()
     }
     expected = rows_of(job(spark, write_tables(tmp_path, **past), year=2020).drop("actual"))
     assert expected and all(row[-1] >= 0 for row in expected)
@@ -133,7 +135,7 @@ def test_held_out_incomes_do_not_reach_the_estimates(spark, awkward, awkward_row
 def test_planted_themes_are_told_apart(spark, tmp_path):
     rng = random.Random(10)
     planted = {name: [f"{name[0]}{number}" for number in range(6)] for name in ("North", "South", "West")}
-    rows = [{"area_name": name, "mocodes": " ".join(rng.sample(codes, 4))} for name, codes in list(planted.items()) * 150]
+    rows = [{"area_name": name, "mocodes": " ".join(rng.sample(planted[name], 4))} for name in list(planted) * 150]
     odd = [{"area_name": None, "mocodes": None}, {"area_name": "North", "mocodes": "-"}]
     data = write_tables(tmp_path, incidents_2010s=rows, incidents_2020s=odd, mo_codes=[{"code_line": "N0 Climbed in"}])
     found = mo_themes(spark, data, tmp_path, themes=3).collect()
@@ -155,7 +157,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path):
         area = rng.choice([1, 2])
         time = datetime(2020, 1, 1, hour) + timedelta(days=number)
         position = {"area": area, "lat": 34.01 + area / 10, "lon": -118.01}
-        return {"dr_no": number, "date_rptd": date_text(time), "crm_cd_desc": offence, "mocodes": codes, "vict_age": age, **position}
+        deed = {"crm_cd_desc": offence, "mocodes": codes, "vict_age": age}
+        return {"dr_no": number, "date_rptd": date_text(time), **deed, **position}
 
     oddities = {
         "offence": {"crm_cd_desc": "PIRACY"},

@@ -102,7 +102,8 @@ def test_values_are_carried_across_the_days_of_a_hot_key(spark, backwards):
 
 def test_medians_are_exact_within_and_between_buckets(spark):
     rng = random.Random(4)
-    groups = {None: [1.0, 250.0], "one": [-3.5], "same": [2.0] * 6, "close": [0.1, 0.2, 0.3, 0.4], "edge": [1.0, 9.9, 10.0, 10.0]}
+    groups = {None: [1.0, 250.0], "one": [-3.5], "same": [2.0] * 6, "close": [0.1, 0.2, 0.3, 0.4]}
+    groups["on a bucket's edge"] = [1.0, 9.9, 10.0, 10.0]
     groups |= {f"random {size}": [rng.uniform(-40, 40) for _ in range(size)] for size in (99, 100)}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     found = exact_median(local_rows(spark, rows, "name string, value double"), ["name"], "value", 10)
@@ -138,7 +139,8 @@ def test_the_site_tree_finds_the_nearest_of_unevenly_spread_sites(spark, max_km)
     sites += [("twin of " + name, lat, lon) for name, lat, lon in sites[:50]]
     positions = scattered(rng, 300)
     nearest = [(*here, *min((distance_km(*here, lat, lon), name) for name, lat, lon in sites)) for here in positions]
-    found = search_site_tree(local_rows(spark, positions, "lat double, lon double"), local_rows(spark, sites, SITES), max_km)
+    table = local_rows(spark, positions, "lat double, lon double")
+    found = search_site_tree(table, local_rows(spark, sites, SITES), max_km)
     assert_same_rows(found, [row for row in nearest if max_km is None or row[2] <= max_km])
 
 

@@ -11,7 +11,6 @@ from beatledger.plans.inputs import located_incidents, read_codes, read_stations
 from beatledger.plans.methods.codebook import incidents_with_codes
 from beatledger.plans.quality.audits import stratified_incident_sample
 from beatledger.plans.stations.nearest import assign_weapon_reports
-from beatledger.sources.schemas import PERIODS
 from beatledger.sources.tables import read_incidents
 
 
@@ -44,8 +43,7 @@ def test_stations_are_assigned_in_the_scan_and_only_reports_are_shuffled(spark,
 
 def test_a_filter_on_the_distance_does_not_copy_the_search(spark, awkward, capsys):
     assigned = read_stations(spark, awkward).nearest(located_incidents(spark, awkward))
-    searches = plan_of(assigned, capsys).count("least(")
-    assert plan_of(assigned.where("distance_km < 2"), capsys).count("least(") == searches == len(PERIODS)
+    assert plan_of(assigned.where("distance_km < 2"), capsys).count("array_min(") == 1
 
 
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, awkward, capsys):

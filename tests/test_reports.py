@@ -139,7 +139,10 @@ def test_keywords_without_codes_select_nothing(spark, converted):
 
 
 def test_a_plain_python_measure_never_sees_null(spark, converted):
-    result = nearest_stations_by_measure(spark, converted, measure=lambda lat, lon, y, x: max(abs(lat - y), abs(lon - x)))
+    def longer_side(lat: float, lon: float, y: float, x: float) -> float:
+        return max(abs(lat - y), abs(lon - x))
+
+    result = nearest_stations_by_measure(spark, converted, measure=longer_side)
     assert_same_rows(result, [("EAST", 2, 0.5, 1.0), ("WEST", 1, 1.0, 1.0)])
 
 
@@ -215,7 +218,10 @@ def test_exported_case_lines_read_back_as_tuples(spark, converted):
 def test_the_command_line_passes_options_to_the_job(spark, sources, converted, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     (tmp_path / "manifest.json").write_text(json.dumps({"Codes": "mo_codes.txt"}))
-    cli.main(f"convert_datasets --input-dir {sources} --output-dir {tmp_path} --manifest {tmp_path}/manifest.json".split())
-    cli.main(f"parse_codebook --tables mo_codes={tmp_path}/mo_codes.parquet --keywords shown --save {tmp_path}/out".split())
+    for command in (
+        f"convert_datasets --input-dir {sources} --output-dir {tmp_path} --manifest {tmp_path}/manifest.json",
+        f"parse_codebook --tables mo_codes={tmp_path}/mo_codes.parquet --keywords shown --save {tmp_path}/out",
+    ):
+        cli.main(command.split())
     assert "Handgun shown" in capsys.readouterr().out
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").where("is_weapon")) == [("0100", "Handgun shown", True)]

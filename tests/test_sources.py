@@ -63,7 +63,8 @@ def test_delimited_text_gives_a_row_for_every_line(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "700")
-    files = {"big 1+1.csv": [f"line {number}" if number % 9 else "" for number in range(500)], "packed.csv.gz": ["a", "b"]}
+    many = [f"line {number}" if number % 9 else "" for number in range(500)]
+    files = {"big 1+1.csv": many, "packed.csv.gz": ["a", "b"]}
     for name, lines in files.items():
         content = "\r\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)

@@ -85,7 +85,8 @@ def test_a_late_report_joins_two_episodes(spark, awkward, tmp_path):
     data = landing(awkward, tmp_path)
 
     def episodes_after(*days: int):
-        rows = [{"dr_no": day, "date_rptd": f"03/{day:02d}/2020 02:30:00 AM", "lat": 34.0, "lon": -118.0} for day in days]
+        address = {"lat": 34.0, "lon": -118.0}
+        rows = [{"dr_no": day, "date_rptd": f"03/{day:02d}/2020 02:30:00 AM", **address} for day in days]
         write_table(data["incidents_2020s"] / f"{days[0]}.parquet", "incidents_2020s", rows)
         return stream_location_episodes(spark, data, tmp_path).selectExpr("day(first_at)", "day(last_at)", "incidents")
 

@@ -50,24 +50,27 @@ def test_upserts_accumulate_and_old_files_never_win_again(spark, tmp_path, stop_
     merge("older")
     with stop_before_commit():
         merge("newer")
-    assert_same_rows(tables.latest("incidents").select("dr_no", "status", "origin"), [*unchanged, (3, "AA", "inserted")])
-    assert_same_rows(tables.latest("quarantine"), [("a.csv", 3, ",AA", "missing_dr_no"), ("a.csv", 4, "4", "malformed")])
+    incidents, quarantine = tables.latest("incidents"), tables.latest("quarantine")
+    assert_same_rows(incidents.select("dr_no", "status", "origin"), [*unchanged, (3, "AA", "inserted")])
+    assert_same_rows(quarantine, [("a.csv", 3, ",AA", "missing_dr_no"), ("a.csv", 4, "4", "malformed")])
     for name in ("newer", "older"):
         assert_same_rows(merge(name), [*unchanged, (3, None, "inserted")])
 
 
 def test_a_later_feed_undoes_a_withdrawal_but_no_newer_change(spark, tmp_path):
     def merge(name: str, *updates: tuple):
-        feed = [(*update[:-1], update[-1] and datetime(2020, 1, update[-1]), datetime(2021, 1, 1)) for update in updates]
+        feed = [(*message, day and datetime(2020, 1, day), datetime(2021, 1, 1)) for *message, day in updates]
         incidents = [{"dr_no": number, "status": "IC"} for number in (1, 2)]
         data = write_tables(tmp_path / name, incidents_2010s=incidents, case_updates=records("case_updates", *feed))
         return case_status_merge(spark, data, tmp_path).select("dr_no", "status", "update_id")
 
-    first = [(10, 1, "WITHDRAW", None, 5), (11, 2, "STATUS", "AA", 5), (12, 9, "STATUS", "AA", 5), (13, 1, "STATUS", "AA", None)]
-    assert_same_rows(merge("first", *first), [(2, "AA", 11)])
+    unusable = [(12, 9, "STATUS", "AA", 5), (13, 1, "STATUS", "AA", None)]
+    first = merge("first", (10, 1, "WITHDRAW", None, 5), (11, 2, "STATUS", "AA", 5), *unusable)
+    assert_same_rows(first, [(2, "AA", 11)])
     set_aside = VersionedTables(spark, f"{tmp_path}/case_status_merge").latest("set_aside")
     assert_same_rows(set_aside.select("update_id", "reason"), [(12, "unknown_report"), (13, "incomplete")])
-    assert_same_rows(merge("second", (14, 1, "STATUS", "AO", 6), (15, 2, "STATUS", "CC", 4)), [(1, "AO", 14), (2, "AA", 11)])
+    second = merge("second", (14, 1, "STATUS", "AO", 6), (15, 2, "STATUS", "CC", 4))
+    assert_same_rows(second, [(1, "AO", 14), (2, "AA", 11)])
 
 
 def test_the_stored_ranking_rewrites_only_touched_years_and_counts_nothing_twice(spark, tmp_path, stop_before_commit):
@@ -75,7 +78,8 @@ def test_the_stored_ranking_rewrites_only_touched_years_and_counts_nothing_twice
 
     def deliver(name: str, *rows: tuple) -> None:
         incidents = [(number, f"01/01/{year} 01:00:00 AM", "Larkfen", status) for number, year, status in rows]
-        ranking.apply(name, local_rows(spark, incidents, "dr_no bigint, date_rptd string, area_name string, status string"))
+        schema = "dr_no bigint, date_rptd string, area_name string, status string"
+        ranking.apply(name, local_rows(spark, incidents, schema))
 
     deliver("first", (1, 2010, "IC"), (2, 2011, "IC"), (2, 2011, "IC"), (None, 2012, "AA"))
     with stop_before_commit():
