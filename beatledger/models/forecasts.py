@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.dates import dated
 from beatledger.functions.geo import map_cell
+from beatledger.models.training import DECIMALS
 from beatledger.operators.calendars import fill_months
 from beatledger.operators.codebook import WEAPON_KEYWORDS
 from beatledger.plans.hotspots.places import HOTSPOT_CELLS_PER_DEGREE
@@ -62,7 +63,8 @@ def monthly_volume_forecast(spark: SparkSession, data: Data, *, year: int = 2025
             "level": mean("actual / season"),
         }
     ).withColumn("slope", F.try_divide(mean("(t - middle) * (actual / season - level)"), mean("pow(t - middle, 2)")))
-    forecast = f"greatest(0D, season * (level + {_TREND_DAMPING}D * slope * (t - middle))) AS forecast"
+    expected = f"season * (level + {_TREND_DAMPING}D * slope * (t - middle))"
+    forecast = f"round(greatest(0D, {expected}), {DECIMALS}) AS forecast"
     return fitted.where(F.col("has_history") & ~is_past).selectExpr("area", "month_start", "actual", forecast)
 
 

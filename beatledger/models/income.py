@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geo import map_cell
 from beatledger.functions.numbers import dollar_value, is_finite
-from beatledger.models.training import term_vectorizer, terms, training_set
+from beatledger.models.training import DECIMALS, term_vectorizer, terms, training_set
 from beatledger.plans.income.zones import zone_centres
 from beatledger.scratch import materialize
 from beatledger.sources.tables import Data, read_table
@@ -43,7 +43,8 @@ def zip_income_estimate(spark: SparkSession, data: Data, *, held_out_endings: Se
         LinearRegression(solver="normal", regParam=_PENALTY / count, standardization=False),
     ]
     estimated = Pipeline(stages=stages).fit(examples).transform(zones)
-    return estimated.select("zip_code", "held_out", "known_income", F.exp("prediction").alias("estimated_income"))
+    estimate = F.round(F.exp("prediction"), DECIMALS).alias("estimated_income")
+    return estimated.select("zip_code", "held_out", "known_income", estimate)
 
 
 def _zone_features(spark: SparkSession, data: Data) -> DataFrame:

@@ -19,7 +19,7 @@ from beatledger.functions.ages import OLDEST_AGE, YOUNGEST_AGE, known_age
 from beatledger.functions.cases import is_solved
 from beatledger.functions.codes import token_set
 from beatledger.functions.text import normal_name
-from beatledger.models.training import save_model, term_vectorizer, terms, training_set
+from beatledger.models.training import DECIMALS, save_model, term_vectorizer, terms, training_set
 from beatledger.operators.joins import fill_cores
 from beatledger.sources.schemas import CURRENT_PERIOD, EARLIER_PERIOD
 from beatledger.sources.tables import Data, read_table
@@ -62,7 +62,7 @@ def closure_prediction(
         model_path = save_model(spark, fitted, output_dir, "closure_model")
     model = PipelineModel.load(model_path)
     scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _closure_terms()))
-    probability = vector_to_array(F.col("probability"))[1].alias("solved_probability")
+    probability = F.round(vector_to_array(F.col("probability"))[1], DECIMALS).alias("solved_probability")
     return scored.select("dr_no", "crm_cd_desc", is_solved().alias("solved"), probability)
 
 
@@ -83,7 +83,7 @@ def victim_age_imputation(
         model_path = save_model(spark, fitted, output_dir, "age_model")
     model = PipelineModel.load(model_path)
     scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _case_terms()))
-    estimate = f"greatest({YOUNGEST_AGE}D, least({OLDEST_AGE}D, prediction)) AS estimated_age"
+    estimate = f"greatest({YOUNGEST_AGE}D, least({OLDEST_AGE}D, round(prediction, {DECIMALS}))) AS estimated_age"
     return scored.selectExpr("dr_no", "crm_cd_desc", "vict_age", estimate)
 
 

@@ -17,6 +17,9 @@ MAX_TERMS = 2_000
 # Terms in a smaller share of the rows are mostly typing errors.
 _RAREST_TERM = 5e-5
 
+# Estimates are given to this many decimals. Later digits depend on the order in which tasks finish.
+DECIMALS = 4
+
 
 def terms(**features: ColumnOrName) -> Column:
     """One ``name=value`` term for each feature; a missing value is a value of its own."""

@@ -1,29 +1,35 @@
 """Density-connected clusters of weighted positions (DBSCAN; Ester et al., 1996), exactly.
 
 Dense places are where comparing positions in pairs costs most, and also where it is least needed.
-Positions are therefore grouped into small cubes, and whole cubes are compared first. Single positions
-are paired only where the cubes' bounds leave the answer open.
+Positions are therefore grouped into cubes narrower than the radius, and every question is put to whole
+cubes first, then to a position and a cube. Two positions are compared only if the circle around one cuts
+through the cube of the other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import AXES, chord_between, chord_of, to_point
 from beatledger.operators.components import connected_components
-from beatledger.operators.joins import balanced_join, lookup_join, spread
+from beatledger.operators.joins import balanced_join, lookup_join, salted_join, spread
 from beatledger.operators.ordering import least_per_group, number_rows
 from beatledger.operators.proximity import cube_of, pairs_within
 from beatledger.scratch import materialize
 
-_CUBES_PER_RADIUS = 3
+_CUBES_PER_RADIUS = 2
 
 # Widens every cube, so that floating-point error cannot decide a case that is really open.
 _SLACK_KM = 1e-9
 
+# A cube, and a ball around its positions: their middle and how far they extend from it.
+_CUBE = ["cube", "point", "extent"]
+_OTHER_CUBE = [f"other_{name}" for name in _CUBE]
+
 
 def density_clusters(positions: DataFrame, radius_km: float, min_weight: float) -> DataFrame:
     """Add ``is_core`` and ``cluster_no`` to distinct rows of ``lat``, ``lon`` and ``weight``.
@@ -31,81 +37,111 @@ def density_clusters(positions: DataFrame, radius_km: float, min_weight: float)
     A position is core if the weights within the radius, its own included, reach ``min_weight``. Core
     positions within the radius of each other share a cluster. Any other position joins the cluster of
     the smallest core position in reach, by ``lat`` and then ``lon``, or is noise with a null cluster.
-    Clusters are numbered from 1 by their smallest core position.
+    Clusters are numbered from 1 by their smallest core position. ``positions`` should be materialized.
     """
     placed = positions.withColumn("point", to_point())
     placed = placed.withColumn("cube", cube_of("point", radius_km / _CUBES_PER_RADIUS))
-    placed = materialize(spread(placed, "lat", "lon"))
-    marked = materialize(_mark_cores(placed, radius_km, min_weight))
-    cores = _number_clusters(_connect_cores(marked.where("is_core"), radius_km))
-
-    others = marked.where("NOT is_core")
-    reachable = cores.selectExpr("point AS other_point", "lat AS core_lat", "lon AS core_lon", "cluster_no")
-    in_reach = pairs_within(others.select("lat", "lon", "point"), reachable, radius_km)
-    borders = least_per_group(in_reach, ["lat", "lon"], ["core_lat", "core_lon", "cluster_no"])
-    others = others.hint("merge").join(borders, ["lat", "lon"], "left")
-
+    dense, neighbours = _dense_cubes(placed, radius_km, min_weight)
+    marked = materialize(_mark_cores(placed, dense, neighbours, radius_km, min_weight))
+    cores = _number_clusters(_connect_cores(marked.where("is_core"), neighbours, radius_km))
+    others = _attach_borders(marked.where("NOT is_core"), cores, neighbours, radius_km)
     columns = [*positions.columns, "is_core", "cluster_no"]
-    return cores.select(*columns).unionByName(others.select(*columns))
+    return cores.select(*columns).union(others.select(*columns))
+
 
+def _dense_cubes(placed: DataFrame, radius_km: float, min_weight: float) -> tuple[DataFrame, DataFrame]:
+    """The cubes that may hold cores (``surely`` if they hold only cores), and each with its neighbours.
 
-def _cube_pairs(placed: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of cubes that may hold positions within the radius; ``wholly`` if all of theirs are."""
+    A neighbour may have positions within the radius of the cube's; it is ``wholly`` near if all are.
+    """
     low, high = ([f"{bound}(point.{axis})" for axis in AXES] for bound in ("min", "max"))
-    centre = ", ".join(f"'{axis}', ({a} + {b}) / 2" for axis, a, b in zip(AXES, low, high))
+    middle = ", ".join(f"({a} + {b}) / 2 AS {axis}" for axis, a, b in zip(AXES, low, high))
     diagonal = " + ".join(f"pow({b} - {a}, 2)" for a, b in zip(low, high))
     cubes = placed.groupBy("cube").agg(
-        F.expr(f"named_struct({centre}) AS point"),
-        F.expr(f"sqrt({diagonal}) / 2 + {_SLACK_KM}D AS extent"),
-        F.sum("weight").alias("weight"),
+        F.expr(f"struct({middle})"), F.expr(f"sqrt({diagonal}) / 2 + {_SLACK_KM}D"), F.sum("weight")
     )
-    cubes = materialize(spread(cubes, "cube"))
-    others = cubes.toDF(*(f"other_{name}" for name in cubes.columns))
+    cubes = materialize(spread(cubes, "cube").toDF(*_CUBE, "weight"))
     widest = radius_km * math.sqrt(3) / _CUBES_PER_RADIUS
     gap, extents = chord_between("point", "other_point"), F.col("extent") + F.col("other_extent")
-    return (
-        pairs_within(cubes.drop("weight"), others, radius_km, margin_km=widest)
-        .where(gap - extents <= chord_of(radius_km))
-        .select("cube", "other_cube", "other_weight", (gap + extents <= chord_of(radius_km)).alias("wholly"))
+
+    def with_neighbours(some: DataFrame) -> DataFrame:
+        pairs = pairs_within(some.select(*_CUBE), cubes.toDF(*_OTHER_CUBE, "weight"), radius_km, margin_km=widest)
+        reach = chord_of(radius_km)
+        return pairs.where(gap - extents <= reach).withColumn("wholly", gap + extents <= reach)
+
+    possibly = (F.sum("weight") >= min_weight).alias("possibly")
+    surely = (F.expr("sum(if(wholly, weight, 0))") >= min_weight).alias("surely")
+    dense = materialize(with_neighbours(cubes).groupBy(*_CUBE).agg(possibly, surely).where("possibly"))
+    return dense, materialize(with_neighbours(dense).drop("weight"))
+
+
+def _nearby_values(
+    rows: DataFrame, cube_pairs: DataFrame, members: DataFrame, combine: Callable[[str], Column], radius_km: float
+) -> DataFrame:
+    """The ``key`` of each of the rows with the ``value`` of each of the members within its radius.
+
+    Only members in the cubes paired with a row's cube are considered. A cube that lies inside the row's
+    circle gives one combined value; only those that the circle cuts are opened.
+    """
+    gap, reach = chord_between("point", "other_point"), chord_of(radius_km)
+    approaches = (
+        lookup_join(rows.select("key", "cube", "point"), cube_pairs.select("cube", *_OTHER_CUBE), ["cube"], "inner")
+        .where(gap - F.col("other_extent") <= reach)
+        .select("key", "point", "other_cube", (gap + F.col("other_extent") <= reach).alias("inside"))
     )
+    opened = members.selectExpr("cube AS other_cube", "false AS inside", "value", "point AS other_point")
+    closed = opened.groupBy("other_cube").agg(F.lit(True).alias("inside"), combine("value").alias("value"))
+    contents = opened.unionByName(closed, allowMissingColumns=True)
+    met = salted_join(materialize(approaches), contents, ["other_cube", "inside"], many_to_many=True)
+    return met.where(F.col("inside") | (gap <= reach)).select("key", "value")
 
 
-def _mark_cores(placed: DataFrame, radius_km: float, min_weight: float) -> DataFrame:
-    surely = F.sum(F.when(F.col("wholly"), F.col("other_weight")).otherwise(0)) >= min_weight
-    possibly = F.sum("other_weight") >= min_weight
-    bounds = _cube_pairs(placed, radius_km).groupBy("cube").agg(surely.alias("surely"), possibly.alias("possibly"))
-    bounded = materialize(lookup_join(placed, bounds.where("possibly"), ["cube"]))
+def _by_position(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.struct("lat", "lon"))
 
-    undecided = bounded.where("possibly AND NOT surely").select("lat", "lon", "point")
-    neighbours = pairs_within(undecided, placed.selectExpr("point AS other_point", "weight"), radius_km)
-    counted = neighbours.groupBy("lat", "lon").agg((F.sum("weight") >= min_weight).alias("counted"))
+
+def _mark_cores(
+    placed: DataFrame, dense: DataFrame, neighbours: DataFrame, radius_km: float, min_weight: float
+) -> DataFrame:
+    bounded = materialize(_by_position(balanced_join(placed, dense.select("cube", "surely"), ["cube"], "left")))
+    weights = placed.withColumn("value", F.col("weight"))
+    nearby = _nearby_values(bounded.where("NOT surely"), neighbours, weights, F.sum, radius_km)
+    counted = nearby.groupBy("key").agg((F.sum("value") >= min_weight).alias("counted"))
     is_core = F.coalesce("counted", "surely", F.lit(False)).alias("is_core")
-    return lookup_join(bounded, counted, ["lat", "lon"]).select(*placed.columns, is_core)
+    return bounded.hint("merge").join(counted, "key", "left").select(*placed.columns, is_core)
 
 
-def _merge_groups(cores: DataFrame, links: DataFrame) -> DataFrame:
-    merged = connected_components(links).toDF("group", "merged")
-    regrouped = balanced_join(cores, merged, ["group"], "left")
-    return materialize(regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
+def _connect_cores(cores: DataFrame, neighbours: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``group``, which is equal within a cluster. The cores of a cube are a group to begin with."""
 
+    def between_groups(groups: DataFrame) -> DataFrame:
+        pairs = neighbours.where("cube < other_cube").hint("merge").join(groups, "cube").hint("merge")
+        return pairs.join(groups.toDF("other_cube", "other_group"), "other_cube").where("group != other_group")
 
-def _connect_cores(cores: DataFrame, radius_km: float) -> DataFrame:
-    """Add ``group``, equal within a cluster. A cube is narrower than the radius, so it starts as one."""
-    cube_pairs = materialize(_cube_pairs(cores, radius_km).where("cube < other_cube").drop("other_weight"))
-    cores = _merge_groups(cores.withColumn("group", F.col("cube")), cube_pairs.where("wholly").drop("wholly"))
+    def merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+        merged = balanced_join(groups, connected_components(links).toDF("group", "merged"), ["group"], "left")
+        return materialize(merged.select("cube", F.coalesce("merged", "group").alias("group")))
 
-    groups = materialize(cores.select("cube", "group").distinct())
-    open_pairs = balanced_join(cube_pairs.where("NOT wholly"), groups, ["cube"])
-    open_pairs = balanced_join(open_pairs, groups.toDF("other_cube", "other_group"), ["other_cube"])
-    facing = open_pairs.where("group != other_group").select(F.explode(F.array("cube", "other_cube")).alias("cube"))
-    rim = materialize(lookup_join(cores, facing.distinct(), ["cube"], "left_semi").select("group", "point"))
-    if rim.isEmpty():
-        return cores
-    touching = pairs_within(rim, rim.toDF("other_group", "other_point"), radius_km).where("group < other_group")
-    return _merge_groups(cores, touching.select("group", "other_group").distinct())
+    groups = cores.selectExpr("cube", "cube AS group").distinct()
+    groups = merge(groups, between_groups(groups).where("wholly").select("group", "other_group"))
+    facing = materialize(between_groups(groups))
+    if not facing.isEmpty():
+        grouped = materialize(balanced_join(cores, groups, ["cube"]).selectExpr("cube", "point", "group AS key"))
+        touching = _nearby_values(grouped, facing, grouped.withColumnRenamed("key", "value"), F.min, radius_km)
+        groups = merge(groups, touching.distinct())
+    return balanced_join(cores, groups, ["cube"])
 
 
 def _number_clusters(cores: DataFrame) -> DataFrame:
+    cores = materialize(cores)
     smallest = least_per_group(cores, ["group"], ["lat", "lon"])
     numbers = number_rows(smallest, ["lat", "lon"], "cluster_no").select("group", "cluster_no")
     return materialize(balanced_join(cores, numbers, ["group"]))
+
+
+def _attach_borders(others: DataFrame, cores: DataFrame, neighbours: DataFrame, radius_km: float) -> DataFrame:
+    towards_dense = neighbours.select("other_cube", *_CUBE).toDF("cube", *_OTHER_CUBE)
+    ranked_cores = cores.withColumn("value", F.struct("lat", "lon", "cluster_no"))
+    nearby = _nearby_values(_by_position(others), towards_dense, ranked_cores, F.min, radius_km)
+    joined = nearby.groupBy("key").agg(F.min("value")["cluster_no"].alias("cluster_no"))
+    return _by_position(others).hint("merge").join(joined, "key", "left")

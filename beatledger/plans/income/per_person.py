@@ -48,7 +48,8 @@ def income_per_person_csv(
 ) -> DataFrame:
     """Estimate income per person straight from CSV files, and write the CSV report."""
     report = Report(spark, "income_per_person_csv", output_dir, run_id, replace)
-    census, income = read_csv_table(spark, data, "zip_census"), read_csv_table(spark, data, "zip_income")
+    census = read_csv_table(spark, data, "zip_census", ["zip_code", "average_household_size"])
+    income = read_csv_table(spark, data, "zip_income", ["zip_code", "estimated_median_income"])
     return report.write_csv(per_person(census, income))
 
 

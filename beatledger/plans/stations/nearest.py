@@ -73,8 +73,9 @@ def nearest_station_stats_csv(
 ) -> DataFrame:
     """Write the nearest-station report straight from CSV files and the codebook's text file."""
     report = Report(spark, "nearest_station_stats_csv", output_dir, run_id, replace)
-    incidents = combine_by_name({table: read_csv_table(spark, data, table) for table in PERIODS})
-    stations = station_sites(read_csv_table(spark, data, "stations"))
+    columns = ["dr_no", "mocodes", "lat", "lon"]
+    incidents = combine_by_name({table: read_csv_table(spark, data, table, columns) for table in PERIODS})
+    stations = station_sites(read_csv_table(spark, data, "stations", ["division", "y", "x"]))
     weapons = CodeSelection(read_lines(spark, table_path(data, "mo_codes", "txt"), "code_line"), keywords)
     return _write_station_report(report, assign_weapon_reports(incidents, stations, weapons))
 

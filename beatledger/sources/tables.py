@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions import literal_rows
+from beatledger.functions import literal_rows, once
 from beatledger.functions.dates import report_time_text
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, column_name
 from beatledger.sources.text_files import read_csv
@@ -49,9 +49,11 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data, table)), table)
 
 
-def read_csv_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """One table straight from its headed CSV file."""
-    return conform(read_csv(spark, table_path(data, table, "csv"), TABLE_COLUMNS[table]), table)
+def read_csv_table(spark: SparkSession, data: Data, table: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a table straight from its headed CSV file, each parsed a single time."""
+    rows = conform(read_csv(spark, table_path(data, table, "csv"), TABLE_COLUMNS[table]), table)
+    require_columns(rows, columns, table)
+    return rows.select(once(F.struct(*columns)).alias("record")).select("record.*")
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:

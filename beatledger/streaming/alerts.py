@@ -14,7 +14,7 @@ from beatledger.scratch import materialize
 from beatledger.sources.schemas import CURRENT_PERIOD
 from beatledger.sources.tables import Data
 from beatledger.sources.versions import TableWriter
-from beatledger.streaming.runner import Pace, StreamJob
+from beatledger.streaming.runner import Pace, StreamJob, drop_copies
 
 
 def stream_quick_closures(
@@ -30,19 +30,11 @@ def stream_quick_closures(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / within_days)
 
-    reports = (
-        dated(job.read(CURRENT_PERIOD).where("dr_no IS NOT NULL"))
-        .select("dr_no", "reported_at")
-        .dropDuplicates()
-        .withColumn("period", period("reported_at"))
-    )
-    closings = (
-        job.read("case_updates")
-        .where(is_applicable_update() & is_closing_update())
-        .select("update_id", "dr_no", "changed_at")
-        .dropDuplicates(["update_id"])
-        .withColumn("period", F.explode(F.sequence(period("changed_at") - 1, period("changed_at"))))
-    )
+    reports = dated(job.read(CURRENT_PERIOD).where("dr_no IS NOT NULL")).select("dr_no", "reported_at")
+    reports = drop_copies(reports, reports.columns).withColumn("period", period("reported_at"))
+    closings = job.read("case_updates").where(is_applicable_update() & is_closing_update())
+    closings = drop_copies(closings.select("update_id", "dr_no", "changed_at"), ["update_id"])
+    closings = closings.withColumn("period", F.explode(F.sequence(period("changed_at") - 1, period("changed_at"))))
     gap = whole_seconds_between("reported_at", "changed_at")
     closures = (
         reports.join(closings, ["dr_no", "period"])

@@ -12,7 +12,7 @@ from beatledger.operators.extracts import file_headers, load_incident_lines
 from beatledger.session import run_together
 from beatledger.sources.tables import Data
 from beatledger.sources.versions import TableWriter
-from beatledger.streaming.runner import Pace, StreamJob
+from beatledger.streaming.runner import Pace, StreamJob, drop_copies
 
 
 def stream_extract_ingest(
@@ -67,8 +67,7 @@ def stream_update_intake(
         .otherwise("on_time")
     )
     messages = (
-        job.read("case_updates")
-        .dropDuplicates(["update_id"])
+        drop_copies(job.read("case_updates"), ["update_id"])
         .withColumn("delay_seconds", whole_seconds_between("changed_at", "published_at"))
         .withColumn("route", route)
     )

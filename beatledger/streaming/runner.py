@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatledger.operators.joins import spread
+from beatledger.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from beatledger.sources import folders
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, as_ddl
 from beatledger.sources.tables import Data, combine_by_name, local_rows, read_table, require_columns, table_path
@@ -114,7 +115,8 @@ class StreamJob:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with self._state_settings():
+            # A query copies the session's settings when it starts, so they need to hold only until then.
+            with default_settings(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(self.spark))}):
                 queries.extend(writer.trigger(**trigger).start() for writer in writers)
             running = queries
             while running:
@@ -145,14 +147,16 @@ class StreamJob:
             folders.create_marker(self.spark, marker)
         return path
 
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        # A query copies the session's settings when it starts, so they need to hold only until then.
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first of all rows with the same keys, which must be identical, however far apart they arrive.
+
+    Streaming deduplication shuffles every copy to one task. So copies that lie close together are thinned
+    out where they are read, and a message repeated by the million does not hold up its batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
