@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from beatledger.functions import exact_column
 from beatledger.scratch import materialize
-from beatledger.session import broadcast_limit, parallelism
+from beatledger.session import broadcast_limit, parallelism, run_together
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
@@ -55,12 +56,11 @@ def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     return (size or 0) * copies <= limit
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> Column | None:
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
     """An expression over ``keys``: into how many pieces a key should be split, 1 unless it is hot.
 
     ``None`` if no key is hot. The estimate only steers where rows are processed, never a result.
     """
-    hot_rows = hot_rows or HOT_KEY_ROWS
     fraction = min(1.0, _ROWS_SEEN_PER_HOT_KEY / hot_rows)
     digest = F.xxhash64(*keys)
     seen = rows.select(digest.alias("digest")).sample(fraction, seed=1).groupBy("digest").count()
@@ -74,7 +74,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str], hot_rows: int | None =
 
 def is_hot_key(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the hot values of a column; ``None`` if it has none."""
-    pieces = hot_key_pieces(rows, [key])
+    pieces = hot_key_pieces(rows, [key], HOT_KEY_ROWS)
     return None if pieces is None else pieces > 1
 
 
@@ -100,9 +100,11 @@ def salted_join(
         raise ValueError(f"This {how} join cannot be salted.")
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
-    hot_rows = HOT_MULTIPLYING_ROWS if many_to_many else HOT_KEY_ROWS
-    left_pieces = hot_key_pieces(left, keys, hot_rows)
-    right_pieces = hot_key_pieces(right, keys, hot_rows) if many_to_many else None
+    if many_to_many:
+        searches = (partial(hot_key_pieces, side, keys, HOT_MULTIPLYING_ROWS) for side in (left, right))
+        left_pieces, right_pieces = run_together(left.sparkSession, *searches)
+    else:
+        left_pieces, right_pieces = hot_key_pieces(left, keys, HOT_KEY_ROWS), None
     salts = []
     if left_pieces is not None:
         left, right = _split_and_copy(left, right, left_pieces, "_left_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from beatledger.functions import literal_rows, once
 from beatledger.functions.geo import AXES, haversine_km, point_of, to_point
 from beatledger.functions.numbers import is_finite
-from beatledger.operators.joins import lookup_join
+from beatledger.operators.joins import lookup_join, spread
 from beatledger.operators.site_tree import search_site_tree
 from beatledger.scratch import materialize
 from beatledger.session import parallelism
@@ -47,14 +47,16 @@ class Sites:
         usable = table.where(is_finite(lat) & is_finite(lon)).select(name, lat, lon)
         usable = usable.toDF("site", "site_lat", "site_lon")
         listed = usable.take(INLINE_SITES + 1)
+        if len(listed) > INLINE_SITES:
+            usable = materialize(usable.distinct())
+            listed = usable.take(INLINE_SITES + 1)
         self.is_empty = not listed
+        self.rows = usable
         self._schema = usable.schema.toNullable().toDDL()
+        self._inline = None
         if len(listed) <= INLINE_SITES:
             self._inline = sorted(set(listed), key=lambda row: (row.site is not None, *row))
             self.rows = local_rows(table.sparkSession, self._inline, self._schema)
-        else:
-            self._inline = None
-            self.rows = materialize(usable.distinct())
 
     def nearest(self, rows: DataFrame) -> DataFrame:
         """Each row once, with its nearest site by great-circle distance."""
@@ -117,7 +119,7 @@ class Sites:
         lanes = 4 * parallelism(rows.sparkSession)
         dealt = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
         copies = self.rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        return dealt.hint("merge").join(copies, "_lane").drop("_lane")
+        return spread(dealt, "_lane").hint("merge").join(copies, "_lane").drop("_lane")
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Add ``_scores``, which puts the inlined sites in the order of their distance from the row.

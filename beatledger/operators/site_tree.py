@@ -55,6 +55,9 @@ def _grids(sites: DataFrame, top_side: float) -> list[_Grid]:
     levels = cubes.groupBy("pos", "col").count().groupBy("pos").agg(F.count("*"), F.avg("count"), F.max("count"))
     grids = []
     for level, occupied, average, fullest in sorted(levels.collect()):
+        if occupied <= _REFINEMENT**3:
+            # So few cubes can hang directly below the coarsest grid.
+            del grids[1:]
         grids.append(_Grid(sides[level], average, occupied * _SUMMARY_BYTES <= broadcast_limit(sites.sparkSession)))
         if fullest <= _SITES_PER_CUBE:
             break

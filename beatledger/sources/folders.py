@@ -48,5 +48,5 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """
     if not re.fullmatch(r"[^\W_][\w .,+()-]*", name):
         raise ValueError(f"{name!r} cannot be used as the name of an output folder.")
-    parent = fresh_folder(spark) if output_dir is None else str(output_dir).rstrip("/")
+    parent = str(output_dir).rstrip("/") if output_dir else fresh_folder(spark)
     return f"{parent}/{name}"

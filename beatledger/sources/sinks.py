@@ -62,7 +62,8 @@ class Report:
     @staticmethod
     def folder(spark: SparkSession, name: str, output_dir: str | None, run_id: str | None) -> str:
         """Where a run of the report is written."""
-        return folders.output_path(spark, output_dir, f"{name}_{run_id or spark.sparkContext.applicationId}")
+        run_id = spark.sparkContext.applicationId if run_id is None else run_id
+        return folders.output_path(spark, output_dir, f"{name}_{run_id}")
 
     def write_csv(
         self, rows: DataFrame, order: Sequence[ColumnOrName] = (), headers: Sequence[str] | None = None

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatledger.operators.joins import spread
-from beatledger.session import SHUFFLE_PARTITIONS, default_settings, parallelism
+from beatledger.session import SHUFFLE_PARTITIONS, default_settings, is_local, parallelism
 from beatledger.sources import folders
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, as_ddl
 from beatledger.sources.tables import Data, combine_by_name, local_rows, read_table, require_columns, table_path
@@ -30,6 +30,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, Hadoop's other file interface starts several processes for every checkpoint file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Stores what one batch changes, through the writer of the step that the batch is.
 BatchHandler = Callable[[DataFrame, TableWriter], object]
 
@@ -113,10 +120,13 @@ class StreamJob:
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        settings = {SHUFFLE_PARTITIONS: str(parallelism(self.spark)), **_STATE_SETTINGS}
+        if is_local(self.spark):
+            settings |= _LOCAL_SETTINGS
         queries: list[StreamingQuery] = []
         try:
             # A query copies the session's settings when it starts, so they need to hold only until then.
-            with default_settings(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(self.spark))}):
+            with default_settings(self.spark, settings):
                 queries.extend(writer.trigger(**trigger).start() for writer in writers)
             running = queries
             while running:

@@ -58,8 +58,8 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, as_if_huge)
     assert max(per_task) < 0.5 * sum(per_task)
 
 
-def test_even_keys_are_not_salted(spark, as_if_huge):
-    assert hot_key_pieces(spark.range(1_000), ["id"]) is None
+def test_even_keys_are_not_salted(spark):
+    assert hot_key_pieces(spark.range(1_000), ["id"], hot_rows=10) is None
 
 
 def test_joins_that_salting_would_break_are_refused(spark):
