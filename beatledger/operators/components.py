@@ -23,7 +23,7 @@ EDGES_PER_CHUNK = 2_000_000
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _local_roots(chunk_edges: int) -> Callable[[_Batches], _Batches]:
+def _root_finder(chunk_edges: int) -> Callable[[_Batches], _Batches]:
     """A ``mapInArrow`` function from edges to (node, smallest node of its local component)."""
 
     def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -58,12 +58,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns. Direction and repeats do not matter; loops are ignored.
     """
-    edges = materialize(edges.toDF("a", "b").where("a != b"))
+
+    def local_roots(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.mapInArrow(_root_finder(EDGES_PER_CHUNK), "node bigint, root bigint"))
+
+    # Edges are first reduced where they are produced, so that dense graphs are never stored or shuffled.
+    edges = local_roots(edges.toDF("a", "b").where("a != b")).where("node != root").toDF("a", "b")
     passes = []
     while not edges.isEmpty():
         # Sorting brings a node's edges together, yet lets those of a hub span several tasks.
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").orderBy("a", "b")
-        roots = materialize(neighbours.mapInArrow(_local_roots(EDGES_PER_CHUNK), "node bigint, root bigint"))
+        roots = local_roots(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").orderBy("a", "b"))
         parents = materialize(
             roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("other_root"))
         )

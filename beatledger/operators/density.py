@@ -1,9 +1,9 @@
 """Density-connected clusters of weighted positions (DBSCAN; Ester et al., 1996), exactly.
 
-Dense places are where comparing positions in pairs costs most, and also where it is least needed.
-Positions are therefore grouped into cubes narrower than the radius, and every question is put to whole
-cubes first, then to a position and a cube. Two positions are compared only if the circle around one cuts
-through the cube of the other.
+Positions are grouped into cubes narrower than the radius. While cubes hold few of them, neighbours are
+found by a radius join. In dense places that would be quadratic, so there every question is put to whole
+cubes first, then to a position and a cube, and two positions are compared only if the circle around one
+cuts through the cube of the other.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from beatledger.operators.ordering import least_per_group, number_rows
 from beatledger.operators.proximity import cube_of, pairs_within
 from beatledger.scratch import materialize
 
+# The radius join is used while a position shares its cube with at most this many, on average.
+SPARSE_OCCUPANCY = 32
+
 _CUBES_PER_RADIUS = 2
 
 # Widens every cube, so that floating-point error cannot decide a case that is really open.
@@ -37,111 +40,122 @@ def density_clusters(positions: DataFrame, radius_km: float, min_weight: float)
     A position is core if the weights within the radius, its own included, reach ``min_weight``. Core
     positions within the radius of each other share a cluster. Any other position joins the cluster of
     the smallest core position in reach, by ``lat`` and then ``lon``, or is noise with a null cluster.
-    Clusters are numbered from 1 by their smallest core position. ``positions`` should be materialized.
+    Clusters are numbered from 1 by their smallest core position.
     """
-    placed = positions.withColumn("point", to_point())
-    placed = placed.withColumn("cube", cube_of("point", radius_km / _CUBES_PER_RADIUS))
-    dense, neighbours = _dense_cubes(placed, radius_km, min_weight)
-    marked = materialize(_mark_cores(placed, dense, neighbours, radius_km, min_weight))
-    cores = _number_clusters(_connect_cores(marked.where("is_core"), neighbours, radius_km))
-    others = _attach_borders(marked.where("NOT is_core"), cores, neighbours, radius_km)
+    placed = spread(positions, "lat", "lon").withColumns({"key": F.struct("lat", "lon"), "point": to_point()})
+    placed = materialize(placed.withColumn("cube", cube_of("point", radius_km / _CUBES_PER_RADIUS)))
+    occupancy = placed.groupBy("cube").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 0
+    search = (_PairSearch if occupancy <= SPARSE_OCCUPANCY else _CubeSearch)(placed, radius_km, min_weight)
+
+    marked = materialize(search.mark_cores())
+    cores, others = materialize(search.group_cores(marked.where("is_core"))), marked.where("NOT is_core")
+    numbers = number_rows(least_per_group(cores, ["group"], ["lat", "lon"]), ["lat", "lon"], "cluster_no")
+    cores = balanced_join(cores, numbers.select("group", "cluster_no"), ["group"])
+
+    reached = search.cores_near(others, cores.withColumn("value", F.struct("lat", "lon", "cluster_no")))
+    borders = reached.groupBy("key").agg(F.min("value")["cluster_no"].alias("cluster_no"))
     columns = [*positions.columns, "is_core", "cluster_no"]
-    return cores.select(*columns).union(others.select(*columns))
-
-
-def _dense_cubes(placed: DataFrame, radius_km: float, min_weight: float) -> tuple[DataFrame, DataFrame]:
-    """The cubes that may hold cores (``surely`` if they hold only cores), and each with its neighbours.
-
-    A neighbour may have positions within the radius of the cube's; it is ``wholly`` near if all are.
-    """
-    low, high = ([f"{bound}(point.{axis})" for axis in AXES] for bound in ("min", "max"))
-    middle = ", ".join(f"({a} + {b}) / 2 AS {axis}" for axis, a, b in zip(AXES, low, high))
-    diagonal = " + ".join(f"pow({b} - {a}, 2)" for a, b in zip(low, high))
-    cubes = placed.groupBy("cube").agg(
-        F.expr(f"struct({middle})"), F.expr(f"sqrt({diagonal}) / 2 + {_SLACK_KM}D"), F.sum("weight")
-    )
-    cubes = materialize(spread(cubes, "cube").toDF(*_CUBE, "weight"))
-    widest = radius_km * math.sqrt(3) / _CUBES_PER_RADIUS
-    gap, extents = chord_between("point", "other_point"), F.col("extent") + F.col("other_extent")
-
-    def with_neighbours(some: DataFrame) -> DataFrame:
-        pairs = pairs_within(some.select(*_CUBE), cubes.toDF(*_OTHER_CUBE, "weight"), radius_km, margin_km=widest)
-        reach = chord_of(radius_km)
+    return cores.select(*columns).union(others.hint("merge").join(borders, "key", "left").select(*columns))
+
+
+def _merge_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give all rows whose ``group`` is connected through the links the same one."""
+    merged = balanced_join(rows, connected_components(links.distinct()).toDF("group", "merged"), ["group"], "left")
+    return merged.withColumn("group", F.coalesce("merged", "group")).select(*rows.columns)
+
+
+class _PairSearch:
+    """Neighbourhoods by a radius join of the positions."""
+
+    def __init__(self, placed: DataFrame, radius_km: float, min_weight: float):
+        self.placed, self.radius_km, self.min_weight = placed, radius_km, min_weight
+
+    def mark_cores(self) -> DataFrame:
+        """All positions, with ``is_core``."""
+        nearby = self._with_values(self.placed, self.placed.withColumn("value", F.col("weight")))
+        return nearby.groupBy(*self.placed.columns).agg((F.sum("value") >= self.min_weight).alias("is_core"))
+
+    def group_cores(self, cores: DataFrame) -> DataFrame:
+        """Add ``group``, which is equal within a cluster. The cores of one cube are always connected."""
+        links = self._with_values(cores, cores.withColumn("value", F.col("cube"))).select("cube", "value")
+        return _merge_groups(cores.withColumn("group", F.col("cube")), links.where("cube < value"))
+
+    def cores_near(self, others: DataFrame, cores: DataFrame) -> DataFrame:
+        """The ``key`` of other positions with at least the smallest ``value`` of the cores in reach."""
+        return self._with_values(others, cores).select("key", "value")
+
+    def _with_values(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        return pairs_within(rows, members.selectExpr("value", "point AS other_point"), self.radius_km)
+
+
+class _CubeSearch:
+    """The same answers as :class:`_PairSearch`, from bounds on whole cubes wherever those decide."""
+
+    def __init__(self, placed: DataFrame, radius_km: float, min_weight: float):
+        self.placed, self.radius_km, self.min_weight = placed, radius_km, min_weight
+        low, high = ([f"{bound}(point.{axis})" for axis in AXES] for bound in ("min", "max"))
+        middle = ", ".join(f"({a} + {b}) / 2 AS {axis}" for axis, a, b in zip(AXES, low, high))
+        diagonal = " + ".join(f"pow({b} - {a}, 2)" for a, b in zip(low, high))
+        balls = F.expr(f"struct({middle})"), F.expr(f"sqrt({diagonal}) / 2 + {_SLACK_KM}D")
+        cubes = materialize(spread(placed.groupBy("cube").agg(*balls, F.sum("weight")), "cube").toDF(*_CUBE, "weight"))
+
+        # Dense cubes are those that possibly hold cores; some surely hold nothing else.
+        possibly = (F.sum("weight") >= min_weight).alias("possibly")
+        surely = (F.expr("sum(if(wholly, weight, 0))") >= min_weight).alias("surely")
+        bounds = self._with_neighbours(cubes, cubes).groupBy(*_CUBE).agg(possibly, surely)
+        self.dense = materialize(bounds.where("possibly"))
+        self.neighbours = materialize(self._with_neighbours(self.dense, cubes).drop("weight"))
+
+    def mark_cores(self) -> DataFrame:
+        """Count exactly only in the dense cubes that are not surely all core."""
+        bounded = materialize(balanced_join(self.placed, self.dense.select("cube", "surely"), ["cube"], "left"))
+        weights = self.placed.withColumn("value", F.col("weight"))
+        nearby = self._values_near(bounded.where("NOT surely"), self.neighbours, weights, F.sum)
+        counted = nearby.groupBy("key").agg((F.sum("value") >= self.min_weight).alias("counted"))
+        is_core = F.coalesce("counted", "surely", F.lit(False)).alias("is_core")
+        return bounded.hint("merge").join(counted, "key", "left").select(*self.placed.columns, is_core)
+
+    def group_cores(self, cores: DataFrame) -> DataFrame:
+        """Connect the cubes that are wholly near, and look closer only where two groups still face."""
+        groups = cores.selectExpr("cube", "cube AS group").distinct()
+        groups = materialize(_merge_groups(groups, self._facing(groups).where("wholly").select("group", "other_group")))
+        cores = materialize(balanced_join(cores, groups, ["cube"]))
+        rim = cores.selectExpr("cube", "point", "group AS key", "group AS value")
+        return _merge_groups(cores, self._values_near(rim, self._facing(groups), rim, F.min))
+
+    def cores_near(self, others: DataFrame, cores: DataFrame) -> DataFrame:
+        """Look from each cube to the dense cubes that have it as a neighbour."""
+        towards_dense = self.neighbours.select("other_cube", *_CUBE).toDF("cube", *_OTHER_CUBE)
+        return self._values_near(others, towards_dense, cores, F.min)
+
+    def _with_neighbours(self, some: DataFrame, cubes: DataFrame) -> DataFrame:
+        """Pair cubes that may have positions within the radius of each other; ``wholly`` if all are."""
+        widest = self.radius_km * math.sqrt(3) / _CUBES_PER_RADIUS
+        pairs = pairs_within(some.select(*_CUBE), cubes.toDF(*_OTHER_CUBE, "weight"), self.radius_km, margin_km=widest)
+        gap, extents = chord_between("point", "other_point"), F.col("extent") + F.col("other_extent")
+        reach = chord_of(self.radius_km)
         return pairs.where(gap - extents <= reach).withColumn("wholly", gap + extents <= reach)
 
-    possibly = (F.sum("weight") >= min_weight).alias("possibly")
-    surely = (F.expr("sum(if(wholly, weight, 0))") >= min_weight).alias("surely")
-    dense = materialize(with_neighbours(cubes).groupBy(*_CUBE).agg(possibly, surely).where("possibly"))
-    return dense, materialize(with_neighbours(dense).drop("weight"))
-
-
-def _nearby_values(
-    rows: DataFrame, cube_pairs: DataFrame, members: DataFrame, combine: Callable[[str], Column], radius_km: float
-) -> DataFrame:
-    """The ``key`` of each of the rows with the ``value`` of each of the members within its radius.
-
-    Only members in the cubes paired with a row's cube are considered. A cube that lies inside the row's
-    circle gives one combined value; only those that the circle cuts are opened.
-    """
-    gap, reach = chord_between("point", "other_point"), chord_of(radius_km)
-    approaches = (
-        lookup_join(rows.select("key", "cube", "point"), cube_pairs.select("cube", *_OTHER_CUBE), ["cube"], "inner")
-        .where(gap - F.col("other_extent") <= reach)
-        .select("key", "point", "other_cube", (gap + F.col("other_extent") <= reach).alias("inside"))
-    )
-    opened = members.selectExpr("cube AS other_cube", "false AS inside", "value", "point AS other_point")
-    closed = opened.groupBy("other_cube").agg(F.lit(True).alias("inside"), combine("value").alias("value"))
-    contents = opened.unionByName(closed, allowMissingColumns=True)
-    met = salted_join(materialize(approaches), contents, ["other_cube", "inside"], many_to_many=True)
-    return met.where(F.col("inside") | (gap <= reach)).select("key", "value")
-
-
-def _by_position(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("key", F.struct("lat", "lon"))
-
-
-def _mark_cores(
-    placed: DataFrame, dense: DataFrame, neighbours: DataFrame, radius_km: float, min_weight: float
-) -> DataFrame:
-    bounded = materialize(_by_position(balanced_join(placed, dense.select("cube", "surely"), ["cube"], "left")))
-    weights = placed.withColumn("value", F.col("weight"))
-    nearby = _nearby_values(bounded.where("NOT surely"), neighbours, weights, F.sum, radius_km)
-    counted = nearby.groupBy("key").agg((F.sum("value") >= min_weight).alias("counted"))
-    is_core = F.coalesce("counted", "surely", F.lit(False)).alias("is_core")
-    return bounded.hint("merge").join(counted, "key", "left").select(*placed.columns, is_core)
-
-
-def _connect_cores(cores: DataFrame, neighbours: DataFrame, radius_km: float) -> DataFrame:
-    """Add ``group``, which is equal within a cluster. The cores of a cube are a group to begin with."""
-
-    def between_groups(groups: DataFrame) -> DataFrame:
-        pairs = neighbours.where("cube < other_cube").hint("merge").join(groups, "cube").hint("merge")
+    def _facing(self, groups: DataFrame) -> DataFrame:
+        """The neighbouring cubes that belong to different groups, each pair once."""
+        pairs = self.neighbours.where("cube < other_cube").hint("merge").join(groups, "cube").hint("merge")
         return pairs.join(groups.toDF("other_cube", "other_group"), "other_cube").where("group != other_group")
 
-    def merge(groups: DataFrame, links: DataFrame) -> DataFrame:
-        merged = balanced_join(groups, connected_components(links).toDF("group", "merged"), ["group"], "left")
-        return materialize(merged.select("cube", F.coalesce("merged", "group").alias("group")))
-
-    groups = cores.selectExpr("cube", "cube AS group").distinct()
-    groups = merge(groups, between_groups(groups).where("wholly").select("group", "other_group"))
-    facing = materialize(between_groups(groups))
-    if not facing.isEmpty():
-        grouped = materialize(balanced_join(cores, groups, ["cube"]).selectExpr("cube", "point", "group AS key"))
-        touching = _nearby_values(grouped, facing, grouped.withColumnRenamed("key", "value"), F.min, radius_km)
-        groups = merge(groups, touching.distinct())
-    return balanced_join(cores, groups, ["cube"])
-
-
-def _number_clusters(cores: DataFrame) -> DataFrame:
-    cores = materialize(cores)
-    smallest = least_per_group(cores, ["group"], ["lat", "lon"])
-    numbers = number_rows(smallest, ["lat", "lon"], "cluster_no").select("group", "cluster_no")
-    return materialize(balanced_join(cores, numbers, ["group"]))
-
-
-def _attach_borders(others: DataFrame, cores: DataFrame, neighbours: DataFrame, radius_km: float) -> DataFrame:
-    towards_dense = neighbours.select("other_cube", *_CUBE).toDF("cube", *_OTHER_CUBE)
-    ranked_cores = cores.withColumn("value", F.struct("lat", "lon", "cluster_no"))
-    nearby = _nearby_values(_by_position(others), towards_dense, ranked_cores, F.min, radius_km)
-    joined = nearby.groupBy("key").agg(F.min("value")["cluster_no"].alias("cluster_no"))
-    return _by_position(others).hint("merge").join(joined, "key", "left")
+    def _values_near(
+        self, rows: DataFrame, cube_pairs: DataFrame, members: DataFrame, combine: Callable[[str], Column]
+    ) -> DataFrame:
+        """The ``key`` of each row with the ``value`` of the members in reach, in the cubes paired with its own.
+
+        A cube that lies inside the row's circle gives one combined value; only those it cuts are opened.
+        """
+        gap, reach = chord_between("point", "other_point"), chord_of(self.radius_km)
+        approaches = (
+            lookup_join(rows.select("key", "cube", "point"), cube_pairs.select("cube", *_OTHER_CUBE), ["cube"], "inner")
+            .where(gap - F.col("other_extent") <= reach)
+            .select("key", "point", "other_cube", (gap + F.col("other_extent") <= reach).alias("inside"))
+        )
+        opened = members.selectExpr("cube AS other_cube", "false AS inside", "value", "point AS other_point")
+        closed = opened.groupBy("other_cube").agg(F.lit(True).alias("inside"), combine("value").alias("value"))
+        contents = opened.unionByName(closed, allowMissingColumns=True)
+        met = salted_join(materialize(approaches), contents, ["other_cube", "inside"], many_to_many=True)
+        return met.where(F.col("inside") | (gap <= reach)).select("key", "value")

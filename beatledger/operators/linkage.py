@@ -85,7 +85,7 @@ def _links_by_leaders(events: DataFrame, radius_km: float, window: int) -> DataF
     leaders, to_leaders = _tie_to_leaders(filed, ["kind", *place])
     placed = leaders.select("id", "kind", to_point().alias("point"), "first", "last")
     between_leaders = _nearby_pairs(placed, radius_km, window).select("id", "other_id")
-    return to_alike.union(to_leaders).union(between_leaders).distinct()
+    return to_alike.union(to_leaders).union(between_leaders)
 
 
 def _tie_to_leaders(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from beatledger.operators import codebook, components, joins, linkage, nearest, similarity
+from beatledger.operators import codebook, components, density, joins, linkage, nearest, similarity
 from beatledger.sources import folders
 from tests.made_up import awkward_tables, write_tables
 
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -76,6 +78,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(nearest, "INLINE_SITES", 2)
     monkeypatch.setattr(codebook, "INLINE_CODES", 1)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 500)
+    monkeypatch.setattr(density, "SPARSE_OCCUPANCY", 0)
     monkeypatch.setattr(linkage, "CROWDED_EVENTS", 2)
     monkeypatch.setattr(similarity, "MAX_SUBSETS", 6)
 

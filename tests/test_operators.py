@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import to_point
+from beatledger.operators import density
 from beatledger.operators.components import connected_components
-from beatledger.operators.density import density_clusters
 from beatledger.operators.joins import fits_broadcast, hot_key_pieces, salted_join
 from beatledger.operators.nearest import Sites
 from beatledger.operators.ordering import carry_forward, number_rows
@@ -22,7 +22,6 @@ from beatledger.operators.proximity import pairs_within
 from beatledger.operators.quantiles import exact_median
 from beatledger.operators.similarity import best_matches
 from beatledger.operators.site_tree import search_site_tree
-from beatledger.scratch import materialize
 from beatledger.sources.tables import local_rows
 from tests import brute_force
 from tests.brute_force import distance_km
@@ -170,7 +169,9 @@ def test_best_matches_at_other_thresholds(spark, threshold):
     assert_same_rows(best_matches(table, threshold), [(a, -b, float(value)) for a, (value, b) in best.items()])
 
 
-def test_density_clusters_with_thin_bridges_and_shared_borders(spark):
+@pytest.mark.parametrize("sparse_occupancy", [0, 1_000], ids=["by cubes", "by pairs"])
+def test_density_clusters_with_thin_bridges_and_shared_borders(spark, monkeypatch, sparse_occupancy):
+    monkeypatch.setattr(density, "SPARSE_OCCUPANCY", sparse_occupancy)
     rng = random.Random(9)
     weights = Counter((rng.uniform(34, 34.035), rng.uniform(-118.04, -118)) for _ in range(600))
     weights.update(rng.choices(list(weights), k=200))
@@ -186,4 +187,4 @@ def test_density_clusters_with_thin_bridges_and_shared_borders(spark):
     ]
     assert len(cluster_no) > 5
     table = local_rows(spark, [(*a, weight) for a, weight in weights.items()], "lat double, lon double, weight bigint")
-    assert_same_rows(density_clusters(materialize(table), 0.2, 9), expected)
+    assert_same_rows(density.density_clusters(table, 0.2, 9), expected)
