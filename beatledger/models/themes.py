@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions import once
 from beatledger.functions.codes import token_set
 from beatledger.models.training import save_model, term_vectorizer, training_set
 from beatledger.operators.codebook import codebook_entries
@@ -36,8 +37,8 @@ def mo_themes(
     """
     folder = output_path(spark, output_dir, "mo_themes")
     reports = fill_cores(read_incidents(spark, data).select("dr_no", "area_name", "mocodes"))
-    reports, count = training_set(reports.withColumn("terms", token_set()))
-    model = _fit(reports.where(F.size("terms") > 0), count, themes, seed)
+    reports = reports.withColumn("terms", once(token_set()))
+    model = _fit(reports, themes, seed)
     save_model(spark, model, folder, "model")
     write_table(_describe(model, read_table(spark, data, "mo_codes")), f"{folder}/theme_codes")
 
@@ -56,7 +57,8 @@ def mo_themes(
     )
 
 
-def _fit(coded: DataFrame, count: int, themes: int, seed: int) -> PipelineModel:
+def _fit(reports: DataFrame, themes: int, seed: int) -> PipelineModel:
+    coded, count = training_set(reports.select("terms").where(F.size("terms") > 0))
     vectorizer = term_vectorizer().fit(coded)
     allocation = LDA(
         k=themes,

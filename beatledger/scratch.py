@@ -32,4 +32,5 @@ def fresh_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there, without lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its columns' identities, which can clash when it is joined back to its source.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -20,22 +20,20 @@ def stream_extract_ingest(
 ) -> DataFrame:
     """Load extracts as they arrive, and account for each file from what was written.
 
-    Each delivered file must arrive whole within one Parquet file of lines. A batch appends to
-    ``records``, ``quarantine`` and ``files`` in one step.
+    A batch appends to ``records``, ``quarantine`` and ``files`` in one step. A delivered file must arrive
+    whole, but a large one may span many Parquet files and several batches, so its header is looked up
+    among all lines that have arrived. Parquet statistics on the file name let that skip the other files.
     """
     job = StreamJob(spark, "stream_extract_ingest", data, output_dir, pace)
 
     def load(lines: DataFrame, write: TableWriter) -> None:
-        headers = file_headers(lines)
+        names = write("files", lines.select("file_name").distinct())
+        first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
+        headers = file_headers(job.arrived("extract_lines").where(F.col("file_name").between(first, last)))
         records, malformed = load_incident_lines(lines, headers)
-        run_together(
-            spark,
-            lambda: write("records", records),
-            lambda: write("quarantine", malformed),
-            lambda: write("files", headers),
-        )
+        run_together(spark, lambda: write("records", records), lambda: write("quarantine", malformed))
 
-    job.run(job.stepping(job.read("extract_lines", together="file_name"), load))
+    job.run(job.stepping(job.read("extract_lines"), load))
 
     def written(table: str, schema: str = "file_name string") -> DataFrame:
         return job.or_empty(job.tables.appended(table), schema)

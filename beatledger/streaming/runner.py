@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatledger.operators.joins import spread
 from beatledger.session import SHUFFLE_PARTITIONS, default_settings, is_local, parallelism
 from beatledger.sources import folders
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, as_ddl
@@ -63,21 +62,25 @@ class StreamJob:
         self.path = folders.output_path(spark, output_dir, name)
         self.tables = VersionedTables(spark, self.path)
 
-    def read(self, table: str, together: str | None = None) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """A table as a stream with its declared schema.
 
         A folder is watched for Parquet files. A table that is one stored file is first cut into several,
-        since a batch cannot be smaller than a file; rows equal in the column ``together`` stay in one.
+        since a batch cannot be smaller than a file.
         """
-        path, columns = table_path(self.data, table), TABLE_COLUMNS[table]
-        if folders.is_file(self.spark, path):
-            path = self._cut_into_files(table, together)
-        elif self._count_files(path):
-            require_columns(self.spark.read.parquet(path), columns, table)
-        share = min(math.ceil(self._count_files(path) / _BACKLOG_BATCHES) or math.inf, _MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch or share)
+        folder, columns = self._folder_of(table), TABLE_COLUMNS[table]
+        arrived = sum(not name.startswith(("_", ".")) for name in folders.list_names(self.spark, folder))
+        per_batch = _MAX_FILES_PER_BATCH
+        if arrived:
+            require_columns(self.spark.read.parquet(folder), columns, table)
+            per_batch = min(per_batch, math.ceil(arrived / _BACKLOG_BATCHES))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch or per_batch)
         # By default Spark would ignore a file dated more than a week before the newest one.
-        return reader.option("maxFileAge", "36500d").schema(as_ddl(columns)).parquet(path)
+        return reader.option("maxFileAge", "36500d").schema(as_ddl(columns)).parquet(folder)
+
+    def arrived(self, table: str) -> DataFrame:
+        """All rows of a streamed table that are there by now, whether or not a batch has taken them."""
+        return self.spark.read.schema(as_ddl(TABLE_COLUMNS[table])).parquet(self._folder_of(table))
 
     def read_incidents(self) -> DataFrame:
         """The incident tables of all periods as one stream."""
@@ -142,20 +145,17 @@ class StreamJob:
     def _checkpointed(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
         return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
 
-    def _count_files(self, folder: str) -> int:
-        return sum(not name.startswith(("_", ".")) for name in folders.list_names(self.spark, folder))
-
-    def _cut_into_files(self, table: str, together: str | None) -> str:
-        path, marker = f"{self.path}/backlog/{table}", f"{self.path}/backlog/{table}.ready"
-        if not folders.exists(self.spark, marker):
+    def _folder_of(self, table: str) -> str:
+        path = table_path(self.data, table)
+        if not folders.is_file(self.spark, path):
+            return path
+        backlog = f"{self.path}/backlog/{table}"
+        if not folders.exists(self.spark, f"{backlog}.ready"):
             rows = read_table(self.spark, self.data, table).select(*TABLE_COLUMNS[table])
-            if together:
-                writer = spread(rows, together).write.option("maxRecordsPerFile", 0)
-            else:
-                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BACKLOG_BATCHES))
-            writer.parquet(path, mode="overwrite")
-            folders.create_marker(self.spark, marker)
-        return path
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BACKLOG_BATCHES))
+            writer.parquet(backlog, mode="overwrite")
+            folders.create_marker(self.spark, f"{backlog}.ready")
+        return backlog
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def _sort_key(value):
     if isinstance(value, tuple):
         return 2, [_sort_key(part) for part in value]
     if isinstance(value, float):
-        return (1, 0) if math.isnan(value) else (2, float(f"{value:.7g}"))
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.10g}"))
     return (0, 0) if value is None else (2, value)
 
 

@@ -74,6 +74,11 @@ def test_with_the_plans_for_huge_tables(spark, awkward, as_if_huge, name):
     check(spark, name, awkward)
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, awkward, as_if_huge, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    check(spark, "extract_load", awkward)
+
+
 @pytest.mark.parametrize("name", FIGURE_DEPENDENT)
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path))
