@@ -7,7 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.session import is_local
+from beatledger.session import default_settings, is_local
+
+# Lets Spark drop the shuffle files of a query when it ends, rather than at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     # A checkpoint keeps its columns' identities, which can clash when it is joined back to its source.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, release the shuffles that led to them, and continue from there."""
+    spark = rows.sparkSession
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for large results: as a table they are compact, sized and readable by column."""
+    return write_table(rows, fresh_folder(rows.sparkSession))

@@ -29,8 +29,8 @@ def build_session(app_name: str) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
