@@ -1,23 +1,33 @@
 """Connected components in DataFrame operations alone, by randomised contraction.
 
-In each pass every node is replaced by the one among itself and its neighbours with the least hash. That
-keeps the components apart and removes a constant share of the nodes, so even long chains take
-logarithmically many passes, and dense groups one or two.
+In each pass every node points to the one among itself and its neighbours with the least hash, and is replaced
+by the node that a few such pointers lead to. That keeps the components apart and removes a constant share
+of the nodes, so even long chains take logarithmically many passes, and dense groups one or two.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.scratch import store
 
+# A graph that has shrunk to this many edges is left to one task, which spares its passes their shuffles.
+ONE_TASK_EDGES = 200_000
+
+_POINTERS_FOLLOWED = 4
+
+
+def _follow(labels: DataFrame, further: DataFrame) -> DataFrame:
+    moved = labels.join(further.toDF("component", "next"), "component", "left")
+    return moved.select("node", F.coalesce("next", "component").alias("component"))
+
 
 def merge_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Follow (``node``, ``component``) labels by a second labelling of their components and of further nodes."""
-    moved = earlier.join(later.toDF("component", "merged"), "component", "left")
-    moved = moved.select("node", F.coalesce("merged", "component").alias("component"))
-    return store(moved.union(later.join(earlier, "node", "left_anti")))
+    return store(_follow(earlier, later).union(later.join(earlier, "node", "left_anti")))
 
 
 def contract_components(edges: DataFrame) -> DataFrame:
@@ -26,18 +36,19 @@ def contract_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null ``bigint`` columns. Every join is between stored tables, so adaptive execution can
     split the edges of a hub.
     """
+
+    def placed(rows: DataFrame, edge_count: int) -> DataFrame:
+        return rows.coalesce(1).hint("merge") if edge_count <= ONE_TASK_EDGES else rows
+
     edges = store(edges.toDF("a", "b").where("a != b"))
     passes = []
-    while not edges.isEmpty():
+    while count := edges.count():
+        edges = placed(edges, count)
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
         least = F.min_by("other", F.xxhash64("other", F.lit(len(passes))))
-        parents = store(neighbours.groupBy("node").agg(least.alias("component")))
-        passes.append(parents)
-        moved = edges.join(parents.toDF("a", "one"), "a").join(parents.toDF("b", "other"), "b").where("one != other")
-        edges = store(moved.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct())
-
-    labels = passes.pop() if passes else edges.toDF("node", "component")
-    while passes:
-        moved = passes.pop().join(labels.toDF("component", "merged"), "component", "left")
-        labels = store(moved.select("node", F.coalesce("merged", "component").alias("component")))
-    return labels
+        pointers = placed(store(neighbours.groupBy("node").agg(least.alias("component"))), count)
+        roots = placed(store(reduce(_follow, [pointers] * _POINTERS_FOLLOWED)), count)
+        passes.append(roots)
+        moved = edges.join(roots.toDF("a", "one"), "a").join(roots.toDF("b", "other"), "b").where("one != other")
+        edges = store(moved.select(F.least("one", "other"), F.greatest("one", "other")).toDF("a", "b").distinct())
+    return store(reduce(_follow, passes)) if passes else edges.toDF("node", "component")
