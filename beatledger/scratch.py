@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def store_at(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder, release the shuffles that led to them, and continue from there."""
     spark = rows.sparkSession
     with default_settings(spark, _RELEASE_SHUFFLES):
@@ -49,4 +49,4 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for large results: as a table they are compact, sized and readable by column."""
-    return write_table(rows, fresh_folder(rows.sparkSession))
+    return store_at(rows, fresh_folder(rows.sparkSession))
