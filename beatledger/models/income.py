@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import map_cell
 from beatledger.functions.numbers import dollar_value, is_finite
-from beatledger.models.training import DECIMALS, term_vectorizer, terms, training_set
+from beatledger.models.training import DECIMALS, TERM_SLOTS, ridge_regression, term_vectorizer, terms, training_set
 from beatledger.plans.income.zones import zone_centres
 from beatledger.scratch import materialize
 from beatledger.sources.tables import Data, read_table
@@ -25,22 +25,28 @@ _CELLS_PER_DEGREE = (5, 11, 20, 33)
 
 _PENALTY = 2.0
 
+# The income that is estimated when there is no known one to learn from.
+PRIOR_INCOME = 50_000
 
-def zip_income_estimate(spark: SparkSession, data: Data, *, held_out_endings: Sequence[str] = ("0", "5")) -> DataFrame:
+
+def zip_income_estimate(
+    spark: SparkSession, data: Data, *, held_out_endings: Sequence[str] = ("0", "5"), term_slots: int = TERM_SLOTS
+) -> DataFrame:
     """Estimate every census ZIP code's household income from its census figures and its position.
 
     The model is a ridge regression of the logarithm of income, with an effect for each neighbourhood at
     several scales. Codes with one of the held-out endings are not learnt from, so comparing their
-    ``known_income`` with the estimate shows how far it can be trusted.
+    ``known_income`` with the estimate shows how far it can be trusted. Without any income to learn
+    from, every code gets :data:`PRIOR_INCOME`.
     """
     held_out = F.substring("zip_code", -1, 1).isin(*held_out_endings)
     zones = materialize(_zone_features(spark, data).withColumn("held_out", held_out))
     known = zones.where(~F.col("held_out") & (F.col("known_income") > 0) & is_finite("known_income"))
-    examples, count = training_set(known.withColumn("label", F.log("known_income")))
+    examples, count = training_set(known.withColumn("label", F.log("known_income")), [math.log(PRIOR_INCOME)])
     stages = [
-        term_vectorizer("neighbourhoods"),
+        term_vectorizer(term_slots, "neighbourhoods"),
         VectorAssembler(inputCols=[*_TYPICAL_FIGURES, "neighbourhoods"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=_PENALTY / count, standardization=False),
+        ridge_regression(_PENALTY / count),
     ]
     estimated = Pipeline(stages=stages).fit(examples).transform(zones)
     estimate = F.round(F.exp("prediction"), DECIMALS).alias("estimated_income")

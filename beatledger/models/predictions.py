@@ -1,16 +1,14 @@
 """Models that learn from the earlier period and score every row of the current one.
 
 Each job saves its model and scores with what it saved. Given the ``model_path`` of an earlier run, it
-skips the training.
+skips the training. No row, term or class is left out of a fit.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +17,35 @@ from beatledger.functions.ages import OLDEST_AGE, YOUNGEST_AGE, known_age
 from beatledger.functions.cases import is_solved
 from beatledger.functions.codes import token_set
 from beatledger.functions.text import normal_name
-from beatledger.models.training import DECIMALS, save_model, term_vectorizer, terms, training_set
-from beatledger.operators.joins import fill_cores
+from beatledger.models.training import (
+    DECIMALS,
+    TERM_SLOTS,
+    ridge_regression,
+    save_model,
+    term_vectorizer,
+    terms,
+    training_set,
+)
+from beatledger.operators.joins import balanced_join, fill_cores, lookup_join, spread
+from beatledger.operators.ordering import number_rows, top_per_group
+from beatledger.scratch import materialize
+from beatledger.sources.folders import output_path
 from beatledger.sources.schemas import CURRENT_PERIOD, EARLIER_PERIOD
+from beatledger.sources.sinks import write_table
 from beatledger.sources.tables import Data, read_table
 
 # Ridge penalties for the whole training set, so that they fade as it grows and rare terms stay modest.
 _CLOSURE_PENALTY = 4.0
 _AGE_PENALTY = 100.0
 
-# Only the most frequent offences can be suggested; the long tail is descriptions with free-text notes.
-MAX_OFFENCES = 500
+# The age that is estimated when there is no known one to learn from.
+PRIOR_AGE = 36
+
+# Added to the count of every code with every offence.
+_OFFENCE_SMOOTHING = 0.1
+
+# Log-probabilities are kept as whole multiples of this, so that their sums do not depend on the order.
+_LOG_UNIT = 1e-6
 
 
 def _period(spark: SparkSession, data: Data, table: str) -> DataFrame:
@@ -44,21 +60,30 @@ def _closure_terms() -> Column:
     return _case_terms(decade=F.floor(known_age() / 10))
 
 
-def fit_closure_model(incidents: DataFrame) -> PipelineModel:
+def fit_closure_model(incidents: DataFrame, term_slots: int = TERM_SLOTS) -> PipelineModel:
     """A logistic regression of being solved on offence, area, victim's age and method codes."""
-    examples, count = training_set(incidents.select(_closure_terms(), is_solved().cast("double").alias("label")))
+    labelled = incidents.select(_closure_terms(), is_solved().cast("double").alias("label"))
+    examples, count = training_set(labelled, prior_labels=[0, 1])
     regression = LogisticRegression(
         family="binomial", regParam=_CLOSURE_PENALTY / count, standardization=False, maxIter=30, tol=1e-4
     )
-    return Pipeline(stages=[term_vectorizer(), regression]).fit(examples)
+    return Pipeline(stages=[term_vectorizer(term_slots), regression]).fit(examples)
 
 
 def closure_prediction(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, model_path: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+    term_slots: int = TERM_SLOTS,
 ) -> DataFrame:
-    """Score how likely each of the current period's cases is to be solved, beside whether it is."""
+    """Score how likely each of the current period's cases is to be solved, beside whether it is.
+
+    Without any training row, every case gets 0.5.
+    """
     if model_path is None:
-        fitted = fit_closure_model(_period(spark, data, EARLIER_PERIOD))
+        fitted = fit_closure_model(_period(spark, data, EARLIER_PERIOD), term_slots)
         model_path = save_model(spark, fitted, output_dir, "closure_model")
     model = PipelineModel.load(model_path)
     scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _closure_terms()))
@@ -66,20 +91,28 @@ def closure_prediction(
     return scored.select("dr_no", "crm_cd_desc", is_solved().alias("solved"), probability)
 
 
-def fit_age_model(incidents: DataFrame) -> PipelineModel:
-    """A ridge regression of known ages on offence, area and method codes, solved in one pass."""
+def fit_age_model(incidents: DataFrame, term_slots: int = TERM_SLOTS) -> PipelineModel:
+    """A ridge regression of known ages on offence, area and method codes."""
     known = incidents.select(_case_terms(), known_age().alias("label")).where("label IS NOT NULL")
-    examples, count = training_set(known)
-    regression = LinearRegression(solver="normal", regParam=_AGE_PENALTY / count, standardization=False)
-    return Pipeline(stages=[term_vectorizer(), regression]).fit(examples)
+    examples, count = training_set(known, prior_labels=[PRIOR_AGE])
+    regression = ridge_regression(_AGE_PENALTY / count)
+    return Pipeline(stages=[term_vectorizer(term_slots), regression]).fit(examples)
 
 
 def victim_age_imputation(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, model_path: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+    term_slots: int = TERM_SLOTS,
 ) -> DataFrame:
-    """Estimate the victims' ages, so that unknown ones need not count as children or elderly."""
+    """Estimate the victims' ages, so that unknown ones need not count as children or elderly.
+
+    Without any known age to learn from, every victim gets :data:`PRIOR_AGE`.
+    """
     if model_path is None:
-        fitted = fit_age_model(_period(spark, data, EARLIER_PERIOD))
+        fitted = fit_age_model(_period(spark, data, EARLIER_PERIOD), term_slots)
         model_path = save_model(spark, fitted, output_dir, "age_model")
     model = PipelineModel.load(model_path)
     scored = model.transform(_period(spark, data, CURRENT_PERIOD).select("*", _case_terms()))
@@ -91,24 +124,49 @@ def _with_codes(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("terms", once(token_set())).where(F.size("terms") > 0)
 
 
-def fit_offence_model(incidents: DataFrame) -> PipelineModel:
-    """A naive Bayes classifier from the set of method codes to the trimmed, upper-cased offence."""
+def fit_offence_model(incidents: DataFrame, path: str) -> None:
+    """Store a naive Bayes classifier from the set of method codes to the trimmed, upper-cased offence.
+
+    It is two tables, so it can hold any number of offences and codes. An offence scores its ``prior``, plus
+    ``per_token`` for every code of the report, plus the ``bonus`` of those codes that were seen with it.
+    """
     described = _with_codes(incidents.where("crm_cd_desc IS NOT NULL"))
-    examples, _ = training_set(described.select("terms", normal_name("crm_cd_desc").alias("offence")))
-    frequent = examples.groupBy("offence").count().orderBy(F.desc("count"), "offence").take(MAX_OFFENCES)
-    offences = [row.offence for row in frequent]
-    labelled = StringIndexerModel.from_labels(offences, "offence", "label", handleInvalid="skip").transform(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_offence", labels=offences)
-    return Pipeline(stages=[term_vectorizer(), NaiveBayes(smoothing=0.1, probabilityCol=""), naming]).fit(labelled)
+    uses = described.select(normal_name("crm_cd_desc").alias("offence"), F.posexplode("terms").alias("place", "token"))
+    counts = materialize(uses.groupBy("offence", "token").agg(F.expr("count(*) AS uses"), F.expr("count_if(place = 0) AS rows")))
+    vocabulary = counts.select("token").distinct().count()
+
+    def logarithm(value: Column) -> Column:
+        return F.round(F.log(value) / _LOG_UNIT).cast("bigint")
+
+    offences = counts.groupBy("offence").agg(
+        logarithm(F.sum("rows")).alias("prior"),
+        logarithm(1 / (F.sum("uses") / _OFFENCE_SMOOTHING + vocabulary)).alias("per_token"),
+    )
+    offences = write_table(number_rows(offences, [F.desc("prior"), "offence"], "offence_no"), f"{path}/offences")
+    bonus = logarithm(1 + F.col("uses") / _OFFENCE_SMOOTHING).alias("bonus")
+    weights = balanced_join(counts, offences, ["offence"]).select("token", "offence_no", "prior", "per_token", bonus)
+    write_table(weights, f"{path}/weights")
 
 
 def offence_from_mo_codes(
     spark: SparkSession, data: Data, output_dir: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
-    """Suggest the offence of each report that has method codes, to fill in or question its description."""
+    """Suggest the offence of each report that has method codes, to fill in or question its description.
+
+    The suggestion is the likeliest offence that was seen with any of the codes, or else the most frequent
+    one. It is null only if there was no training row.
+    """
     if model_path is None:
-        fitted = fit_offence_model(_period(spark, data, EARLIER_PERIOD))
-        model_path = save_model(spark, fitted, output_dir, "offence_model")
-    model = PipelineModel.load(model_path)
-    scored = model.transform(_with_codes(_period(spark, data, CURRENT_PERIOD)))
-    return scored.select("dr_no", "mocodes", "crm_cd_desc", "predicted_offence")
+        model_path = output_path(spark, output_dir, "offence_model")
+        fit_offence_model(_period(spark, data, EARLIER_PERIOD), model_path)
+    offences, weights = (spark.read.parquet(f"{model_path}/{table}") for table in ("offences", "weights"))
+    reports = _with_codes(_period(spark, data, CURRENT_PERIOD)).withColumn("code_set", F.xxhash64("terms"))
+    sets = spread(reports.select("code_set", "terms").distinct(), "code_set")
+    tokens = sets.select("code_set", F.size("terms").alias("size"), F.explode("terms").alias("token"))
+    scores = balanced_join(tokens, weights, ["token"]).groupBy("code_set", "offence_no")
+    scores = scores.agg(F.expr("max(prior + size * per_token) + sum(bonus) AS score"))
+    best = materialize(top_per_group(scores, ["code_set"], [F.desc("score"), "offence_no"], 1))
+    named = balanced_join(best, offences, ["offence_no"]).select("code_set", "offence")
+    most_frequent = offences.agg(F.min_by("offence", "offence_no")).first()[0]
+    predicted = F.coalesce("offence", F.lit(most_frequent)).alias("predicted_offence")
+    return lookup_join(reports, named, ["code_set"]).select("dr_no", "mocodes", "crm_cd_desc", predicted)

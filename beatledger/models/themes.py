@@ -1,50 +1,79 @@
-"""Themes in method codes, by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Themes in method codes, by probabilistic latent semantic analysis (Hofmann, 1999).
+
+A theme is a distribution over hashed codes. Each pass of expectation maximisation reads every distinct set of
+codes, weighted by its number of reports, so no report and no code is left out of the fit.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions import once
 from beatledger.functions.codes import token_set
-from beatledger.models.training import save_model, term_vectorizer, training_set
+from beatledger.models.training import TERM_SLOTS
 from beatledger.operators.codebook import codebook_entries
 from beatledger.operators.joins import fill_cores
+from beatledger.operators.ordering import top_per_group
+from beatledger.scratch import materialize
 from beatledger.sources.folders import output_path
 from beatledger.sources.sinks import write_table
 from beatledger.sources.tables import Data, read_incidents, read_table
 
-# Online training takes this many steps, which together see about as many reports as there are, or all
-# of them each time if they are fewer than the smallest step.
-_STEPS = 20
-_SMALLEST_STEP = 5_000
-
 _CODES_PER_THEME = 10
+_STEPS_PER_MIX = 8
+
+# Added to every expected count, so that no code is impossible in any theme.
+_SMOOTHING = 0.01
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def mo_themes(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, themes: int = 12, seed: int = 7
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    themes: int = 12,
+    passes: int = 12,
+    term_slots: int = TERM_SLOTS,
+    seed: int = 7,
 ) -> DataFrame:
     """Discover recurring themes in method codes, and give each incident row and each area its mix of them.
 
     Rows of the grain ``incident`` and ``area`` have ``theme_mix``, shares that add up to 1, and
     ``main_theme``, the number from 1 of the largest. An area's mix is the mean over its ``coded_rows``.
-    Both are null where there are no codes to go by. The model, the mixes and ``theme_codes``, each
+    Both are null only where there are no codes. The model, the mixes and ``theme_codes``, each
     theme's leading codes with their descriptions, are stored.
     """
     folder = output_path(spark, output_dir, "mo_themes")
+
+    def slot(code: Column) -> Column:
+        return F.pmod(F.hash(code), F.lit(term_slots))
+
     reports = fill_cores(read_incidents(spark, data).select("dr_no", "area_name", "mocodes"))
-    reports = reports.withColumn("terms", once(token_set()))
-    model = _fit(reports, themes, seed)
-    save_model(spark, model, folder, "model")
-    write_table(_describe(model, read_table(spark, data, "mo_codes")), f"{folder}/theme_codes")
-
-    mixed = model.transform(reports).withColumn("mix", vector_to_array(F.col("mix")))
-    mixed = mixed.selectExpr("dr_no", "area_name", "mocodes", "if(array_max(mix) > 0, mix, NULL) AS theme_mix")
-    incidents = write_table(mixed, f"{folder}/incident_mixes")
+    reports = reports.withColumn("terms", once(token_set())).withColumn("slots", F.transform("terms", slot))
+    sets = materialize(reports.where(F.size("terms") > 0).groupBy("terms", "slots").count())
+    codes = sets.select(F.explode("terms").alias("mo_code"), "count").groupBy("mo_code").agg(F.sum("count").alias("uses"))
+    codes = codes.withColumn("slot", slot(F.col("mo_code")))
+    used, weights = _fit(sets.select("slots", "count"), codes, (term_slots, themes), passes, seed)
+    model = pa.table({"slot": used, "weights": pa.array(list(weights[used]), pa.list_(pa.float64()))})
+    model = write_table(spark.createDataFrame(model), f"{folder}/model")
+    write_table(_describe(model, codes, read_table(spark, data, "mo_codes")), f"{folder}/theme_codes")
+
+    explain = _explainer(spark.sparkContext.broadcast(weights))
+
+    def mixes(slots):
+        shares = explain(slots)[0]
+        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, themes, dtype=np.int32), shares.ravel())
+
+    mix = F.when(F.size("slots") > 0, F.arrow_udf(mixes, "array<double>")("slots")).alias("theme_mix")
+    incidents = write_table(reports.select("dr_no", "area_name", "mocodes", mix), f"{folder}/incident_mixes")
     mean_mix = F.array(*(F.avg(F.col("theme_mix")[index]) for index in range(themes)))
     areas = incidents.groupBy("area_name").agg(
         F.count("theme_mix").alias("coded_rows"), F.when(F.count("theme_mix") > 0, mean_mix).alias("theme_mix")
@@ -57,28 +86,58 @@ def mo_themes(
     )
 
 
-def _fit(reports: DataFrame, themes: int, seed: int) -> PipelineModel:
-    coded, count = training_set(reports.select("terms").where(F.size("terms") > 0))
-    vectorizer = term_vectorizer().fit(coded)
-    allocation = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / _STEPS, _SMALLEST_STEP / count)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-    )
-    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(coded))])
+def _explainer(weights: Broadcast) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
+    """A function from lists of slots to each list's mix of themes, and each theme's share in each slot."""
 
+    def explain(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = lists.value_lengths().to_numpy()
+        coded = sizes > 0
+        likelihoods = weights.value[lists.flatten().to_numpy()]
+        mixes = np.ones((len(lists), likelihoods.shape[1]))
+        for _ in range(_STEPS_PER_MIX):
+            shares = likelihoods * np.repeat(mixes, sizes, axis=0)
+            shares /= shares.sum(axis=1, keepdims=True)
+            mixes[coded] = np.add.reduceat(shares, (np.cumsum(sizes) - sizes)[coded]) / sizes[coded, None]
+        return mixes, shares
 
-def _describe(model: PipelineModel, codebook: DataFrame) -> DataFrame:
-    vectorizer, allocation = model.stages
-    codes = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    leading = (
-        allocation.describeTopics(_CODES_PER_THEME)
-        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"))
-        .select((F.col("topic") + 1).alias("theme"), codes[F.col("index")].alias("mo_code"), "weight")
-    )
+    return explain
+
+
+def _fit(sets: DataFrame, codes: DataFrame, shape: tuple[int, int], passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, and the weight of every slot in every theme."""
+    used = np.sort(codes.select("slot").distinct().toArrow()["slot"].to_numpy())
+    weights = np.zeros(shape)
+    weights[used] = np.random.default_rng(seed).gamma(100, 1 / 100, (len(used), shape[1]))
+    for _ in range(passes if len(used) else 0):
+        shared = sets.sparkSession.sparkContext.broadcast(weights / weights.sum(axis=0))
+        weights[used] = _expected_counts(sets, shared, shape[1]) + _SMOOTHING
+        shared.destroy()
+    weights[used] /= weights.sum(axis=0)
+    return used, weights
+
+
+def _expected_counts(sets: DataFrame, weights: Broadcast, themes: int) -> np.ndarray:
+    """How often each theme produced each slot in use, in the order of the slots."""
+    explain, names = _explainer(weights), [f"theme_{index}" for index in range(themes)]
+
+    def count(batches: _Batches) -> _Batches:
+        totals = np.zeros_like(weights.value)
+        for batch in batches:
+            lists = batch["slots"]
+            reports = np.repeat(batch["count"].to_numpy(), lists.value_lengths().to_numpy())
+            np.add.at(totals, lists.flatten().to_numpy(), explain(lists)[1] * reports[:, None])
+        seen = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([seen, *totals[seen].T], names=["slot", *names])
+
+    counts = sets.mapInArrow(count, "slot bigint, " + ", ".join(f"{name} double" for name in names))
+    summed = counts.groupBy("slot").sum(*names).toArrow().sort_by("slot")
+    return np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+
+
+def _describe(model: DataFrame, codes: DataFrame, codebook: DataFrame) -> DataFrame:
+    share_of_slot = F.col("uses") / F.sum("uses").over(Window.partitionBy("slot"))
+    weighted = codes.withColumn("share", share_of_slot).join(model, "slot").select("*", F.posexplode("weights"))
+    weighted = weighted.selectExpr("pos + 1 AS theme", "mo_code", "col * share AS weight")
+    leading = top_per_group(weighted, ["theme"], [F.desc("weight"), "mo_code"], _CODES_PER_THEME)
     descriptions = codebook_entries(codebook).groupBy("mo_code").agg(F.min("description").alias("description"))
     return leading.join(descriptions, "mo_code", "left").select("theme", "mo_code", "description", "weight")

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions import ColumnOrName, as_column
 from beatledger.scratch import materialize
 from beatledger.sources.folders import output_path
+from beatledger.sources.tables import local_rows
 
-# A model weighs the most frequent terms only, so its size does not grow with the data.
-MAX_TERMS = 2_000
-
-# Terms in a smaller share of the rows are mostly typing errors.
-_RAREST_TERM = 5e-5
+# By default all terms are hashed into this many weights, so a model's size does not grow with the data.
+TERM_SLOTS = 1 << 16
 
 # Estimates are given to this many decimals. Later digits depend on the order in which tasks finish.
 DECIMALS = 4
@@ -27,18 +28,27 @@ def terms(**features: ColumnOrName) -> Column:
     return F.array(*(F.concat_ws("=", *pair) for pair in pairs))
 
 
-def term_vectorizer(output: str = "features") -> CountVectorizer:
-    """The stage that marks which known terms a row has. Terms unseen in training are ignored."""
-    return CountVectorizer(inputCol="terms", outputCol=output, binary=True, vocabSize=MAX_TERMS, minDF=_RAREST_TERM)
+def term_vectorizer(slots: int, output: str = "features") -> HashingTF:
+    """The stage that marks the slots of all of a row's terms."""
+    return HashingTF(inputCol="terms", outputCol=output, binary=True, numFeatures=slots)
+
+
+def ridge_regression(penalty: float) -> LinearRegression:
+    """A least-squares fit of ``label`` that copes with any number of features."""
+    return LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=30, tol=1e-5)
+
 
+def training_set(rows: DataFrame, prior_labels: Sequence[float]) -> tuple[DataFrame, int]:
+    """The rows, materialized for the passes that fitting makes, and their number.
 
-def training_set(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, materialized for the passes that fitting makes, and their number."""
+    If there are none, rows with the prior labels, no terms and zeros elsewhere stand in for them.
+    """
     rows = materialize(rows)
     count = rows.count()
-    if count == 0:
-        raise ValueError("There are no rows to learn from.")
-    return rows, count
+    if count:
+        return rows, count
+    priors = [[{"terms": [], "label": label}.get(name, 0) for name in rows.columns] for label in prior_labels]
+    return local_rows(rows.sparkSession, priors, rows.schema.toNullable().toDDL()), len(priors)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, output_dir: str | None, name: str) -> str:

@@ -13,6 +13,7 @@ from beatledger.models.forecasts import hotspot_forecast, monthly_volume_forecas
 from beatledger.models.income import zip_income_estimate
 from beatledger.models.outliers import unusual_incident_scores
 from beatledger.models.predictions import closure_prediction, offence_from_mo_codes, victim_age_imputation
+from beatledger.models.rates import poisson_fit, zip_crime_regression
 from beatledger.models.themes import mo_themes
 from beatledger.statements import with_shared_terms
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -71,9 +72,50 @@ def test_a_saved_model_scores_odd_unlabelled_rows(spark, awkward, awkward_rows,
     assert_same_rows(again.select(*columns), rows_of(scored.select(*columns)))
 
 
-def test_training_on_nothing_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="no rows"):
-        closure_prediction(spark, write_tables(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "prior"),
+    [(closure_prediction, 0.5), (victim_age_imputation, 36), (zip_income_estimate, 50_000), (offence_from_mo_codes, None)],
+)
+def test_without_training_rows_every_row_gets_the_prior(spark, tmp_path, job, prior):
+    data = write_tables(tmp_path, incidents_2020s=[{"mocodes": "0100"}], zip_census=[{"zip_code": "1", "median_age": 9.0}])
+    assert [row[-1] for row in job(spark, data).collect()] == [prior]
+
+
+def test_every_offence_is_learnt_however_many_there_are(spark, tmp_path):
+    rows = [{"crm_cd_desc": f"OFFENCE {number}", "mocodes": f"common {number}"} for number in range(1_200)]
+    data = write_tables(tmp_path, incidents_2010s=rows * 3 + rows[7:8], incidents_2020s=[*rows, rows[7] | {"mocodes": "new"}])
+    assert offence_from_mo_codes(spark, data).where("predicted_offence = crm_cd_desc").count() == 1_201
+
+
+def test_every_term_counts_however_many_there_are(spark, tmp_path):
+    rows = [{"mocodes": f"code{number}", "status": ["IC", "AA"][number % 2]} for number in range(5_000)]
+    scored = closure_prediction(spark, write_tables(tmp_path, incidents_2010s=rows * 4, incidents_2020s=rows))
+    assert scored.where("solved = (solved_probability > 0.5)").count() > 0.93 * len(rows)
+
+
+def test_the_poisson_fit_solves_its_likelihood_equations(spark):
+    rng = np.random.default_rng(4)
+    inputs, exposure = np.column_stack([np.ones(300), rng.normal(10, 1, 300), rng.uniform(0, 50, 300)]), rng.integers(1, 900, 300)
+    counts = rng.poisson(exposure * np.exp(inputs @ [-2, -0.3, 0.02]))
+    rows = spark.createDataFrame(pd.DataFrame({"count": counts, "exposure": exposure, "a": inputs[:, 1], "b": inputs[:, 2]}))
+    _, coefficients, errors, _ = zip(*poisson_fit(rows, ["a", "b"]))
+    fitted = exposure * np.exp(inputs @ coefficients)
+    assert inputs.T @ (counts - fitted) == pytest.approx(0, abs=1e-6)
+    dispersion = np.sum((counts - fitted) ** 2 / fitted) / (300 - 3)
+    assert np.square(errors) == pytest.approx(np.diag(np.linalg.inv(inputs.T * fitted @ inputs)) * dispersion)
+    assert poisson_fit(rows.selectExpr("*", "2 * a AS c"), ["a", "c"]) == []
+    assert poisson_fit(rows.selectExpr("*", "double(count = 0) AS c"), ["a", "c"]) == []
+
+
+def test_the_zone_regression_has_a_row_for_each_term(spark, city):
+    fit = zip_crime_regression(spark, city).collect()
+    assert [row.term for row in fit] == ["intercept", "log_income", "median_age", "station_km"]
+    assert all(row.std_error > 0 and row.zones > 400 for row in fit)
+
+
+def test_every_coded_incident_has_a_mix_of_themes(spark, city):
+    incidents = mo_themes(spark, city, passes=2).where("grain = 'incident'")
+    assert incidents.where("(theme_mix IS NOT NULL) != coalesce(mocodes RLIKE '[A-Za-z0-9_]', false)").isEmpty()
 
 
 def test_the_volume_forecast_beats_repeating_last_year(spark, city):
