@@ -14,8 +14,7 @@ from beatledger.operators.joins import lookup_join
 # A code is weapon-related if its description contains one of these words.
 WEAPON_KEYWORDS = ("gun", "weapon")
 
-# Up to this many codes, all that four digits allow, are written into the plan as one pattern. More are
-# joined, which only batch jobs can do.
+# Up to this many codes, all that four digits allow, are written into the plan as one pattern. More are joined.
 INLINE_CODES = 10_000
 
 
@@ -42,15 +41,13 @@ class CodeSelection:
     def __init__(self, codebook: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS):
         wanted = codebook_entries(codebook).where(mentions_any("description", keywords) & is_token("mo_code"))
         self.codes = wanted.select("mo_code").distinct()
-        listed = [row.mo_code for row in wanted.select("mo_code").take(INLINE_CODES + 1)]
-        self.inline = sorted(set(listed)) if len(listed) <= INLINE_CODES else None
+        listed = [row.mo_code for row in self.codes.take(INLINE_CODES + 1)]
+        self.inline = sorted(listed) if len(listed) <= INLINE_CODES else None
 
     def flag(self, incidents: DataFrame, name: str) -> DataFrame:
         """Add a column that is true where ``mocodes`` holds a selected code, and never null."""
         if self.inline is not None:
             return incidents.withColumn(name, has_any_token("mocodes", self.inline))
-        if incidents.isStreaming:
-            raise ValueError(f"A stream can be matched against at most {INLINE_CODES} codebook entries.")
         tokens = incidents.select("mocodes").withColumn("mo_code", F.explode(token_set()))
         matching = lookup_join(tokens, self.codes, ["mo_code"], "left_semi").select("mocodes").distinct()
         flagged = lookup_join(incidents, matching.withColumn(name, F.lit(True)), ["mocodes"])

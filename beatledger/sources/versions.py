@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,21 @@ TableWriter = Callable[[str, DataFrame], DataFrame]
 # A table of changes is folded into one version when readers would have to merge more than this.
 MAX_VERSIONS = 64
 
+# A table with this column is stored in one folder for each of its values.
+BUCKET = "bucket"
+_BUCKETS = 32
+
+
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a :data:`BUCKET` for their keys, arranged so that a bucket is written by few tasks."""
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*keys), _BUCKETS)).hint("rebalance", BUCKET)
+
+
+def in_buckets_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter under which a :func:`bucketed` table reads only the folders that may hold these rows' keys."""
+    touched = rows.select(F.pmod(F.hash(*keys), _BUCKETS)).distinct().collect()
+    return F.col(BUCKET).isin([row[0] for row in touched])
+
 
 class VersionedTables:
     """The tables of one job in one folder.
@@ -52,7 +67,11 @@ class VersionedTables:
         version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:8]}"
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{self.path}/{table}/version={version}")
+            partitions = [BUCKET] if BUCKET in rows.columns else None
+            if partitions and not self._versions(table):
+                # Without rows there is no bucket, and so no file from which a later run could learn the columns.
+                rows.limit(0).write.parquet(f"{self.path}/{table}/columns", mode="append")
+            rows.write.parquet(f"{self.path}/{table}/version={version}", partitionBy=partitions)
             self._schemas[table] = rows.schema
             return self._read(table, [version]).drop("version")
 
@@ -108,6 +127,8 @@ class VersionedTables:
 
     def _read(self, table: str, versions: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.path}/{table}")
+        if table not in self._schemas and folders.exists(self.spark, f"{self.path}/{table}/columns"):
+            self._schemas[table] = self.spark.read.parquet(f"{self.path}/{table}/columns").schema
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
         return reader.parquet(*(f"{self.path}/{table}/version={version}" for version in versions))

@@ -13,17 +13,25 @@ from beatledger.operators.joins import lookup_join
 from beatledger.scratch import materialize
 from beatledger.sources.schemas import CURRENT_PERIOD
 from beatledger.sources.tables import Data
-from beatledger.sources.versions import TableWriter
+from beatledger.sources.versions import BUCKET, TableWriter, bucketed, in_buckets_of
 from beatledger.streaming.runner import Pace, StreamJob, drop_copies
 
 
 def stream_quick_closures(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, pace: Pace | None = None, within_days: int = 30
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    pace: Pace | None = None,
+    within_days: int = 30,
+    salts: int = 4,
 ) -> DataFrame:
     """Match the streams of reports and updates, and append each case closed in time to ``closures``.
 
     Either side may arrive first, by any margin. The join is on the report number and a period of time,
     so a number with very many rows is spread over many keys and meets only updates from about its time.
+    Within a period its reports are dealt to ``salts`` keys, each with a copy of the updates; keep that number
+    when resuming.
     """
     job = StreamJob(spark, "stream_quick_closures", data, output_dir, pace)
 
@@ -35,9 +43,11 @@ def stream_quick_closures(
     closings = job.read("case_updates").where(is_applicable_update() & is_closing_update())
     closings = drop_copies(closings.select("update_id", "dr_no", "changed_at"), ["update_id"])
     closings = closings.withColumn("period", F.explode(F.sequence(period("changed_at") - 1, period("changed_at"))))
+    reports = reports.withColumn("salt", F.pmod(F.hash("reported_at"), salts))
+    closings = closings.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     gap = whole_seconds_between("reported_at", "changed_at")
     closures = (
-        reports.join(closings, ["dr_no", "period"])
+        reports.join(closings, ["dr_no", "period", "salt"])
         .where(F.col("changed_at").between(F.col("reported_at"), F.col("reported_at") + days(within_days)))
         .select("update_id", "reported_at", "dr_no", gap.alias("seconds_to_close"))
     )
@@ -58,9 +68,11 @@ def stream_location_episodes(
     usable = dated(job.read(CURRENT_PERIOD).where(F.col("dr_no").isNotNull() & is_located()))
 
     def replace_episodes(batch: DataFrame, write: TableWriter) -> None:
-        earlier, reports = job.tables.appended("reports"), write("reports", batch)
+        earlier, reports = job.tables.appended("reports"), materialize(batch)
+        write("reports", bucketed(reports, ADDRESS))
         if earlier is not None:
-            history = lookup_join(earlier, reports.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
+            nearby = earlier.where(in_buckets_of(reports, ADDRESS)).drop(BUCKET)
+            history = lookup_join(nearby, reports.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
             reports = reports.unionByName(materialize(history))
         write("episodes", find_episodes(reports, gap_days).where("incidents >= 2"))
 

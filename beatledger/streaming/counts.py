@@ -1,4 +1,4 @@
-"""Running counts of incidents, kept in Spark's state store."""
+"""Running counts of incidents."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from beatledger.functions.ages import STANDARD_BANDS, AgeBands
 from beatledger.functions.dates import dated, report_year
 from beatledger.operators.codebook import WEAPON_KEYWORDS
+from beatledger.operators.joins import balanced_join
 from beatledger.plans.inputs import read_codes
 from beatledger.plans.victims.age_bands import AGGRAVATED_ASSAULT, victims_of
+from beatledger.scratch import materialize
 from beatledger.sources.schemas import CURRENT_PERIOD
 from beatledger.sources.tables import Data
+from beatledger.sources.versions import TableWriter
 from beatledger.streaming.runner import Pace, StreamJob
 
 # Windows are counted from 1 January 1970, a Thursday.
@@ -54,16 +57,24 @@ def stream_area_windows(
     job = StreamJob(spark, "stream_area_windows", data, output_dir, pace)
     incidents = job.read(CURRENT_PERIOD)
     window = F.window("reported_at", f"{7 * weeks} days", "7 days", _OFFSET_TO_MONDAY)
-    windows = (
-        read_codes(spark, data, keywords)
-        .flag(dated(incidents), "armed")
-        .groupBy(window, "area_name")
-        .agg(F.count("*").alias("incidents"), F.count_if("armed").alias("weapon_incidents"))
-        .select(F.to_date("window.start").alias("window_start"), "area_name", "incidents", "weapon_incidents")
-    )
-    keys = ["window_start", "area_name"]
+    weapons, keys = read_codes(spark, data, keywords), ["window_start", "area_name"]
+
+    def add_to_windows(batch: DataFrame, write: TableWriter) -> None:
+        counts = materialize(
+            weapons.flag(batch, "armed")
+            .groupBy(window, "area_name")
+            .agg(F.count("*").alias("incidents"), F.count_if("armed").alias("weapon_incidents"))
+            .select(F.to_date("window.start").alias("window_start"), "area_name", "incidents", "weapon_incidents")
+        )
+        starts = counts.select("window_start").distinct()
+        earlier = job.tables.merged("windows", keys, lambda rows: balanced_join(rows, starts, keys[:1], "left_semi"))
+        if earlier is not None:
+            counts = counts.unionByName(earlier).groupBy(*keys).sum().toDF(*counts.columns)
+        write("windows", counts)
+
     job.run(
-        job.stepping(windows, lambda batch, write: write("windows", batch), mode="update", compact={"windows": keys}),
+        job.stepping(dated(incidents), add_to_windows, compact={"windows": keys}),
         job.appending(incidents.where(report_year().isNull()), "undated"),
     )
-    return job.or_empty(job.tables.merged("windows", keys), windows.schema.toDDL())
+    schema = "window_start date, area_name string, incidents bigint, weapon_incidents bigint"
+    return job.or_empty(job.tables.merged("windows", keys), schema)

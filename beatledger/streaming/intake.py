@@ -9,11 +9,16 @@ from beatledger.functions.cases import is_applicable_update
 from beatledger.functions.dates import SECONDS_PER_DAY, whole_seconds_between
 from beatledger.functions.geo import is_located
 from beatledger.operators.extracts import file_headers, load_incident_lines
+from beatledger.operators.joins import lookup_join
+from beatledger.scratch import materialize
 from beatledger.session import run_together
 from beatledger.sources.tables import Data
 from beatledger.sources.versions import TableWriter
 from beatledger.streaming.runner import Pace, StreamJob, drop_copies
 
+# Up to this many new file names become a filter, which Parquet statistics answer without reading other files.
+_NAMES_IN_FILTER = 1_000
+
 
 def stream_extract_ingest(
     spark: SparkSession, data: Data, output_dir: str | None = None, *, pace: Pace | None = None
@@ -21,15 +26,23 @@ def stream_extract_ingest(
     """Load extracts as they arrive, and account for each file from what was written.
 
     A batch appends to ``records``, ``quarantine`` and ``files`` in one step. A delivered file must arrive
-    whole, but a large one may span many Parquet files and several batches, so its header is looked up
-    among all lines that have arrived. Parquet statistics on the file name let that skip the other files.
+    whole, but a large one may span many Parquet files and several batches. So its header is looked up among
+    the lines that have arrived, once, and then kept in ``files``.
     """
     job = StreamJob(spark, "stream_extract_ingest", data, output_dir, pace)
 
     def load(lines: DataFrame, write: TableWriter) -> None:
-        names = write("files", lines.select("file_name").distinct())
-        first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
-        headers = file_headers(job.arrived("extract_lines").where(F.col("file_name").between(first, last)))
+        names, known = materialize(lines.select("file_name").distinct()), job.tables.appended("files")
+        new = names if known is None else names.join(known, "file_name", "left_anti")
+        listed = [row.file_name for row in new.take(_NAMES_IN_FILTER + 1)]
+        arrived = job.arrived("extract_lines") if listed else lines
+        if len(listed) <= _NAMES_IN_FILTER:
+            arrived = arrived.where(F.col("file_name").isin(listed))
+        else:
+            arrived = lookup_join(arrived, new, ["file_name"], "left_semi")
+        headers = write("files", file_headers(arrived))
+        if known is not None:
+            headers = headers.unionByName(known.join(names, "file_name", "left_semi"))
         records, malformed = load_incident_lines(lines, headers)
         run_together(spark, lambda: write("records", records), lambda: write("quarantine", malformed))
 

@@ -9,11 +9,20 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from beatledger.session import SHUFFLE_PARTITIONS, default_settings, is_local, parallelism
 from beatledger.sources import folders
 from beatledger.sources.schemas import PERIODS, TABLE_COLUMNS, as_ddl
-from beatledger.sources.tables import Data, combine_by_name, local_rows, read_table, require_columns, table_path
+from beatledger.sources.tables import (
+    Data,
+    combine_by_name,
+    conform,
+    local_rows,
+    read_table,
+    require_columns,
+    table_path,
+)
 from beatledger.sources.versions import TableWriter, VersionedTables
 
 # A backlog is worked off in about this many batches, so that results appear early and a failure costs
@@ -45,7 +54,7 @@ class Pace:
     """How a stream job takes in its files.
 
     By default it works off what has arrived and returns. With an ``interval`` such as ``"5 minutes"``
-    it keeps watching until it is stopped.
+    it keeps watching until it is stopped, and each batch takes all new files unless ``files_per_batch`` is set.
     """
 
     files_per_batch: int | None = None
@@ -63,24 +72,26 @@ class StreamJob:
         self.tables = VersionedTables(spark, self.path)
 
     def read(self, table: str) -> DataFrame:
-        """A table as a stream with its declared schema.
+        """A table as a stream with its declared columns.
 
-        A folder is watched for Parquet files. A table that is one stored file is first cut into several,
-        since a batch cannot be smaller than a file.
+        A folder is watched for Parquet files, which may have the published headers if one of them is there at
+        the start. A table that is one stored file is first cut into several, since a batch cannot be smaller
+        than a file.
         """
-        folder, columns = self._folder_of(table), TABLE_COLUMNS[table]
-        arrived = sum(not name.startswith(("_", ".")) for name in folders.list_names(self.spark, folder))
-        per_batch = _MAX_FILES_PER_BATCH
-        if arrived:
-            require_columns(self.spark.read.parquet(folder), columns, table)
-            per_batch = min(per_batch, math.ceil(arrived / _BACKLOG_BATCHES))
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch or per_batch)
+        folder = self._folder_of(table)
+        backlog, schema = self._inspect(folder, table)
+        per_batch = self.pace.files_per_batch
+        if per_batch is None and self.pace.interval is None:
+            per_batch = min(_MAX_FILES_PER_BATCH, max(1, math.ceil(backlog / _BACKLOG_BATCHES)))
         # By default Spark would ignore a file dated more than a week before the newest one.
-        return reader.option("maxFileAge", "36500d").schema(as_ddl(columns)).parquet(folder)
+        reader = self.spark.readStream.option("maxFileAge", "36500d").schema(schema)
+        if per_batch:
+            reader = reader.option("maxFilesPerTrigger", per_batch)
+        return conform(reader.parquet(folder), table).select(*TABLE_COLUMNS[table])
 
     def arrived(self, table: str) -> DataFrame:
         """All rows of a streamed table that are there by now, whether or not a batch has taken them."""
-        return self.spark.read.schema(as_ddl(TABLE_COLUMNS[table])).parquet(self._folder_of(table))
+        return conform(self.spark.read.parquet(self._folder_of(table)), table)
 
     def read_incidents(self) -> DataFrame:
         """The incident tables of all periods as one stream."""
@@ -145,6 +156,15 @@ class StreamJob:
     def _checkpointed(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
         return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
 
+    def _inspect(self, folder: str, table: str) -> tuple[int, StructType | str]:
+        """The number of files that have arrived, and the schema under which they store the table."""
+        files = sum(not name.startswith(("_", ".")) for name in folders.list_names(self.spark, folder))
+        if not files:
+            return 0, as_ddl(TABLE_COLUMNS[table])
+        stored = self.spark.read.parquet(folder)
+        require_columns(conform(stored, table), TABLE_COLUMNS[table], table)
+        return files, stored.schema
+
     def _folder_of(self, table: str) -> str:
         path = table_path(self.data, table)
         if not folders.is_file(self.spark, path):

@@ -3,7 +3,7 @@
 A report counts under its best version so far: its nearest position or its latest update. Spark's
 streaming aggregates give a key's new value but not the one it replaces, so these jobs keep the best
 versions in a table. Each batch then subtracts the replaced ones from the totals and adds the new ones,
-and shuffles only the reports that it touches.
+reading only the buckets and shuffling only the reports that it touches.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from beatledger.plans.inputs import read_codes, read_stations
 from beatledger.plans.stations.nearest import assign_weapon_reports
 from beatledger.scratch import materialize
 from beatledger.sources.tables import Data, read_incidents
-from beatledger.sources.versions import TableWriter, VersionedTables
+from beatledger.sources.versions import TableWriter, VersionedTables, bucketed, in_buckets_of
 from beatledger.streaming.runner import Pace, StreamJob
 
 _BEST = "best_versions"
@@ -44,14 +44,15 @@ def _record_improvements(
     """
     # As a struct, a missing number is a key like any other.
     offers = materialize(offers.select(F.struct("dr_no").alias("report"), F.struct(*fields).alias("new")))
+    touched, reports = in_buckets_of(offers, ["report"]), offers.select("report")
     stored = tables.merged(
-        _BEST, ["report"], lambda rows: balanced_join(rows, offers.select("report"), ["report"], "left_semi")
+        _BEST, ["report"], lambda rows: balanced_join(rows.where(touched), reports, ["report"], "left_semi")
     )
     versions = offers.selectExpr("report", "new", "if(false, new, NULL) AS old")
     if stored is not None:
         versions = versions.union(stored.select("report", "new", "new"))
     winners = versions.groupBy("report").agg(best("new").alias("new"), F.max("old").alias("old"))
-    return write(_BEST, winners.where("NOT new <=> old"))
+    return write(_BEST, bucketed(winners.where("NOT new <=> old"), ["report"]))
 
 
 def stream_nearest_station_stats(
@@ -113,7 +114,8 @@ def stream_closure_rates(
             "dr_no", report_year().alias("report_year"), "area_name", is_solved().cast("int").alias("solved")
         )
         with job.tables.step("baseline") as write:
-            write("ranking", rank_areas(sum_closure_counts(write("reports", baseline).withColumn("cases", F.lit(1)))))
+            baseline = write("reports", bucketed(baseline, ["dr_no"]))
+            write("ranking", rank_areas(sum_closure_counts(baseline.withColumn("cases", F.lit(1)))))
     reports = job.tables.latest("reports")
     (new_cases, new_solved), (old_cases, old_solved) = _contribution("new"), _contribution("old")
     differences = [(new_cases - old_cases).alias("cases"), (new_solved - old_solved).alias("solved")]
@@ -121,7 +123,8 @@ def stream_closure_rates(
     def update_ranking(batch: DataFrame, write: TableWriter) -> None:
         offers = latest_updates(applicable_updates(batch))
         decided = _record_improvements(job.tables, write, offers, UPDATE_FIELDS, F.max)
-        affected = balanced_join(reports, decided.select("report.dr_no", "new", "old"), ["dr_no"])
+        decided = decided.select("report.dr_no", "new", "old")
+        affected = balanced_join(reports.where(in_buckets_of(decided, ["dr_no"])), decided, ["dr_no"])
         changes = affected.select(*YEAR_AND_AREA, *differences)
         counts = sum_closure_counts(job.tables.latest("ranking").select(*changes.columns).union(changes))
         write("ranking", rank_areas(counts.where("cases > 0")))

@@ -31,6 +31,7 @@ SIZE_DEPENDENT = [
     "similar_solved_cases",
     "station_closure_impact",
     "station_radius_counts",
+    "stream_area_windows",
     "stream_closure_rates",
     "time_to_closure",
     "weapon_hotspot_clusters",

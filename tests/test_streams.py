@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from beatledger.catalog import TOPICS
+from beatledger.sources.schemas import INCIDENT_HEADER, PERIODS
 from beatledger.statements import duckdb_statement
 from beatledger.streaming.alerts import stream_location_episodes, stream_quick_closures
 from beatledger.streaming.counts import stream_age_band_counts, stream_area_windows
 from beatledger.streaming.intake import stream_update_intake
-from beatledger.streaming.runner import Pace
+from beatledger.streaming.runner import Pace, StreamJob
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.made_up import write_table
+from tests.made_up import date_text, records, write_table, write_tables
 
 STREAMED = ["incidents_2010s", "incidents_2020s", "case_updates", "extract_lines"]
 
@@ -99,3 +102,34 @@ def test_files_that_lack_declared_columns_are_refused(spark, awkward, tmp_path):
     write_table(data["case_updates"] / "0.parquet", "stations", [])
     with pytest.raises(ValueError, match="update_id"):
         stream_update_intake(spark, data, tmp_path)
+
+
+def test_tables_under_the_published_headers_can_be_streamed(spark, awkward, tmp_path):
+    data = landing(awkward, tmp_path)
+    for table in PERIODS:
+        headers = [header + " " * (header == "AREA") for header in INCIDENT_HEADER]
+        pq.write_table(pq.read_table(awkward / f"{table}.parquet").rename_columns(headers), data[table] / "0.parquet")
+    assert_matches_statement(stream_age_band_counts(spark, data), duckdb_statement(stream_age_band_counts), awkward)
+
+
+def test_a_watching_stream_takes_a_burst_of_files_in_one_batch(spark, awkward, tmp_path):
+    data = landing(awkward, tmp_path)
+    write_table(data["case_updates"] / "first.parquet", "case_updates", [{"update_id": 0}])
+    job = StreamJob(spark, "burst", data, tmp_path, Pace(interval="1 second"))
+    stream = job.read("case_updates")
+    for number in range(1, 9):
+        write_table(data["case_updates"] / f"{number}.parquet", "case_updates", [{"update_id": number}])
+    query = job.appending(stream, "copy").start()
+    query.processAllAvailable()
+    query.stop()
+    assert query.recentProgress[0].numInputRows == 9
+
+
+def test_quick_closures_at_the_limits_of_the_period(spark, tmp_path):
+    reported = datetime(2020, 3, 1, 12)
+    gaps = [-1, 0, 30 * 86_400, 30 * 86_400 + 1]
+    updates = [(gap, 1, "STATUS", None, reported + timedelta(seconds=gap), reported) for gap in gaps * 2]
+    updates += [(7, 1, "STATUS", "IC", reported, reported), (8, 1, "WITHDRAW", None, reported, reported)]
+    incidents = [{"dr_no": 1, "date_rptd": date_text(reported)}] * 2
+    data = write_tables(tmp_path, incidents_2020s=incidents, case_updates=records("case_updates", *updates))
+    assert_same_rows(stream_quick_closures(spark, data), [(gap, reported, 1, gap) for gap in gaps[1:3]])
