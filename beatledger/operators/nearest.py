@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatledger.functions import literal_rows, once
 from beatledger.functions.geo import AXES, haversine_km, point_of, to_point
 from beatledger.functions.numbers import is_finite
 from beatledger.operators.joins import lookup_join, spread
+from beatledger.operators.ordering import least_per_group
 from beatledger.operators.site_tree import search_site_tree
 from beatledger.scratch import materialize
 from beatledger.session import parallelism
@@ -30,9 +31,13 @@ INLINE_SITES = 48
 # The distance from (lat, lon) to (site_lat, site_lon), for NumPy arrays that broadcast together.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-# Each inlined site is handicapped by this much more than the one before it. That is above floating-point
-# error and about a micrometre on the ground, so it decides ties and nothing else.
-_TIE_BREAK_KM2 = 5e-9
+# Scores closer than this may be in the wrong order through floating-point error, so true distances decide.
+_NEAR_TIE_KM2 = 1e-6
+
+
+def _measured(site: Column) -> Column:
+    distance = haversine_km("lat", "lon", site["site_lat"], site["site_lon"])
+    return F.struct(distance.alias("distance_km"), site["site"].alias("site"))
 
 
 class Sites:
@@ -63,22 +68,36 @@ class Sites:
         if self.is_empty:
             return self.all_distances(rows)
         if self._inline is None:
-            assigned = search_site_tree(rows.select("lat", "lon").distinct(), self.rows)
-            found = lookup_join(rows, assigned, ["lat", "lon"], "inner")
-            return found.select(*rows.columns, "site", "distance_km")
-        return self._measured(self._scored(rows), rows.columns, once(self._site_with("array_min(_scores)")))
+            return self._by_position(rows, lambda positions: search_site_tree(positions, self.rows))
+        # Of several names at one position, only the first can win.
+        sites = list({site[1:]: site for site in reversed(self._inline)}.values())
+        listed = literal_rows(sites, self._schema)
+        rivals = "array_remove(_scores, _best)"
+        is_clear = f"size({rivals}) = {len(sites) - 1} AND array_min({rivals}) > _best + {_NEAR_TIE_KM2}D"
+        place = once(F.expr(f"if({is_clear}, int(array_position(_scores, _best)), NULL)")).alias("_place")
+        placed = self._scored(rows, sites).withColumn("_best", F.array_min("_scores")).select(*rows.columns, place)
+        by_score = F.when(F.col("_place").isNotNull(), _measured(F.element_at(listed, F.col("_place"))))
+        chosen = F.coalesce(by_score, F.array_min(F.transform(listed, _measured)))
+        return placed.select(*rows.columns, F.inline(F.array(chosen))).select(*rows.columns, "site", "distance_km")
 
     def two_nearest(self, rows: DataFrame) -> DataFrame:
-        """Each row with at least its nearest site and the nearest one of another name."""
-        positions_by_name = Counter(site.site for site in self._inline or [])
+        """Each row with at least its nearest site and the nearest one of another name; names must not be null."""
+
+        def search_twice(positions: DataFrame) -> DataFrame:
+            first = materialize(search_site_tree(positions, self.rows))
+            taken = first.select("lat", "lon", F.col("site").alias("taken"))
+            return first.unionByName(search_site_tree(taken, self.rows, other_than="taken").drop("taken"))
+
+        if self._inline is None:
+            return self._by_position(rows, search_twice)
+        positions_by_name = Counter(site.site for site in self._inline)
         if len(positions_by_name) < 2:
-            return self.all_distances(rows)
+            return self.nearest(rows)
         # Only the other positions of the nearest name can come before the next name.
-        places = range(max(positions_by_name.values()) + 1)
-        leading = {f"_at_{place}": self._site_with(f"_sorted[{place}]") for place in places}
-        ranked = self._scored(rows).withColumn("_sorted", F.sort_array("_scores")).withColumns(leading)
-        next_name = " ".join(f"WHEN NOT _at_{place}.site <=> _at_0.site THEN _at_{place}" for place in places[1:])
-        return self._measured(ranked, rows.columns, F.expr(f"stack(2, _at_0, CASE {next_name} END)"))
+        limit = once(F.sort_array("_scores")[max(positions_by_name.values())] + _NEAR_TIE_KM2)
+        leading = F.filter(self._as_array(), lambda _, place: F.col("_scores")[place] <= F.col("_limit"))
+        scored = self._scored(rows, self._inline).withColumn("_limit", limit)
+        return scored.select("*", F.inline(F.transform(leading, _measured))).select(*rows.columns, "site", "distance_km")
 
     def all_distances(self, rows: DataFrame) -> DataFrame:
         """Each row with every site, for results that are defined over all of them."""
@@ -86,10 +105,13 @@ class Sites:
         return self._with_every_site(rows).select(*rows.columns, "site", distance.alias("distance_km"))
 
     def nearest_by(self, rows: DataFrame, measure: Measure) -> DataFrame:
-        """Each row with at least its nearest site under ``measure``.
+        """Each row once, with its nearest site under ``measure``.
 
-        Nothing is known about the measure, so it is evaluated for every site, in Arrow batches.
+        Nothing is known about the measure, so each distinct position is held against every site, in Arrow batches.
         """
+        return self._by_position(rows, lambda positions: self._closest_by(positions, measure))
+
+    def _closest_by(self, rows: DataFrame, measure: Measure) -> DataFrame:
         if not self._inline:
 
             @F.pandas_udf("double")
@@ -97,7 +119,8 @@ class Sites:
                 return pd.Series(measure(lat.to_numpy(), lon.to_numpy(), y.to_numpy(), x.to_numpy()))
 
             measured = distance("lat", "lon", "site_lat", "site_lon").alias("distance_km")
-            return self._with_every_site(rows).select(*rows.columns, "site", measured)
+            pairs = self._with_every_site(rows).select(*rows.columns, "site", measured)
+            return least_per_group(pairs, rows.columns, ["distance_km", "site"])
 
         site_lat, site_lon = np.array([site[1:] for site in self._inline]).T
 
@@ -109,6 +132,11 @@ class Sites:
         site = self._as_array()[F.col("_closest.place")]["site"].alias("site")
         return rows.withColumn("_closest", closest("lat", "lon")).select(*rows.columns, site, "_closest.distance_km")
 
+    @staticmethod
+    def _by_position(rows: DataFrame, assign: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        found = lookup_join(rows, assign(rows.select("lat", "lon").distinct()), ["lat", "lon"], "inner")
+        return found.select(*rows.columns, "site", "distance_km")
+
     def _as_array(self) -> Column:
         return literal_rows(self._inline, self._schema)
 
@@ -121,27 +149,20 @@ class Sites:
         copies = self.rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         return spread(dealt, "_lane").hint("merge").join(copies, "_lane").drop("_lane")
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        """Add ``_scores``, which puts the inlined sites in the order of their distance from the row.
+    @staticmethod
+    def _scored(rows: DataFrame, sites: list[Row]) -> DataFrame:
+        """Add ``_scores``, which puts the sites in the order of their distance from the row.
 
         For a point ``p`` and a site ``s``, both measured from the middle of the sites, the score is
         ``|s|²/2 - p·s``: three multiplications where a great-circle distance takes trigonometry.
         """
-        points = np.array([point_of(site.site_lat, site.site_lon) for site in self._inline])
+        points = np.array([point_of(site.site_lat, site.site_lon) for site in sites])
         middle = np.median(points, axis=0)
         scores = ", ".join(
-            f"{(x * x + y * y + z * z) / 2 + index * _TIE_BREAK_KM2!r}D - (_x * {x!r}D + _y * {y!r}D + _z * {z!r}D)"
-            for index, (x, y, z) in enumerate((points - middle).tolist())
+            f"{(x * x + y * y + z * z) / 2!r}D - (_x * {x!r}D + _y * {y!r}D + _z * {z!r}D)"
+            for x, y, z in (points - middle).tolist()
         )
         # Coordinates are never null here; saying so removes the null checks from the generated code.
         offsets = (f"coalesce(_point.{axis} - {at!r}D, 0D) AS _{axis}" for axis, at in zip(AXES, middle.tolist()))
         shifted = rows.withColumn("_point", to_point()).selectExpr("*", *offsets)
         return shifted.withColumn("_scores", F.expr(f"array({scores})"))
-
-    def _site_with(self, score: str) -> Column:
-        return F.element_at(self._as_array(), F.expr(f"int(array_position(_scores, {score}))"))
-
-    @staticmethod
-    def _measured(scored: DataFrame, columns: list[str], chosen: Column) -> DataFrame:
-        distance = haversine_km("lat", "lon", "_site.site_lat", "_site.site_lon").alias("distance_km")
-        return scored.select(*columns, chosen.alias("_site")).select(*columns, "_site.site", distance)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geo import AXES, EARTH_RADIUS_KM, chord_between, chord_of, haversine_km, to_point
 from beatledger.operators.joins import fits_broadcast, salted_join, spread
-from beatledger.operators.ordering import least_per_group
+from beatledger.operators.ordering import least_per_group, top_per_group
 from beatledger.operators.proximity import cube_of, in_cubes_around
 from beatledger.scratch import materialize
 from beatledger.session import broadcast_limit
@@ -30,7 +30,7 @@ _FINEST_SIDE_KM = 1e-6
 _SLACK_KM = 1e-7
 
 # The size of one cube's summary in a broadcast hash table.
-_SUMMARY_BYTES = 136
+_SUMMARY_BYTES = 152
 
 # No site of a cube is nearer than its bounding box, and some site is no farther than the root mean
 # square of their distances, which follows from their mean and variance.
@@ -39,6 +39,10 @@ _OFFSETS = (f"pow(point.{a} - _mean_{a}, 2)" for a in AXES)
 _AT_LEAST = f"sqrt({' + '.join(_GAPS)})"
 _AT_MOST = f"sqrt({' + '.join(_OFFSETS)} + _variance) + {_SLACK_KM}D"
 
+# Every site of a cube is as near as the farthest corner of its bounding box.
+_SPANS = (f"pow(greatest(point.{a} - _low_{a}, _high_{a} - point.{a}), 2)" for a in AXES)
+_ALL_WITHIN = f"sqrt({' + '.join(_SPANS)}) + {_SLACK_KM}D"
+
 
 class _Grid(NamedTuple):
     side: float
@@ -72,7 +76,8 @@ def _summaries(sites: DataFrame, parent_side: float, side: float) -> DataFrame:
         for axis in AXES
     ]
     variance = " + ".join(f"var_pop(other_point.{axis})" for axis in AXES) + " AS _variance"
-    return sites.groupBy(*cube).agg(*map(F.expr, [*measures, variance]))
+    names = ["min(xxhash64(site)) AS _some_name", "max(xxhash64(site)) AS _another_name"]
+    return sites.groupBy(*cube).agg(*map(F.expr, [*measures, variance, *names]))
 
 
 def _open_cubes(frontier: DataFrame, contents: DataFrame, small: bool, how: str = "inner") -> DataFrame:
@@ -81,14 +86,21 @@ def _open_cubes(frontier: DataFrame, contents: DataFrame, small: bool, how: str
     return salted_join(materialize(frontier), contents, ["_cube"], how)
 
 
-def search_site_tree(positions: DataFrame, sites: DataFrame, max_km: float | None = None) -> DataFrame:
+def search_site_tree(
+    positions: DataFrame, sites: DataFrame, max_km: float | None = None, other_than: str | None = None
+) -> DataFrame:
     """Add the nearest ``site`` and its ``distance_km`` to rows with distinct ``lat`` and ``lon``.
 
     ``sites`` has the columns ``site``, ``site_lat`` and ``site_lon``. Ties go to the smallest site,
-    null first. Positions with no site within ``max_km`` are left out.
+    null first. Positions with no site within ``max_km`` are left out. ``other_than`` names a column of
+    the positions that holds a site which they must not be given.
     """
     reach = (2 * EARTH_RADIUS_KM if max_km is None else chord_of(max_km)) + _SLACK_KM
-    distinct_sites = least_per_group(sites, ["site_lat", "site_lon"], ["site"])
+    at_most, eligible = _AT_MOST, "true"
+    if other_than:
+        at_most = f"if(_some_name = _another_name AND _some_name = xxhash64({other_than}), NULL, {_ALL_WITHIN})"
+        eligible = f"NOT site <=> {other_than}"
+    distinct_sites = top_per_group(sites.distinct(), ["site_lat", "site_lon"], ["site"], 2 if other_than else 1, "_turn")
     leaves = materialize(distinct_sites.withColumn("other_point", to_point("site_lat", "site_lon")))
     grids = _grids(leaves, 2 * reach)
 
@@ -100,14 +112,14 @@ def search_site_tree(positions: DataFrame, sites: DataFrame, max_km: float | Non
     fine = min(grids, key=lambda grid: abs(grid.sites_per_cube - _REFINEMENT))
     own_cubes = starts.withColumn("_cube", cube_of("point", fine.side))
     bounded = _open_cubes(own_cubes, _summaries(leaves, fine.side, fine.side), fine.fits_broadcast, "left")
-    bounded = bounded.selectExpr(*carried, f"least({_AT_MOST}, {reach!r}D) AS _bound")
+    bounded = bounded.selectExpr(*carried, f"least({at_most}, {reach!r}D) AS _bound")
 
     frontier = in_cubes_around(bounded, "point", "_bound", grids[0].side, "_cube")
     tightest = F.least("_bound", F.min("_at_most").over(Window.partitionBy("_position", "lat", "lon")))
     for parent, grid in itertools.pairwise(grids):
         frontier = (
             _open_cubes(frontier, _summaries(leaves, parent.side, grid.side), grid.fits_broadcast)
-            .selectExpr(*carried, "_bound", "_child", f"{_AT_LEAST} AS _at_least", f"{_AT_MOST} AS _at_most")
+            .selectExpr(*carried, "_bound", "_child", f"{_AT_LEAST} AS _at_least", f"{at_most} AS _at_most")
             .where("_at_least <= _bound")
             .withColumn("_bound", tightest)
             .where("_at_least <= _bound")
@@ -117,7 +129,7 @@ def search_site_tree(positions: DataFrame, sites: DataFrame, max_km: float | Non
     leaves = leaves.withColumn("_cube", cube_of("other_point", grids[-1].side))
     candidates = (
         _open_cubes(frontier, leaves, fits_broadcast(leaves))
-        .where(chord_between("point", "other_point") <= F.col("_bound"))
+        .where(F.expr(eligible) & (chord_between("point", "other_point") <= F.col("_bound")))
         .withColumn("distance_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
     )
     nearest = least_per_group(candidates, ["_position", *positions.columns], ["distance_km", "site"]).drop("_position")

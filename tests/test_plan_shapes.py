@@ -43,7 +43,7 @@ def test_stations_are_assigned_in_the_scan_and_only_reports_are_shuffled(spark,
 
 def test_a_filter_on_the_distance_does_not_copy_the_search(spark, awkward, capsys):
     assigned = read_stations(spark, awkward).nearest(located_incidents(spark, awkward))
-    assert plan_of(assigned.where("distance_km < 2"), capsys).count("array_min(") == 1
+    assert plan_of(assigned.where("distance_km < 2"), capsys).count("array_position(") == 1
 
 
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, awkward, capsys):
