@@ -2,18 +2,21 @@
 
 Only enough links are produced to connect what all of them would connect. Where events are sparse they
 are compared in pairs. Where they crowd, as at a busy address, they are filed under each pair of their
-tokens instead: events with the same two tokens, position and block of time are all linked, so they are
-tied to one leader, and only leaders are compared.
+tokens instead: events with the same two tokens, small cube and block of time are all linked, so they are
+tied to one leader. Two such groups need a single link. Their bounding boxes or one trial pair usually
+decide it, and only otherwise are members compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import AXES, to_point
-from beatledger.operators.joins import balanced_join, lookup_join
-from beatledger.operators.proximity import pairs_within
+from beatledger.functions.geo import AXES, chord_between, chord_of, to_point
+from beatledger.operators.joins import balanced_join, lookup_join, salted_join
+from beatledger.operators.proximity import cube_of, pairs_within
 from beatledger.scratch import materialize
 
 # A cube of one radius is crowded in a block of time if it has more events of one kind than this.
@@ -50,7 +53,21 @@ def spanning_links(events: DataFrame, radius_km: float, window_seconds: int) ->
     return sparse.union(_links_by_leaders(events.where("crowded IS NOT NULL"), radius_km, window_seconds))
 
 
-def _nearby_pairs(rows: DataFrame, radius_km: float, window: int) -> DataFrame:
+def links_between_alike(
+    events: DataFrame, traits: list[str], compatible: Column, radius_km: float, window_seconds: int
+) -> DataFrame:
+    """Like :func:`spanning_links`, for events of one kind whose ``traits`` are ``compatible``.
+
+    The condition sees the second event's traits under the prefix ``other_``, and must hold for equal ones.
+    Events that differ only in id and time of a block are compared as one.
+    """
+    instants = events.selectExpr("*", f"floor(time / {window_seconds}) AS block", "time AS first", "time AS last")
+    leaders, to_leaders = _tie_to_leaders(instants, ["kind", "lat", "lon", "block", *traits])
+    placed = leaders.select("id", "kind", to_point().alias("point"), "first", "last", *traits)
+    return to_leaders.union(_nearby_pairs(placed, radius_km, window_seconds).where(compatible).select("id", "other_id"))
+
+
+def _nearby_pairs(rows: DataFrame, radius_km: float, window: int, margin_km: float = 0) -> DataFrame:
     """Each row with the ``other_`` rows of its kind that are in reach and began no later than it did.
 
     Rows last from ``first`` to ``last``; the other one may have ended at most the window ago.
@@ -62,7 +79,8 @@ def _nearby_pairs(rows: DataFrame, radius_km: float, window: int) -> DataFrame:
         F.expr(f"explode(sequence(floor(first / {span}), floor((last + {window}) / {span})))").alias("span"),
         *(F.col(name).alias(f"other_{name}") for name in rows.columns if name != "kind"),
     )
-    pairs = pairs_within(later, earlier, radius_km, on=["kind", "span"], cube_radii=_CUBE_RADII)
+    cube_radii = 2 if margin_km else _CUBE_RADII
+    pairs = pairs_within(later, earlier, radius_km, on=["kind", "span"], cube_radii=cube_radii, margin_km=margin_km)
     return pairs.where(f"id != other_id AND first BETWEEN other_first AND other_last + {window}")
 
 
@@ -82,10 +100,36 @@ def _links_by_leaders(events: DataFrame, radius_km: float, window: int) -> DataF
         .withColumn("second", F.expr("explode(slice(tokens, index + 2, size(tokens)))"))
         .select("id", F.xxhash64("kind", "token", "second").alias("kind"), *place, "first", "last")
     )
-    leaders, to_leaders = _tie_to_leaders(filed, ["kind", *place])
-    placed = leaders.select("id", "kind", to_point().alias("point"), "first", "last")
-    between_leaders = _nearby_pairs(placed, radius_km, window).select("id", "other_id")
-    return to_alike.union(to_leaders).union(between_leaders)
+    return to_alike.union(_links_by_cubes(filed.withColumn("point", to_point()).drop("lat", "lon"), radius_km, window))
+
+
+def _links_by_cubes(rows: DataFrame, radius_km: float, window: int) -> DataFrame:
+    """Links that connect all rows of one kind within the radius and the window of one another."""
+    reach = chord_of(radius_km)
+    # The diagonal of these cubes is just under the reach.
+    members = materialize(rows.withColumn("group", F.xxhash64("kind", "block", cube_of("point", 0.57 * reach))))
+    corners = (f"{bound}(point.{axis}) AS {bound}_{axis}" for bound in ("min", "max") for axis in AXES)
+    summary = ["min(id) AS id", "min(first) AS first", "max(last) AS last", *corners]
+    trials = ["min_by(point, first) AS point", "max_by(point, last) AS last_point"]
+    groups = materialize(members.groupBy("group", "kind").agg(*map(F.expr, summary + trials)))
+    to_leaders = balanced_join(members.select("group", "id"), groups.selectExpr("group", "id AS other_id"), ["group"])
+
+    def near_other_box(low: str, high: str) -> str:
+        gaps = (f"pow(greatest({low}{a} - other_max_{a}, other_min_{a} - {high}{a}, 0D), 2)" for a in AXES)
+        return f"sqrt({' + '.join(gaps)}) <= {reach!r}D"
+
+    # The trial is between the two events that are nearest in time.
+    pairs = _nearby_pairs(groups, radius_km, window, 2 * reach).where(near_other_box("min_", "max_"))
+    pairs = materialize(pairs.withColumn("linked", chord_between("point", "other_last_point") <= reach))
+    own_columns = ["group", "id", "point", "first", "last"]
+    boxes = pairs.where("NOT linked").select("group", "other_group", pairs.colRegex("`other_(min|max)_.`"))
+    facing = salted_join(members.select(*own_columns), boxes, ["group"]).where(near_other_box("point.", "point."))
+    others = members.select(*(F.col(name).alias(f"other_{name}") for name in own_columns))
+    compared = salted_join(materialize(facing), others, ["other_group"], many_to_many=True).where(
+        (chord_between("point", "other_point") <= reach) & (F.col("first") <= F.col("other_last") + window)
+    )
+    links = (found.select("id", "other_id") for found in (to_leaders, pairs.where("linked"), compared))
+    return reduce(DataFrame.union, links)
 
 
 def _tie_to_leaders(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

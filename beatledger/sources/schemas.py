@@ -40,6 +40,7 @@ PERIODS = {EARLIER_PERIOD: (2010, 2019), CURRENT_PERIOD: (2020, 2025)}
 TABLE_COLUMNS = {
     EARLIER_PERIOD: INCIDENT_COLUMNS,
     CURRENT_PERIOD: INCIDENT_COLUMNS,
+    "desk_reports": INCIDENT_COLUMNS,
     "stations": {"division": "string", "y": "double", "x": "double"},
     "mo_codes": {"code_line": "string"},
     "zip_census": {
