@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from beatledger.models import forecasts, income, outliers, predictions, themes
+from beatledger.models import forecasts, income, outliers, predictions, rates, themes
 from beatledger.plans import all_reports
 from beatledger.plans.closure import ranking, timelines
 from beatledger.plans.drilldown import postal, rows, subtotals
 from beatledger.plans.hotspots import places, repeats
 from beatledger.plans.income import per_person, zones
-from beatledger.plans.ingest import convert, exports, extracts
+from beatledger.plans.ingest import convert, exports, extracts, release
 from beatledger.plans.methods import codebook, offences, patterns
-from beatledger.plans.quality import audits, sketches, validation
+from beatledger.plans.quality import audits, refiled, repair, sketches, validation
 from beatledger.plans.stations import coverage, nearest, siting
 from beatledger.plans.trends import volumes
-from beatledger.plans.upkeep import deliveries, reports, statuses
+from beatledger.plans.upkeep import deliveries, reports, restatement, statuses
 from beatledger.plans.victims import age_bands, age_distribution
 from beatledger.streaming import alerts, counts, intake, totals
 
@@ -45,9 +45,11 @@ TOPICS = {
         statuses.case_status_merge,
         statuses.case_status_history,
         deliveries.closure_rate_refresh,
+        restatement.restate_reports,
     ],
     "Exports": [
         exports.incidents_by_age_export,
+        release.public_release,
         exports.incidents_parquet_export,
         exports.incidents_csv_export,
         exports.case_lines_export,
@@ -58,6 +60,8 @@ TOPICS = {
         validation.incident_validation,
         audits.report_date_audit,
         audits.repeated_report_audit,
+        refiled.refiled_report_audit,
+        repair.incident_repair,
         audits.stratified_incident_sample,
         per_person.zip_join_audit,
         sketches.approx_distinct_counts,
@@ -132,6 +136,7 @@ TOPICS = {
         forecasts.hotspot_forecast,
         income.zip_income_estimate,
         themes.mo_themes,
+        rates.zip_crime_regression,
         outliers.unusual_incident_scores,
     ],
     "Drill-down: incident rows": [

@@ -46,14 +46,16 @@ def _value_bytes(value: Column, data_type: DataType) -> Column | int:
 def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     """Measure whether so many ``copies`` of the rows stay within the session's broadcast threshold.
 
-    This reads all rows, since Spark's own estimate says little after a filter, join or explode.
+    Spark's own estimate says little after a filter, join or explode, so this reads the rows, but stops once
+    there are more than could fit.
     """
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
     width = sum(_value_bytes(exact_column(field.name), field.dataType) for field in rows.schema)
-    size = rows.agg(F.sum(F.lit(width + _ROW_OVERHEAD_BYTES))).first()[0]
-    return (size or 0) * copies <= limit
+    most_rows = int(limit / copies / _ROW_OVERHEAD_BYTES)
+    sizes = rows.select(F.lit(width + _ROW_OVERHEAD_BYTES)).take(most_rows + 1)
+    return sum(row[0] for row in sizes) * copies <= limit
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:

@@ -5,11 +5,15 @@ Codes are matched exactly as text, so leading zeros and padding matter and a rep
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.numbers import dollar_value
+from beatledger.functions.numbers import dollar_value, is_finite
 from beatledger.operators.joins import salted_join
+from beatledger.scratch import materialize
+from beatledger.session import run_together
 from beatledger.sources.sinks import Report
 from beatledger.sources.tables import Data, read_csv_table, read_table
 
@@ -35,29 +39,49 @@ def per_person(census: DataFrame, income: DataFrame) -> DataFrame:
 
 
 def income_per_person(
-    spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str | None = None, *, replace: bool = False
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    replace: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """Estimate income per person for each ZIP code from Parquet tables, and write the CSV report."""
-    report = Report(spark, "income_per_person", output_dir, run_id, replace)
+    report = Report(spark, "income_per_person", output_dir, run_id, replace, single_file)
     census, income = read_table(spark, data, "zip_census"), read_table(spark, data, "zip_income")
     return report.write_csv(per_person(census, income))
 
 
 def income_per_person_csv(
-    spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str | None = None, *, replace: bool = False
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    replace: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """Estimate income per person straight from CSV files, and write the CSV report."""
-    report = Report(spark, "income_per_person_csv", output_dir, run_id, replace)
+    report = Report(spark, "income_per_person_csv", output_dir, run_id, replace, single_file)
     census = read_csv_table(spark, data, "zip_census", ["zip_code", "average_household_size"])
     income = read_csv_table(spark, data, "zip_income", ["zip_code", "estimated_median_income"])
-    return report.write_csv(per_person(census, income))
+    # NaN and Infinity are not numbers in a text file, and the join reads its sides twice.
+    parsed = (partial(materialize, rows) for rows in (census.where(is_finite("average_household_size")), income))
+    return report.write_csv(per_person(*run_together(spark, *parsed)))
 
 
 def income_per_person_sorted(
-    spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str | None = None, *, replace: bool = False
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    replace: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """List income per person in the text order of the ZIP codes, and write the text report."""
-    report = Report(spark, "income_per_person_sorted", output_dir, run_id, replace)
+    report = Report(spark, "income_per_person_sorted", output_dir, run_id, replace, single_file)
     census, income = read_table(spark, data, "zip_census"), read_table(spark, data, "zip_income")
     return report.write_text(per_person(census, income), ["zip"])
 

@@ -63,7 +63,7 @@ def zone_profiles_export(
     spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str = "current"
 ) -> DataFrame:
     """Keep a CSV copy of the postal zones' population and income current, replacing the earlier one."""
-    report = Report(spark, "zone_profiles", output_dir, run_id, replace=True)
+    report = Report(spark, "zone_profiles", output_dir, run_id, replace=True, single_file=False)
     return report.write_csv(zone_profiles(spark, data))
 
 

@@ -16,9 +16,15 @@ from beatledger.sources.tables import Data, read_table
 from beatledger.sources.text_files import read_numbered_lines
 
 
-def land_extracts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a folder of delivered files, line by line and unparsed, as the table ``extract_lines``."""
-    return write_table(read_numbered_lines(spark, input_dir), output_path(spark, output_dir, "extract_lines.parquet"))
+def land_extracts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pattern: str = "*.csv"
+) -> DataFrame:
+    """Store a folder's delivered files, line by line and unparsed, as the table ``extract_lines``.
+
+    The pattern leaves out notes and unfinished uploads. Each run replaces the table, so no line is there twice.
+    """
+    lines = read_numbered_lines(spark, input_dir, pattern)
+    return write_table(lines, output_path(spark, output_dir, "extract_lines.parquet"))
 
 
 def extract_load(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:

@@ -39,6 +39,7 @@ def incident_master_table(spark: SparkSession, data: Data, output_dir: str | Non
         .select("dr_no", "versions", "version.*")
         .select("dr_no", "source_table", "reported_at", "versions", *details)
         .withColumn("report_year", F.year("reported_at"))
+        .hint("rebalance", "report_year")
     )
     reports, _ = run_together(
         spark,

@@ -34,13 +34,14 @@ def case_status_merge(spark: SparkSession, data: Data, output_dir: str | None =
         decisions = write("decisions", latest_updates(updates if earlier is None else updates.unionByName(earlier)))
         merged, _ = run_together(
             spark,
-            lambda: write("incidents", _apply_decisions(incidents, decisions)),
-            lambda: write("set_aside", _unusable_updates(feed, incidents, decisions)),
+            lambda: write("incidents", apply_decisions(incidents, decisions)),
+            lambda: write("set_aside", unusable_updates(feed, incidents, decisions)),
         )
     return merged.select("dr_no", "date_rptd", "area_name", "status", "update_id")
 
 
-def _apply_decisions(incidents: DataFrame, decisions: DataFrame) -> DataFrame:
+def apply_decisions(incidents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The incidents as each report's deciding update leaves them, with that ``update_id``."""
     changes = decisions.selectExpr("dr_no", "update_id", "withdrawn", "status AS new_status")
     return (
         balanced_join(incidents, changes, ["dr_no"], "left")
@@ -50,7 +51,8 @@ def _apply_decisions(incidents: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def _unusable_updates(feed: DataFrame, incidents: DataFrame, decisions: DataFrame) -> DataFrame:
+def unusable_updates(feed: DataFrame, incidents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The messages that lack a number or time or name an unknown report, with that ``reason``."""
     known = balanced_join(incidents.select("dr_no"), decisions.select("dr_no"), ["dr_no"], "left_semi").distinct()
     unknown = lookup_join(feed.where(is_applicable_update()), known, ["dr_no"], "left_anti")
     incomplete = feed.where(~is_applicable_update()).withColumn("reason", F.lit("incomplete"))

@@ -12,10 +12,6 @@ from beatledger.scratch import materialize
 from beatledger.sources import folders
 from beatledger.sources.text_files import CSV_DIALECT
 
-# A report is one file, and so the work of one task, up to this many rows. A longer one is written
-# whole as several files that keep the order when read by name.
-SINGLE_FILE_ROWS = 10_000_000
-
 
 def _save_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
@@ -48,14 +44,22 @@ class Report:
     """The output of one run of a report: the folder ``<output_dir>/<name>_<run_id>``.
 
     The run id defaults to the Spark application's. An existing folder is an error unless ``replace``
-    is set. The ``write`` methods compute the rows once and return them in report order.
+    is set. The ``write`` methods compute the rows once and return them in report order. With ``single_file``
+    one task writes them all; otherwise many do, and their files keep the order when read by name.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, output_dir: str | None, run_id: str | None, replace: bool = False
+        self,
+        spark: SparkSession,
+        name: str,
+        output_dir: str | None,
+        run_id: str | None,
+        replace: bool = False,
+        single_file: bool = True,
     ):
         self.path = self.folder(spark, name, output_dir, run_id)
         self.replace = replace
+        self.single_file = single_file
         if not replace:
             require_absent(spark, self.path)
 
@@ -79,11 +83,10 @@ class Report:
         write_tuples(arranged, self.path, replace=self.replace)
         return arranged
 
-    @staticmethod
-    def _arrange(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-        # Materializing first keeps the single writer from pulling the computation into its one task.
-        rows = materialize(rows)
-        if rows.count() > SINGLE_FILE_ROWS:
-            return rows.orderBy(*order, *rows.columns) if order else rows
-        single = rows.coalesce(1)
-        return single.sortWithinPartitions(*order) if order else single
+    def _arrange(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+        # Materializing first keeps a single writer from pulling the computation into its one task.
+        rows = materialize(rows.orderBy(*order, *rows.columns) if order else rows)
+        if not self.single_file:
+            return rows
+        # On a cluster, partitions are coalesced by their location rather than in their order.
+        return rows.coalesce(1).sortWithinPartitions(*order) if order else rows.coalesce(1)

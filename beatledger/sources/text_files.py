@@ -59,14 +59,15 @@ def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.text(path).toDF(column)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files of a folder as ``file_name``, ``line_no`` from 1 and ``line_text``.
+def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The files of a folder whose names match the pattern, as ``file_name``, ``line_no`` from 1 and ``line_text``.
 
+    Lines end at CRLF, LF or CR, and a byte order mark at the start of a file is dropped.
     A large file is read in blocks by many tasks. Each numbers its own lines, and a block's numbers are
     then shifted by the lines of the blocks before it.
     """
     lines = materialize(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, pathGlobFilter=pattern).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS id",

@@ -10,16 +10,12 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatledger.sources.schemas import TABLE_COLUMNS
-
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in TABLE_COLUMNS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def city() -> Path:
     """The sample city's tables, about 33,000 incidents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -72,13 +72,26 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_report_too_long_for_one_file_is_written_whole_and_in_order(spark, tmp_path, monkeypatch, as_if_huge):
-    monkeypatch.setattr(sinks, "SINGLE_FILE_ROWS", 99)
-    sinks.Report(spark, "long", str(tmp_path), "1").write_text(spark.range(100).selectExpr("id * 37 % 100 AS n"), ["n"])
-    assert len(list(tmp_path.glob("long_1/part-*"))) > 1
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_report_is_whole_and_in_order_as_one_file_or_several(spark, tmp_path, as_if_huge, single_file):
+    report = sinks.Report(spark, "long", str(tmp_path), "1", single_file=single_file)
+    report.write_text(spark.range(100).selectExpr("id * 37 % 100 AS n"), ["n"])
+    assert (len(list(tmp_path.glob("long_1/part-*"))) == 1) == single_file
     assert report_lines(tmp_path / "long_1", single=False) == [repr((n,)) for n in range(100)]
 
 
+def test_a_bucketed_table_is_read_only_where_the_keys_lie(spark, tmp_path):
+    for label, count in (("nothing", 0), ("many", 3_000)):
+        with VersionedTables(spark, str(tmp_path)).step(label) as write:
+            write("state", versions.bucketed(spark.range(count), ["id"]))
+        state = VersionedTables(spark, str(tmp_path)).appended("state")
+        assert state.count() == count
+    touched = state.where(versions.in_buckets_of(spark.range(7, 8), ["id"]))
+    assert "PartitionFilters: [isnotnull(bucket" in touched._jdf.queryExecution().executedPlan().toString()
+    ids = [row.id for row in touched.collect()]
+    assert 7 in ids and len(ids) < 150
+
+
 @pytest.mark.parametrize("name", ["", "..", ".parquet", "a/../..", "_hidden", "a*"])
 def test_an_output_cannot_leave_its_folder(spark, name):
     with pytest.raises(ValueError, match="cannot be used"):
