@@ -75,7 +75,9 @@ def _by_position(positions: Column, parts: Column) -> Column:
 
     def up_to(part: Column, index: Column) -> Column:
         step = F.get(positions, index) - F.coalesce(F.get(positions, index - 1), F.lit(-1))
-        return F.concat(F.array_repeat(F.lit(None).cast("binary"), step - 1), F.array_repeat(part, F.least(step, F.lit(1))))
+        return F.concat(
+            F.array_repeat(F.lit(None).cast("binary"), step - 1), F.array_repeat(part, F.least(step, F.lit(1)))
+        )
 
     return F.flatten(F.transform(parts, up_to))
 
@@ -157,7 +159,9 @@ def _piece_table(tokenizer: SharedTokenizer) -> pa.Table:
     hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
     byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(0x100 + at): byte for at, byte in enumerate(hidden)}
     vocabulary = library.get_vocab()
-    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
+    pieces = [
+        bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary
+    ]
     return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 

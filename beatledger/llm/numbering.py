@@ -26,7 +26,9 @@ def key_range(rows: DataFrame, key: str, count: int) -> Column:
     cuts = F.from_json(F.lit(json.dumps(sorted(set(quantiles[:-1])))), "array<bigint>")
     steps = F.lit([1 << power for power in reversed(range(count.bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(cuts, found + step - 1) < F.col(key), step).otherwise(0)
+        steps, F.lit(0), lambda found, step: found + F.when(
+            F.get(cuts, found + step - 1) < F.col(key), step
+        ).otherwise(0)
     )
 
 

@@ -183,7 +183,9 @@ def score_quality(documents: DataFrame, model: QualityModel, thresholds: Thresho
         kept = ~failed & (probability >= thresholds.min_probability)
         return pa.StructArray.from_arrays([*counts.values(), failed, probability, kept], list(types))
 
-    types = dict.fromkeys(COUNTS, "bigint") | {"base_failed": "boolean", "quality_probability": "double", "kept": "boolean"}
+    types = dict.fromkeys(COUNTS, "bigint") | {
+        "base_failed": "boolean", "quality_probability": "double", "kept": "boolean"
+    }
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     verdict = unused_name(documents, "_verdict")
     judged = documents.withColumn(verdict, text_function(judge, schema, F.make_valid_utf8("text")))

@@ -95,7 +95,9 @@ class _SortedRows:
 def _match_windows(suffixes: pa.RecordBatch, min_words: int, seed_words: int) -> Batches:
     """Sort whole blocks of suffixes and find their windows that an earlier document of the block has."""
     suffixes = suffixes.sort_by([(name, "ascending") for name in IDENTITY])
-    doc, digest, position, first, last = (suffixes[name].to_numpy() for name in (*IDENTITY, "position", "first", "last"))
+    doc, digest, position, first, last = (
+        suffixes[name].to_numpy() for name in (*IDENTITY, "position", "first", "last")
+    )
     document = arrays.offsets_of((np.diff(doc) != 0) | (np.diff(digest) != 0))
     words = Words(suffixes["words"])
     numbers = np.pad(arrays.dense_codes(arrays.binary_array(*words.spaced)), min_words)
@@ -125,7 +127,9 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int, seed_words: int) ->
     yield matches(rows[0::2], edges[0::2], edges[1::2] - 1, pa.nulls(len(rows) // 2, pa.int64()))
     rows, lead = np.nonzero(earliest & suffixes["divided"].to_numpy(zero_copy_only=False)[:, None])
     if len(rows):
-        yield matches(rows, lead, lead, arrays.window_hashes(words.hashes, min_words)[start[rows] - lead].view(np.int64))
+        yield matches(
+            rows, lead, lead, arrays.window_hashes(words.hashes, min_words)[start[rows] - lead].view(np.int64)
+        )
 
 
 def _repeated_windows(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
@@ -170,7 +174,9 @@ def _cut(texts: pa.Array, windows: pa.ListArray, min_words: int) -> pa.StructArr
     start, end, origin = words.characters_before(np.stack([starts, ends, words.text_bounds[owner]]))
     fields = {
         "text": arrays.binary_array(words.data[kept], bounds).view(pa.string()),
-        "spans": arrays.list_array(pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"]), span_offsets),
+        "spans": arrays.list_array(
+            pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"]), span_offsets
+        ),
         "words": pa.array(np.bincount(text, minlength=len(texts))),
     }
     return pa.StructArray.from_arrays(fields.values(), list(fields))

@@ -79,8 +79,12 @@ def write_token_files(
     spark = documents.sparkSession
     parts = parts or parallelism(spark)
     encoded = documents.select(F.col("doc_id").cast("bigint"), tokenizer.packed_ids("text", end_id).alias("ids"))
-    ordered = encoded.repartitionById(parts, key_range(documents, "doc_id", parts)).sortWithinPartitions("doc_id", "ids")
-    written = map_batches(ordered, partial(_write_part, uri=full_uri(spark, path), id_bytes=tokenizer.id_bytes), _PART_SCHEMA)
+    ordered = encoded.repartitionById(
+        parts, key_range(documents, "doc_id", parts)
+    ).sortWithinPartitions("doc_id", "ids")
+    written = map_batches(
+        ordered, partial(_write_part, uri=full_uri(spark, path), id_bytes=tokenizer.id_bytes), _PART_SCHEMA
+    )
     base = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     written.withColumn("base", base).write.parquet(f"{path}/manifest")
     return read_manifest(spark, path)

@@ -138,7 +138,9 @@ class SharedTokenizer:
         encoder = _encoder(definition)
         added = encoder.tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f"a {token.content} b{token.content}." for token in added)
-        if encoder.encode(pa.array([probe]))[0].tolist() != encoder.tokenizer.encode(probe, add_special_tokens=False).ids:
+        if encoder.encode(pa.array([probe]))[0].tolist() != encoder.tokenizer.encode(
+            probe, add_special_tokens=False
+        ).ids:
             raise ValueError(f"The tokens of {path} span words, so it cannot be applied word by word.")
         return cls(spark.sparkContext.broadcast(definition), encoder.id_type.itemsize)
 

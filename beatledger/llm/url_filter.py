@@ -92,7 +92,9 @@ def viterbi_split(name: str, counts: Mapping[str, float], total: float) -> list[
     """The most probable way to write the name as words, given their counts among ``total`` words."""
 
     def cost(word: str) -> float:
-        return math.log(total) + (-math.log(counts[word]) if word in counts else len(word) * math.log(_UNKNOWN_LETTER_ODDS))
+        return math.log(total) + (
+            -math.log(counts[word]) if word in counts else len(word) * math.log(_UNKNOWN_LETTER_ODDS)
+        )
 
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
@@ -120,7 +122,9 @@ def segment_hosts(hosts: DataFrame, lexicon: DataFrame, known_words: Sequence[st
         counts = ({entry["word"]: entry["count"] for entry in entries} for entries in found.to_pylist())
         return pa.array([viterbi_split(*pair, total) for pair in zip(names.to_pylist(), counts)], pa.list_(pa.string()))
 
-    parts = store(hosts.select("host").distinct().select("host", F.posexplode(_letter_runs("host")).alias("place", "name")))
+    parts = store(
+        hosts.select("host").distinct().select("host", F.posexplode(_letter_runs("host")).alias("place", "name"))
+    )
     stretch = F.explode(F.regexp_extract_all("name", F.lit(rf"(?=(\p{{L}}{{1,{LONGEST_WORD}}}))"), 1)).alias("stretch")
     names = parts.select("name").distinct().withColumn("key", F.xxhash64("name"))
     names = store(names)

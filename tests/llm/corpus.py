@@ -47,7 +47,10 @@ def reworded(text: str, *places: int, word: str = "changed") -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], partitions: int = 3) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, spread over some partitions."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    columns = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+        "text": pa.array([row[1] for row in rows], pa.string()),
+    }
     return spark.createDataFrame(pa.table(columns)).repartition(partitions, "doc_id")
 
 

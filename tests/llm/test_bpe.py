@@ -49,13 +49,19 @@ def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("frequent_bytes", [bpe.FREQUENT_BYTES, 5_000, 0])
-def test_encoding_and_decoding_whatever_share_of_words_is_broadcast(spark, byte_tokenizer, small_batches, frequent_bytes):
-    rows = [*enumerate([*ODD_TEXTS, prose(3, 20_000), *map(jumbled, range(400))]), (None, "a b"), (1, "c d"), (1, "c d")]
+def test_encoding_and_decoding_whatever_share_of_words_is_broadcast(
+    spark, byte_tokenizer, small_batches, frequent_bytes
+):
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(3, 20_000), *map(jumbled, range(400))]), (None, "a b"), (1, "c d"), (1, "c d")
+    ]
     extra = documents(spark, rows).withColumns({"ids": F.lit("old"), "part": F.lit(7), "a.b": F.lit("dot")})
     encoded = bpe.encode(extra, byte_tokenizer, frequent_bytes=frequent_bytes)
     both_ways = bpe.decode(encoded.withColumn("key", F.col("ids")), byte_tokenizer)
     assert both_ways.columns == ["doc_id", "part", "a.b", "key", "text"]
-    assert_same_rows(both_ways, [(doc_id, 7, "dot", whole_text_ids(byte_tokenizer, text), text or "") for doc_id, text in rows])
+    assert_same_rows(
+        both_ways, [(doc_id, 7, "dot", whole_text_ids(byte_tokenizer, text), text or "") for doc_id, text in rows]
+    )
 
 
 def test_decoding_any_ids(spark, byte_tokenizer):
@@ -73,7 +79,9 @@ def test_no_documents(spark, byte_tokenizer):
 def test_the_sample_corpus(spark, city, byte_tokenizer):
     def digests(doc_id, text):
         ids = whole_text_ids(byte_tokenizer, text)
-        return doc_id, len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *(
+            hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text)
+        )
 
     rows = rows_of(queries.read_corpus_table(spark, city).select("doc_id", "text"))
     assert_same_rows(queries.bpe_round_trip(spark, city), [digests(*row) for row in rows])

@@ -70,7 +70,9 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 
 def test_odd_rows_are_packed_whole_and_alike_however_they_are_stored(spark, byte_tokenizer):
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(0, 30_000), *(prose(seed, seed % 23) for seed in range(90))]
+    texts = [
+        *ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(0, 30_000), *(prose(seed, seed % 23) for seed in range(90))
+    ]
     rows = [*enumerate(texts), (None, "no id"), (3, "copy"), (3, "copy")]
     corpora = (documents(spark, rows, partitions).withColumn("length", F.lit("old")) for partitions in (1, 4))
     pieces, again = (pack_documents(corpus, byte_tokenizer, end_id=2, capacity=64) for corpus in corpora)
@@ -84,7 +86,12 @@ def test_odd_rows_are_packed_whole_and_alike_however_they_are_stored(spark, byte
     for row in listed.orderBy("offset").collect():
         members[row.sequence_id].append(row)
     expected = [
-        (sequence, sum((row.ids for row in rows), []), [row.doc_id for row in rows], [0, *accumulate(row.length for row in rows[:-1])])
+        (
+            sequence,
+            sum((row.ids for row in rows), []),
+            [row.doc_id for row in rows],
+            [0, *accumulate(row.length for row in rows[:-1])],
+        )
         for sequence, rows in members.items()
     ]
     assert_same_rows(assemble_sequences(pieces).withColumn("ids", id_list("ids", 2)), expected)
@@ -97,7 +104,9 @@ def test_no_documents(spark, byte_tokenizer):
 def test_the_sample_corpus_is_packed_nearly_without_waste(spark, city, byte_tokenizer):
     pieces = cut(rows_of(queries.read_corpus_table(spark, city).select("doc_id", "text")), byte_tokenizer, 1024)
     found = rows_of(queries.packed_pieces(spark, city))
-    assert sorted(row[:5] for row in found) == sorted((*piece, zlib.crc32(np.array(ids, "<u4"))) for *piece, ids in pieces)
+    assert sorted(row[:5] for row in found) == sorted(
+        (*piece, zlib.crc32(np.array(ids, "<u4"))) for *piece, ids in pieces
+    )
     fills = gapless_fills((sequence, offset, length) for *_, length, _, sequence, offset in found)
     assert fills[-1] <= 1024
     assert sum(fills) > 0.98 * 1024 * len(fills)

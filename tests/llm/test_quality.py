@@ -32,7 +32,9 @@ def plain_counts(text):
 
 def test_counts_and_base_rules(spark):
     twice = "a b c d e {} a b c d e"
-    texts = [*ODD_TEXTS, prose(1, 9), prose(1, 10), twice.format(prose(2, 39)), twice.format(prose(2, 40)), prose(3, 150_000)]
+    texts = [
+        *ODD_TEXTS, prose(1, 9), prose(1, 10), twice.format(prose(2, 39)), twice.format(prose(2, 40)), prose(3, 150_000)
+    ]
     rows = [*enumerate(texts), (None, texts[-2]), (None, texts[-2])]
     extra = documents(spark, rows).withColumns({"_verdict": F.lit(1), "n_words": F.lit("old")})
     result = score_quality(extra, INDIFFERENT).select("doc_id", "_verdict", *COUNTS, "base_failed", "kept")
@@ -58,17 +60,23 @@ def test_platt_scaling_recovers_the_true_odds():
 def test_held_out_accuracy_and_calibration(spark, city):
     corpus, labels = queries.read_corpus_table(spark, city), queries.read_corpus_table(spark, city, "labels")
     model = train_quality_model(corpus, labels.where("doc_id % 2 = 0"))
-    unseen = score_quality(corpus, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").toPandas()
+    unseen = score_quality(corpus, model).join(
+        labels.where("doc_id % 2 = 1"), "doc_id"
+    ).where("NOT base_failed").toPandas()
     assert unseen.kept[unseen.quality == 1].mean() > 0.98
     assert unseen.kept[unseen.quality == 0].mean() < 0.1
     assert ((unseen.quality_probability - unseen.quality) ** 2).mean() < 0.01
 
 
-@pytest.mark.parametrize(("labels", "probability"), [([], 0.5), ([(0, 1), (0, 1), (1, 1), (2, None), (None, 0), (9, 0)], 0.75)])
+@pytest.mark.parametrize(
+    ("labels", "probability"), [([], 0.5), ([(0, 1), (0, 1), (1, 1), (2, None), (None, 0), (9, 0)], 0.75)]
+)
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, probability):
     corpus = documents(spark, [(number, prose(number, 30)) for number in range(3)])
     model = train_quality_model(corpus, spark.createDataFrame(labels, "doc_id bigint, quality int"))
-    assert rows_of(score_quality(corpus, model).select("quality_probability", "kept")) == [(pytest.approx(probability), True)] * 3
+    assert rows_of(score_quality(corpus, model).select("quality_probability", "kept")) == [
+        (pytest.approx(probability), True)
+    ] * 3
 
 
 def test_no_documents(spark, city):

@@ -45,7 +45,9 @@ def test_odd_rows_all_get_a_slot_of_their_own(spark):
     rows = [(None, text) for text in ODD_TEXTS] + [(1, "copy")] * 5 + [(1, "long " * 200_000)]
     extra = documents(spark, rows).withColumns({"_range": F.create_map(F.lit(1), F.lit(2)), "shard": F.lit("old")})
     result = assign_shards(extra, 3)
-    assert sorted(rows_of(result.select(F.col("slot") * 3 + F.col("shard")))) == [(place,) for place in range(len(rows))]
+    assert sorted(rows_of(result.select(F.col("slot") * 3 + F.col("shard")))) == [
+        (place,) for place in range(len(rows))
+    ]
     assert_same_rows(result.select("doc_id", "text", F.col("_range")[1]), [(*row, 2) for row in rows])
 
 
@@ -54,11 +56,15 @@ def test_no_rows(spark):
 
 
 def test_the_files_of_a_shard_are_in_slot_order(spark, tmp_path):
-    assert write_shards(documents(spark, [(number, "") for number in range(101)]), str(tmp_path / "out"), 2).count() == 101
+    assert write_shards(
+        documents(spark, [(number, "") for number in range(101)]), str(tmp_path / "out"), 2
+    ).count() == 101
     for shard, count in enumerate([51, 50]):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("part-*"))
         assert len(files) > 1
-        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(count))
+        assert [
+            slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()
+        ] == list(range(count))
 
 
 def test_the_sample_corpus(spark, city):

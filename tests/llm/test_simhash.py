@@ -38,7 +38,9 @@ def test_odd_and_long_texts(spark):
     assert sorted((doc_id, value % 2**64, least) for doc_id, value, least in found) == brute_force(rows)
 
 
-@pytest.mark.parametrize(("max_distance", "cell_load"), [(0, 10**6), (1, 10**6), (2, 10**6), (3, 10**6), (4, 10**6), (3, 2_000)])
+@pytest.mark.parametrize(
+    ("max_distance", "cell_load"), [(0, 10**6), (1, 10**6), (2, 10**6), (3, 10**6), (4, 10**6), (3, 2_000)]
+)
 def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, small_batches, max_distance, cell_load):
     monkeypatch.setattr(simhash, "CELL_LOAD", cell_load)
     draw = random.Random(max_distance)
@@ -58,7 +60,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     corpus = documents(spark, [(None, one), (5, one), (5, one), (5, other), (None, third), (7, None), (8, "")])
     groups = simhash.near_duplicate_groups(corpus).select("doc_id", "component_id")
     assert_same_rows(groups, [(None, 5), (5, 5), (5, 5), (5, 5), (None, None), (7, 7), (8, 7)])
-    kept = simhash.drop_near_duplicates(corpus.withColumns({"fingerprint": F.lit("mine"), "_side": F.lit(1), "doc": F.lit(2)}))
+    kept = simhash.drop_near_duplicates(
+        corpus.withColumns({"fingerprint": F.lit("mine"), "_side": F.lit(1), "doc": F.lit(2)})
+    )
     assert_same_rows(kept, [(*row, "mine", 1, 2) for row in [(5, one), (5, other), (None, third), (7, None)]])
 
 
@@ -68,4 +72,6 @@ def test_no_documents(spark):
 
 def test_the_sample_corpus(spark, city):
     expected = brute_force(rows_of(queries.read_corpus_table(spark, city).select("doc_id", "text")))
-    assert_same_rows(queries.near_duplicates(spark, city), [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected])
+    assert_same_rows(
+        queries.near_duplicates(spark, city), [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
+    )

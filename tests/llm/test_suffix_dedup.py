@@ -30,7 +30,9 @@ def brute_force(rows, width):
 
 def test_a_passage_goes_from_fifty_words_on_and_its_first_copy_stays(spark):
     passage, near_miss = prose(1, 50), prose(2, 49)
-    rows = [(7, f"é1 {passage}\n{near_miss}"), (8, f"é2 {passage.replace(' ', '  ')}\nkept"), (9, f"other {near_miss} tail")]
+    rows = [
+        (7, f"é1 {passage}\n{near_miss}"), (8, f"é2 {passage.replace(' ', '  ')}\nkept"), (9, f"other {near_miss} tail")
+    ]
     expected = [(*rows[0], [], 0), (8, "é2 kept", [(3, len(rows[1][1]) - 4)], 50), (*rows[2], [], 0)]
     assert_same_rows(remove_repeated_passages(documents(spark, rows)), expected)
 
@@ -43,7 +45,9 @@ def test_odd_long_and_periodic_texts(spark):
 
 
 @pytest.mark.parametrize(("width", "seed_words", "block"), [(9, 2, 20_000), (9, 2, 15), (6, 6, 3)])
-def test_entangled_repeats_are_all_found_even_when_seeds_are_divided(spark, monkeypatch, small_batches, width, seed_words, block):
+def test_entangled_repeats_are_all_found_even_when_seeds_are_divided(
+    spark, monkeypatch, small_batches, width, seed_words, block
+):
     monkeypatch.setattr(suffix_dedup, "BLOCK_SUFFIXES", block)
     draw = random.Random(width)
     rows = [(doc_id, " ".join(draw.choices("abc", k=draw.randint(0, 70)))) for doc_id in range(-20, 60)]
@@ -56,7 +60,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, passage), (4, passage), (4, passage), (5, passage), (5, other)]
     extra = documents(spark, rows).withColumns({"_side": F.lit(1), "doc": F.lit(None), "removed_words": F.lit("old")})
     result = remove_repeated_passages(extra).select("doc_id", "text", "_side", "removed_words")
-    assert_same_rows(result, [(None, "", 1, 60), (4, passage, 1, 0), (4, passage, 1, 0), (5, "", 1, 60), (5, other, 1, 0)])
+    assert_same_rows(
+        result, [(None, "", 1, 60), (4, passage, 1, 0), (4, passage, 1, 0), (5, "", 1, 60), (5, other, 1, 0)]
+    )
 
 
 def test_no_documents(spark):

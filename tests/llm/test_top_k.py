@@ -14,7 +14,9 @@ from tests.comparing import assert_same_rows
 
 
 def search(spark, rows, k, **options):
-    embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").withColumn("vector", F.lit("old"))
+    embeddings = spark.createDataFrame(
+        rows, "vec_id bigint, embedding array<double>"
+    ).withColumn("vector", F.lit("old"))
     vectors = top_k.integer_vectors(embeddings).repartition(3, "vec_id").withColumn("place", F.lit("old"))
     return top_k.top_k_search(vectors.where("vec_id % 2 = 0"), vectors, k, **options)
 
@@ -22,7 +24,9 @@ def search(spark, rows, k, **options):
 def brute_force(rows, k):
     vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     for query_id, query in vectors.items():
-        scores = [(-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in vectors.items() if vec_id != query_id]
+        scores = [
+            (-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in vectors.items() if vec_id != query_id
+        ]
         if query_id % 2 == 0:
             yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
@@ -31,7 +35,10 @@ def brute_force(rows, k):
 def test_many_ties_and_negative_scores(spark, monkeypatch, small_batches, slices, block_bytes):
     monkeypatch.setattr(top_k, "QUERY_BLOCK_BYTES", block_bytes)
     draw = random.Random(slices)
-    rows = [(vec_id, [draw.randint(-3, 2) / 256 for _ in range(7)] if vec_id % 3 else [0.004] * 7) for vec_id in range(-50, 250)]
+    rows = [
+        (vec_id, [draw.randint(-3, 2) / 256 for _ in range(7)] if vec_id % 3 else [0.004] * 7)
+        for vec_id in range(-50, 250)
+    ]
     assert_same_rows(search(spark, rows, 5, slices=slices), brute_force(rows, 5))
 
 
@@ -43,7 +50,16 @@ def test_a_winner_that_leads_no_list_is_found(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [4e6 + 0.01, -0.001]), (1, [4e6 + 0.02, 7.0]), (2, []), (3, [-1.0]), (4, [-0.5, 0.25, 3.0])]
-    unusable = [(6, None), (8, [None, 1.0]), (10, [math.nan]), (12, [-math.inf]), (14, [1e30]), (None, [1.0]), (3, [5.0]), (2, [])]
+    unusable = [
+        (6, None),
+        (8, [None, 1.0]),
+        (10, [math.nan]),
+        (12, [-math.inf]),
+        (14, [1e30]),
+        (None, [1.0]),
+        (3, [5.0]),
+        (2, []),
+    ]
     assert_same_rows(search(spark, usable + unusable, 5), brute_force(usable, 5))
 
 

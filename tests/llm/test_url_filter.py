@@ -13,7 +13,9 @@ from beatledger.llm.url_filter import NaiveBayes, judge_urls, segment_hosts, vit
 from beatledger.sources.tables import local_rows
 from tests.comparing import assert_same_rows, rows_of
 
-COUNTS = {"best": 900, "be": 5_000, "bonus": 50, "on": 9_000, "us": 4_000, "garden": 300, "den": 20, "news": 700, "lucky": 40}
+COUNTS = {
+    "best": 900, "be": 5_000, "bonus": 50, "on": 9_000, "us": 4_000, "garden": 300, "den": 20, "news": 700, "lucky": 40
+}
 
 
 @pytest.fixture
@@ -30,7 +32,10 @@ def test_viterbi_finds_the_most_probable_of_all_splits(name):
     def probability(words):
         return math.prod(COUNTS.get(word, 10.0 ** -len(word)) / 1e5 for word in words)
 
-    choices = ([0, *(at + 1 for at, cut in enumerate(cuts) if cut), len(name)] for cuts in product([0, 1], repeat=len(name) - 1))
+    choices = (
+        [0, *(at + 1 for at, cut in enumerate(cuts) if cut), len(name)]
+        for cuts in product([0, 1], repeat=len(name) - 1)
+    )
     best = max(probability(name[start:end] for start, end in pairwise(bounds)) for bounds in choices)
     words = viterbi_split(name, COUNTS, 1e5)
     assert "".join(words) == name
@@ -67,7 +72,9 @@ def test_rules_and_odd_urls(spark, lexicon, small_batches):
         (None, "", "", None, None),
         (None, "", "", None, None),
     ]
-    extra = pages(spark, [row[0] for row in expected]).withColumns({"host": F.lit(1), "_side": F.lit(2), "key": F.lit(3)})
+    extra = pages(spark, [row[0] for row in expected]).withColumns(
+        {"host": F.lit(1), "_side": F.lit(2), "key": F.lit(3)}
+    )
     judged = judge_urls(extra, lexicon, queries.URL_RULES)
     by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict"))
     found = judged.select("url", "host", "path", "rule", by_rule, "_side", "key")
