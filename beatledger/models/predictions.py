@@ -132,7 +132,9 @@ def fit_offence_model(incidents: DataFrame, path: str) -> None:
     """
     described = _with_codes(incidents.where("crm_cd_desc IS NOT NULL"))
     uses = described.select(normal_name("crm_cd_desc").alias("offence"), F.posexplode("terms").alias("place", "token"))
-    counts = materialize(uses.groupBy("offence", "token").agg(F.expr("count(*) AS uses"), F.expr("count_if(place = 0) AS rows")))
+    counts = materialize(
+        uses.groupBy("offence", "token").agg(F.expr("count(*) AS uses"), F.expr("count_if(place = 0) AS rows"))
+    )
     vocabulary = counts.select("token").distinct().count()
 
     def logarithm(value: Column) -> Column:

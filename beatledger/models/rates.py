@@ -45,7 +45,9 @@ def poisson_fit(rows: DataFrame, features: Sequence[str]) -> list[tuple[str, flo
     estimate, step, best = np.append(np.log(rate), np.zeros(len(features))), np.zeros(len(terms)), -np.inf
     for _ in range(_MAX_STEPS):
         eta = " + ".join(f"{value!r}D * {x}" for value, x in zip((estimate + step).tolist(), inputs))
-        fitted = rows.withColumn("eta", F.expr(eta)).withColumn("fitted", F.expr("exposure * exp(greatest(eta, -700D))"))
+        fitted = rows.withColumn("eta", F.expr(eta)).withColumn(
+            "fitted", F.expr("exposure * exp(greatest(eta, -700D))")
+        )
         likelihood, chi_square, gradient, information = fitted.selectExpr(*sums).first()
         if not likelihood >= best - _TOLERANCE * abs(best):
             step /= 2

@@ -59,7 +59,9 @@ def mo_themes(
     reports = fill_cores(read_incidents(spark, data).select("dr_no", "area_name", "mocodes"))
     reports = reports.withColumn("terms", once(token_set())).withColumn("slots", F.transform("terms", slot))
     sets = materialize(reports.where(F.size("terms") > 0).groupBy("terms", "slots").count())
-    codes = sets.select(F.explode("terms").alias("mo_code"), "count").groupBy("mo_code").agg(F.sum("count").alias("uses"))
+    codes = sets.select(F.explode("terms").alias("mo_code"), "count").groupBy("mo_code").agg(
+        F.sum("count").alias("uses")
+    )
     codes = codes.withColumn("slot", slot(F.col("mo_code")))
     used, weights = _fit(sets.select("slots", "count"), codes, (term_slots, themes), passes, seed)
     model = pa.table({"slot": used, "weights": pa.array(list(weights[used]), pa.list_(pa.float64()))})
@@ -103,7 +105,9 @@ def _explainer(weights: Broadcast) -> Callable[[pa.ListArray], tuple[np.ndarray,
     return explain
 
 
-def _fit(sets: DataFrame, codes: DataFrame, shape: tuple[int, int], passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit(
+    sets: DataFrame, codes: DataFrame, shape: tuple[int, int], passes: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The slots in use, and the weight of every slot in every theme."""
     used = np.sort(codes.select("slot").distinct().toArrow()["slot"].to_numpy())
     weights = np.zeros(shape)

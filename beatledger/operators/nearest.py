@@ -97,7 +97,9 @@ class Sites:
         limit = once(F.sort_array("_scores")[max(positions_by_name.values())] + _NEAR_TIE_KM2)
         leading = F.filter(self._as_array(), lambda _, place: F.col("_scores")[place] <= F.col("_limit"))
         scored = self._scored(rows, self._inline).withColumn("_limit", limit)
-        return scored.select("*", F.inline(F.transform(leading, _measured))).select(*rows.columns, "site", "distance_km")
+        return scored.select("*", F.inline(F.transform(leading, _measured))).select(
+            *rows.columns, "site", "distance_km"
+        )
 
     def all_distances(self, rows: DataFrame) -> DataFrame:
         """Each row with every site, for results that are defined over all of them."""

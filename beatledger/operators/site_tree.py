@@ -100,7 +100,9 @@ def search_site_tree(
     if other_than:
         at_most = f"if(_some_name = _another_name AND _some_name = xxhash64({other_than}), NULL, {_ALL_WITHIN})"
         eligible = f"NOT site <=> {other_than}"
-    distinct_sites = top_per_group(sites.distinct(), ["site_lat", "site_lon"], ["site"], 2 if other_than else 1, "_turn")
+    distinct_sites = top_per_group(
+        sites.distinct(), ["site_lat", "site_lon"], ["site"], 2 if other_than else 1, "_turn"
+    )
     leaves = materialize(distinct_sites.withColumn("other_point", to_point("site_lat", "site_lon")))
     grids = _grids(leaves, 2 * reach)
 

@@ -31,7 +31,9 @@ def _flag_common(rows: DataFrame, keys: list[str], min_reports: int) -> DataFram
     return lookup_join(rows, sizes.where("common"), keys)
 
 
-def public_release(spark: SparkSession, data: Data, output_dir: str | None = None, *, min_reports: int = 5) -> DataFrame:
+def public_release(
+    spark: SparkSession, data: Data, output_dir: str | None = None, *, min_reports: int = 5
+) -> DataFrame:
     """Publish incidents row by row, coarsened until enough reports look alike, and withhold the rest.
 
     Each level of detail releases the groups that have ``min_reports`` distinct reports among the rows left to it.
@@ -46,7 +48,9 @@ def public_release(spark: SparkSession, data: Data, output_dir: str | None = Non
     )
     released = []
     for level, (period, cells_per_degree) in enumerate(DETAIL_LEVELS, 1):
-        coarse = left.drop("common").withColumns(dict(zip(_GROUP, [F.trunc("reported_at", period), *map_cell(cells_per_degree)])))
+        coarse = left.drop("common").withColumns(
+            dict(zip(_GROUP, [F.trunc("reported_at", period), *map_cell(cells_per_degree)]))
+        )
         judged = materialize(_flag_common(coarse, _GROUP, min_reports))
         columns = [F.lit(level).alias("detail_level"), *_GROUP, "offence", is_solved().alias("solved")]
         released.append(judged.where("common").select(*columns))

@@ -25,7 +25,9 @@ _COMPATIBLE = """
 """
 
 
-def refiled_report_audit(spark: SparkSession, data: Data, *, radius_km: float = 0.1, within_hours: int = 24) -> DataFrame:
+def refiled_report_audit(
+    spark: SparkSession, data: Data, *, radius_km: float = 0.1, within_hours: int = 24
+) -> DataFrame:
     """Find incidents that have several report numbers among the incident tables and the desk reports.
 
     Two rows match if they name one offence, are close in place and time, give ages at most a year apart and share
@@ -46,7 +48,9 @@ def refiled_report_audit(spark: SparkSession, data: Data, *, radius_km: float =
     links = links_between_alike(events, ["age", "tokens"], F.expr(_COMPATIBLE), radius_km, 3_600 * within_hours)
     first_times = events.groupBy("id").agg(F.min("time").alias("time"))
     members = materialize(connected_components(links).toDF("id", "incident").join(first_times, "id"))
-    incidents = members.groupBy("incident").agg(F.min(F.struct("time", "id")).alias("first"), F.count("*").alias("size"))
+    incidents = members.groupBy("incident").agg(
+        F.min(F.struct("time", "id")).alias("first"), F.count("*").alias("size")
+    )
     return lookup_join(members, incidents, ["incident"], "inner").selectExpr(
         "id AS dr_no", "first.id AS first_dr_no", "size AS report_numbers", "time - first.time AS delay_seconds"
     )

@@ -30,7 +30,9 @@ def _commonest(rows: DataFrame, key: str, column: str) -> DataFrame:
 def _mended_code_lists(incidents: DataFrame, codebook: DataFrame) -> DataFrame:
     """``new_mocodes`` for each distinct ``mocodes`` that has a token."""
     lists = materialize(incidents.select("mocodes").distinct().withColumn("list_no", F.monotonically_increasing_id()))
-    tokens = lists.select("list_no", F.posexplode(F.regexp_extract_all("mocodes", F.lit(TOKEN), 0)).alias("place", "token"))
+    tokens = lists.select(
+        "list_no", F.posexplode(F.regexp_extract_all("mocodes", F.lit(TOKEN), 0)).alias("place", "token")
+    )
     reading = """
         CASE WHEN length(token) < 4 THEN array(lpad(token, 4, '0'))
              WHEN token RLIKE '^.{4}_?.{4}$' THEN array(left(token, 4), right(token, 4))
@@ -75,7 +77,9 @@ def incident_repair(spark: SparkSession, data: Data, output_dir: str | None = No
     rows = materialize(rows.withColumns({**mended, "changes": F.array_compact(F.array(*changes))}))
 
     def write_period(table: str) -> DataFrame:
-        period = rows.where(F.col("source_table") == table).selectExpr(*INCIDENT_COLUMNS, "size(changes) > 0 AS repaired")
+        period = rows.where(F.col("source_table") == table).selectExpr(
+            *INCIDENT_COLUMNS, "size(changes) > 0 AS repaired"
+        )
         return write_table(period, table_path(folder, table))
 
     write_table(rows.select("source_table", "dr_no", F.inline("changes")), f"{folder}/changes")

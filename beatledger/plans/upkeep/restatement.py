@@ -29,7 +29,9 @@ _FIGURE = ["report", "report_year", "group_name", "measure"]
 
 
 def _write_new_state(spark: SparkSession, data: Data, folder: str) -> Data:
-    periods = {EARLIER_PERIOD: read_table(spark, data, EARLIER_PERIOD), CURRENT_PERIOD: extract_upsert(spark, data, folder)}
+    periods = {
+        EARLIER_PERIOD: read_table(spark, data, EARLIER_PERIOD), CURRENT_PERIOD: extract_upsert(spark, data, folder)
+    }
     periods = {table: rows.select(*INCIDENT_COLUMNS) for table, rows in periods.items()}
     feed = read_table(spark, data, "case_updates")
     decisions = materialize(latest_updates(applicable_updates(feed)))
@@ -60,7 +62,9 @@ def _figures(spark: SparkSession, data: Data, folder: str, state: str) -> list[D
     ]
 
 
-def restate_reports(spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def restate_reports(
+    spark: SparkSession, data: Data, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Bring the incidents up to date, and show how each figure of the three incident reports changes.
 
     The refresh files are merged first, so the update feed also reaches the reports that they add. The run's folder
@@ -68,7 +72,9 @@ def restate_reports(spark: SparkSession, data: Data, output_dir: str | None = No
     comparison. A value is null if its group is missing from that state.
     """
     folder = Report(spark, "restate_reports", output_dir, run_id).path
-    figures = _figures(spark, data, folder, "old") + _figures(spark, _write_new_state(spark, data, folder), folder, "new")
+    figures = _figures(spark, data, folder, "old") + _figures(
+        spark, _write_new_state(spark, data, folder), folder, "new"
+    )
     values = (F.expr(f"max(if(state = '{state}', value, NULL)) AS {state}_value") for state in ("old", "new"))
     comparison = reduce(DataFrame.union, figures).groupBy(*_FIGURE).agg(*values)
     return Report(spark, "comparison", folder, "old_new").write_csv(comparison, _FIGURE)

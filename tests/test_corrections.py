@@ -15,7 +15,9 @@ from tests.made_up import records, write_tables
 def test_landing_keeps_every_line_of_the_finished_csv_files_once(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "5")
     (tmp_path / "inbox").mkdir()
-    for name, content in {"a (1)+%20.csv": "\ufeffx\r\n\r\ny \r\ufeffz", "b.csv": "", "c.CSV": "x", "d.csv.part": "x"}.items():
+    for name, content in {
+        "a (1)+%20.csv": "\ufeffx\r\n\r\ny \r\ufeffz", "b.csv": "", "c.CSV": "x", "d.csv.part": "x"
+    }.items():
         (tmp_path / "inbox" / name).write_bytes(content.encode())
     land_extracts(spark, f"{tmp_path}/inbox", tmp_path)
     expected = [("a (1)+%20.csv", *line) for line in enumerate(["x", "", "y ", "\ufeffz"], 1)]
@@ -24,12 +26,19 @@ def test_landing_keeps_every_line_of_the_finished_csv_files_once(spark, tmp_path
 
 def test_repairs_are_logged_and_a_second_run_finds_nothing(spark, tmp_path):
     columns = ["area", "area_name", "crm_cd_desc", "mocodes", "status"]
-    before = [(1, "B", "theft ", "100,01010100 x", " ic"), (1, "A", "THEFT", "0101_0101 99", "zz "), (1, None, None, "-", None)]
+    before = [
+        (1, "B", "theft ", "100,01010100 x", " ic"),
+        (1, "A", "THEFT", "0101_0101 99", "zz "),
+        (1, None, None, "-", None),
+    ]
     after = [(1, "A", "THEFT", "0100 0101 x", "IC"), (1, "A", "THEFT", "0101 99", "zz "), (1, "A", None, None, None)]
     sound = (None, "C", "ARSON", "01000999", "AA")
     rows = [dict(zip(columns, row)) for row in [*before, sound]]
     data = write_tables(tmp_path, incidents_2020s=rows, mo_codes=records("mo_codes", ("0100 one",), ("0101 two",)))
-    assert_same_rows(incident_repair(spark, data, tmp_path).select(*columns, "repaired"), [*((*row, True) for row in after), (*sound, False)])
+    assert_same_rows(
+        incident_repair(spark, data, tmp_path).select(*columns, "repaired"),
+        [*((*row, True) for row in after), (*sound, False)],
+    )
     changes = [change for pair in zip(before, after) for change in zip(columns, *pair) if change[1] != change[2]]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/incident_repair/changes").drop("source_table", "dr_no"), changes)
     repaired = {table: f"{tmp_path}/incident_repair/{table}.parquet" for table in PERIODS}
@@ -38,7 +47,15 @@ def test_repairs_are_logged_and_a_second_run_finds_nothing(spark, tmp_path):
 
 def test_restating_applies_updates_to_delivered_reports_too(spark, tmp_path):
     time = datetime(2021, 1, 1)
-    assault = {"dr_no": 1, "area_name": "A", "crm_cd_desc": "AGGRAVATED ASSAULT", "vict_age": 5, "mocodes": "7", "lat": 1.0, "lon": 2.0}
+    assault = {
+        "dr_no": 1,
+        "area_name": "A",
+        "crm_cd_desc": "AGGRAVATED ASSAULT",
+        "vict_age": 5,
+        "mocodes": "7",
+        "lat": 1.0,
+        "lon": 2.0,
+    }
     data = write_tables(
         tmp_path,
         incidents_2010s=[assault],

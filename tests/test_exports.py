@@ -17,7 +17,9 @@ MARCH = "03/04/2015 01:30:00 PM"
 
 
 def test_an_archived_run_is_written_and_never_replaced(spark, tmp_path):
-    data = write_tables(tmp_path, incidents_2010s=[{"dr_no": 1, "crm_cd_desc": 'A, "B"'}], incidents_2020s=[{"dr_no": 2}])
+    data = write_tables(
+        tmp_path, incidents_2010s=[{"dr_no": 1, "crm_cd_desc": 'A, "B"'}], incidents_2020s=[{"dr_no": 2}]
+    )
     incidents_csv_export(spark, data, tmp_path, "first")
     lines = set(report_lines(tmp_path / "incidents_first", single=False))
     assert lines == {",".join(INCIDENT_COLUMNS), '1,,,,"A, ""B""",,,,,', "2,,,,,,,,,"}

@@ -74,16 +74,25 @@ def test_a_saved_model_scores_odd_unlabelled_rows(spark, awkward, awkward_rows,
 
 @pytest.mark.parametrize(
     ("job", "prior"),
-    [(closure_prediction, 0.5), (victim_age_imputation, 36), (zip_income_estimate, 50_000), (offence_from_mo_codes, None)],
+    [
+        (closure_prediction, 0.5),
+        (victim_age_imputation, 36),
+        (zip_income_estimate, 50_000),
+        (offence_from_mo_codes, None),
+    ],
 )
 def test_without_training_rows_every_row_gets_the_prior(spark, tmp_path, job, prior):
-    data = write_tables(tmp_path, incidents_2020s=[{"mocodes": "0100"}], zip_census=[{"zip_code": "1", "median_age": 9.0}])
+    data = write_tables(
+        tmp_path, incidents_2020s=[{"mocodes": "0100"}], zip_census=[{"zip_code": "1", "median_age": 9.0}]
+    )
     assert [row[-1] for row in job(spark, data).collect()] == [prior]
 
 
 def test_every_offence_is_learnt_however_many_there_are(spark, tmp_path):
     rows = [{"crm_cd_desc": f"OFFENCE {number}", "mocodes": f"common {number}"} for number in range(1_200)]
-    data = write_tables(tmp_path, incidents_2010s=rows * 3 + rows[7:8], incidents_2020s=[*rows, rows[7] | {"mocodes": "new"}])
+    data = write_tables(
+        tmp_path, incidents_2010s=rows * 3 + rows[7:8], incidents_2020s=[*rows, rows[7] | {"mocodes": "new"}]
+    )
     assert offence_from_mo_codes(spark, data).where("predicted_offence = crm_cd_desc").count() == 1_201
 
 
@@ -95,9 +104,13 @@ def test_every_term_counts_however_many_there_are(spark, tmp_path):
 
 def test_the_poisson_fit_solves_its_likelihood_equations(spark):
     rng = np.random.default_rng(4)
-    inputs, exposure = np.column_stack([np.ones(300), rng.normal(10, 1, 300), rng.uniform(0, 50, 300)]), rng.integers(1, 900, 300)
+    inputs, exposure = np.column_stack(
+        [np.ones(300), rng.normal(10, 1, 300), rng.uniform(0, 50, 300)]
+    ), rng.integers(1, 900, 300)
     counts = rng.poisson(exposure * np.exp(inputs @ [-2, -0.3, 0.02]))
-    rows = spark.createDataFrame(pd.DataFrame({"count": counts, "exposure": exposure, "a": inputs[:, 1], "b": inputs[:, 2]}))
+    rows = spark.createDataFrame(
+        pd.DataFrame({"count": counts, "exposure": exposure, "a": inputs[:, 1], "b": inputs[:, 2]})
+    )
     _, coefficients, errors, _ = zip(*poisson_fit(rows, ["a", "b"]))
     fitted = exposure * np.exp(inputs @ coefficients)
     assert inputs.T @ (counts - fitted) == pytest.approx(0, abs=1e-6)

@@ -31,5 +31,7 @@ def test_the_two_nearest_of_a_thousand_sites_are_two_rows_for_each_position(spar
     for position in positions:
         names = dict.fromkeys(site[0] for site in sorted(sites, key=lambda site: distance_km(*position, *site[1:])))
         expected += [(*position, name) for name in list(names)[:2]]
-    found = nearest.Sites(local_rows(spark, sites, SITE_SCHEMA)).two_nearest(local_rows(spark, positions, "lat double, lon double"))
+    found = nearest.Sites(local_rows(spark, sites, SITE_SCHEMA)).two_nearest(
+        local_rows(spark, positions, "lat double, lon double")
+    )
     assert_same_rows(found.drop("distance_km"), expected)

@@ -33,7 +33,12 @@ def test_near_repeats_at_the_limits_of_time_and_distance(spark, tmp_path):
 def test_series_among_crowded_distinct_positions(spark, tmp_path, as_if_huge):
     rng = random.Random(3)
     rows = [
-        report(rng.randrange(2_000), rng.randrange(90 * DAY), rng.randrange(8) * 390 + rng.uniform(0, 100), mocodes=" ".join(rng.sample("abcde", 2)))
+        report(
+            rng.randrange(2_000),
+            rng.randrange(90 * DAY),
+            rng.randrange(8) * 390 + rng.uniform(0, 100),
+            mocodes=" ".join(rng.sample("abcde", 2)),
+        )
         for _ in range(700)
     ]
 
@@ -49,13 +54,18 @@ def test_series_among_crowded_distinct_positions(spark, tmp_path, as_if_huge):
 
 
 def test_a_crowd_of_distinct_positions_needs_few_links_for_each(spark):
-    crowd = spark.range(2_000).selectExpr("id", "1L AS kind", "34D + id / 1e7 AS lat", "-118D AS lon", "id AS time", "array('a', 'b') AS tokens")
+    crowd = spark.range(2_000).selectExpr(
+        "id", "1L AS kind", "34D + id / 1e7 AS lat", "-118D AS lon", "id AS time", "array('a', 'b') AS tokens"
+    )
     assert spanning_links(crowd, 0.3, 14 * DAY).count() < 3 * 2_000
 
 
 def test_refiled_reports_are_chained_and_look_alikes_left_out(spark, tmp_path):
     first = report(9, vict_age=30, mocodes="a b c")
-    retold = [report(2, DAY, 99, vict_age=31, mocodes="d,c,b", crm_cd_desc=" theft"), report(3, 2 * DAY, 198, vict_age=0, mocodes=None)]
+    retold = [
+        report(2, DAY, 99, vict_age=31, mocodes="d,c,b", crm_cd_desc=" theft"),
+        report(3, 2 * DAY, 198, vict_age=0, mocodes=None),
+    ]
     apart = [
         first | {"dr_no": 4, "vict_age": 28},
         first | {"dr_no": 5, "mocodes": "a x y"},
