@@ -23,7 +23,7 @@ EDGES_PER_CHUNK = 2_000_000
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _root_finder(chunk_edges: int) -> Callable[[_Batches], _Batches]:
+def root_finder(chunk_edges: int) -> Callable[[_Batches], _Batches]:
     """A ``mapInArrow`` function from edges to (node, smallest node of its local component)."""
 
     def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def local_roots(pairs: DataFrame) -> DataFrame:
-        return materialize(pairs.mapInArrow(_root_finder(EDGES_PER_CHUNK), "node bigint, root bigint"))
+        return materialize(pairs.mapInArrow(root_finder(EDGES_PER_CHUNK), "node bigint, root bigint"))
 
     # Edges are first reduced where they are produced, so that dense graphs are never stored or shuffled.
     edges = local_roots(edges.toDF("a", "b").where("a != b")).where("node != root").toDF("a", "b")

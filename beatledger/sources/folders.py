@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.scratch import fresh_folder
+from beatledger.scratch import fresh_folder, store_at
 
 
 def _open(spark: SparkSession, path: str):
@@ -46,6 +48,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, stored in a new scratch folder that is removed again when the block ends."""
+    folder = fresh_folder(rows.sparkSession)
+    stored = store_at(rows, folder)
+    try:
+        yield stored
+    finally:
+        file_system, location = _open(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps the output called ``name``.
 
