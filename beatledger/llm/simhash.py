@@ -29,7 +29,7 @@ from beatledger.llm.batches import Batches, map_groups, text_function
 from beatledger.llm.documents import IDENTITY, attach, identity
 from beatledger.llm.words import Words
 from beatledger.llm.xxh64 import xxh64
-from beatledger.operators.components import connected_components
+from beatledger.operators.components import EDGES_PER_CHUNK, connected_components, root_finder
 from beatledger.operators.joins import balanced_join, lookup_join
 from beatledger.operators.ordering import least_per_group
 from beatledger.scratch import store
@@ -126,8 +126,13 @@ def _meet(cells: pa.RecordBatch, depth: int, max_distance: int) -> Batches:
             yield pa.record_batch([one[close].view(np.int64), other[close].view(np.int64)], names=["one", "other"])
 
 
+def _spanning_links(cells: pa.RecordBatch, depth: int, max_distance: int) -> Batches:
+    """At most one link for each row, to the least fingerprint that its cells connect it to."""
+    return root_finder(EDGES_PER_CHUNK)(_meet(cells, depth, max_distance))
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of the distinct values of ``fingerprint`` that connect all values at most so many bits apart."""
+    """Pairs of the distinct values of ``fingerprint`` with the same components as all pairs within the distance."""
     inner, reach = max_distance // 2, (max_distance + 1) // 2
     count = fingerprints.count()
     cells = fingerprints.select(F.lit(0).cast("bigint").alias("cell"), "fingerprint", F.lit(0).alias("flips"))
@@ -142,7 +147,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         crowded = store(loads.where(F.col("load") > CELL_LOAD).select("cell"))
         settled = depth == 64 or crowded.isEmpty()
         ready = cells if settled else balanced_join(cells, crowded, ["cell"], "left_anti")
-        meet = partial(_meet, depth=depth, max_distance=max_distance)
+        meet = partial(_spanning_links, depth=depth, max_distance=max_distance)
         links.append(map_groups(ready, "cell", meet, "one bigint, other bigint"))
         if settled:
             break

@@ -50,7 +50,6 @@ def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, small_ba
     values = {value - 2**63 for value in values}
     table = local_rows(spark, [(value,) for value in values], "fingerprint bigint")
     links = set(rows_of(simhash.fingerprint_links(table, max_distance)))
-    assert all(distance(*link) <= max_distance for link in links)
     found = connected(values, lambda one, other: (one, other) in links or (other, one) in links)
     assert found == connected(values, lambda one, other: distance(one, other) <= max_distance)
 
