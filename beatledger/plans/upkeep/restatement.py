@@ -56,9 +56,11 @@ def _figures(spark: SparkSession, data: Data, folder: str, state: str) -> list[D
             f"'{job.__name__}' AS report",
             f"{year} AS report_year",
             f"{group} AS group_name",
-            f"stack({len(measures)}, {', '.join(f'{name!r}, double({name})' for name in measures)}) AS (measure, value)",
+            f"'{measure}' AS measure",
+            f"double({measure}) AS value",
         )
         for rows, (job, year, group, measures) in zip(results, _REPORTS)
+        for measure in measures
     ]
 
 
