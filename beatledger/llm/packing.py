@@ -147,7 +147,7 @@ def pack_documents(documents: DataFrame, tokenizer: SharedTokenizer, *, end_id:
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`: its packed ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence of :func:`pack_documents`: packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return pieces.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",

@@ -33,7 +33,8 @@ def brute_force(rows):
 
 def test_odd_and_long_texts(spark):
     long = prose(1, 90_000)
-    rows = list(enumerate([*ODD_TEXTS, "TWO words", long, reworded(long, 5), *(reworded(prose(2, 200), at) for at in range(30))]))
+    variants = [reworded(prose(2, 200), at) for at in range(30)]
+    rows = list(enumerate([*ODD_TEXTS, "TWO words", long, reworded(long, 5), *variants]))
     found = rows_of(simhash.near_duplicate_groups(documents(spark, rows)))
     assert sorted((doc_id, value % 2**64, least) for doc_id, value, least in found) == brute_force(rows)
 
