@@ -23,6 +23,7 @@ from beatledger.llm.batches import Batches, map_batches, regroup, text_function
 from beatledger.llm.documents import IDENTITY, attach, identified, identity
 from beatledger.llm.tokens import PUNCTUATION, SharedTokenizer
 from beatledger.scratch import store
+from beatledger.sources.folders import temporary_table
 
 # The frequent words that are broadcast take at most this much memory.
 FREQUENT_BYTES = 64 << 20
@@ -48,7 +49,7 @@ def word_table(documents: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Each distinct ``word`` of the documents, its ``count`` and its packed ids as ``part``."""
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
     ids = text_function(lambda words: tokenizer.encoder.encode_words(words), "binary", "word")
-    return store(counts.withColumn("part", ids))
+    return counts.withColumn("part", ids)
 
 
 def _greatest_rare_count(words: DataFrame, frequent_bytes: int) -> int:
@@ -135,14 +136,14 @@ def encode(documents: DataFrame, tokenizer: SharedTokenizer, *, frequent_bytes:
     empty texts have none. ``frequent_bytes`` affects only the plan. Rows with null or repeated ids are
     encoded like any other, a column named ``ids`` is replaced, and no rows give no rows.
     """
-    words = word_table(documents, tokenizer)
-    rare_count = _greatest_rare_count(words, frequent_bytes)
-    frequent = words.where(F.col("count") > rare_count).select("word", "part")
     rows, spare = documents, F.lit(None).cast("array<binary>")
-    if rare_count:
-        rare = words.where(F.col("count") <= rare_count).select("word", "part")
-        rows, side = attach(documents, _rare_parts(documents, frequent, rare), identity())
-        spare = _by_position(F.col(side)["positions"], F.col(side)["parts"])
+    with temporary_table(word_table(documents, tokenizer)) as words:
+        rare_count = _greatest_rare_count(words, frequent_bytes)
+        frequent = store(words.where(F.col("count") > rare_count).select("word", "part"))
+        if rare_count:
+            rare = words.where(F.col("count") <= rare_count).select("word", "part")
+            rows, side = attach(documents, _rare_parts(documents, frequent, rare), identity())
+            spare = _by_position(F.col(side)["positions"], F.col(side)["parts"])
 
     def id_lists(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return arrays.list_array(data.view(f"<u{tokenizer.id_bytes}").astype(np.int32), offsets // tokenizer.id_bytes)
