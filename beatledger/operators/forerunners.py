@@ -5,20 +5,37 @@ look-back window, and the reports of one position and block are pooled into a *s
 the stops near it in its own and the previous block, and takes a count from each: the stop's total if
 all of it lies in the window, otherwise a running count up to the window's edge.
 
+Where many positions crowd into a small cube, the whole cube is one stop. Only a visitor whose radius cuts
+through it goes on to the stops inside, which are smaller cubes or single positions.
+
 Counts can be added only if no report is in two stops. So a report with versions at several times or
 places is not pooled but *owns* its stops, and counts once per owner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import to_point
-from beatledger.operators.joins import balanced_join, lookup_join
+from beatledger.functions.geo import AXES, chord_between, chord_of, to_point
+from beatledger.operators.joins import balanced_join, lookup_join, salted_join
 from beatledger.operators.proximity import pairs_within
 from beatledger.scratch import materialize
 
+# A cube with several positions is one stop if it has more distinct places and times than this in a block.
+CROWDED_MOMENTS = 64
+
+# The sizes of the cubes, from the largest down.
+_CUBES_PER_RADIUS = (2, 8, 32, 128)
+
+# Widens a crowd, so that floating-point error cannot put it wholly on the wrong side of a radius.
+_SLACK_KM = 1e-9
+
+_VISITOR = ("leader", "time", "block", "owner", "point")
+
 
 def count_forerunners(events: DataFrame, radius_km: float, window_seconds: int) -> DataFrame:
     """For each ``id``: its distinct ``forerunners`` and the ``min_gap_seconds`` to any of them.
@@ -27,6 +44,8 @@ def count_forerunners(events: DataFrame, radius_km: float, window_seconds: int)
     another if one of its events lies within the radius of one of the other's and is strictly earlier,
     by at most the window.
     """
+    if radius_km <= 0 or window_seconds <= 0:
+        raise ValueError("The radius and the window must be positive.")
     events = materialize(events.select("id", "lat", "lon", "time").distinct())
     revised = events.groupBy("id").count().where("count > 1").selectExpr("id", "id AS owner")
     events = lookup_join(events, revised, ["id"])
@@ -35,7 +54,7 @@ def count_forerunners(events: DataFrame, radius_km: float, window_seconds: int)
     moment = ["lat", "lon", "time"]
     moments = events.groupBy(*moment, "owner").agg(F.min("id").alias("leader"), F.count("*").alias("weight"))
     moments = materialize(moments.withColumn("block", F.floor(F.col("time") / window_seconds)))
-    counts = _add_up(_count_visits(moments, radius_km, window_seconds))
+    counts = _add_up(reduce(lambda one, more: one.union(more), _count_visits(moments, radius_km, window_seconds)))
 
     shared_moments = moments.where("weight > 1").select(*moment, "leader")
     followers = balanced_join(events.where("owner IS NULL"), shared_moments, moment, "left")
@@ -46,35 +65,93 @@ def count_forerunners(events: DataFrame, radius_km: float, window_seconds: int)
     )
 
 
-def _count_visits(moments: DataFrame, radius_km: float, window: int) -> DataFrame:
-    """Per visit, how many of the stop's first (``head``) or last (``tail``) reports are in the window."""
-    moments = moments.withColumn("stop", F.struct("lat", "lon", "block", "owner"))
-    stops = materialize(
-        moments.groupBy("stop").agg(
-            F.sum("weight").alias("total"), F.min("time").alias("first"), F.max("time").alias("last")
+def _count_visits(moments: DataFrame, radius_km: float, window: int) -> Iterator[DataFrame]:
+    """The tallied visits to stops that lie wholly in reach, for one size of cube after another."""
+    reach = chord_of(radius_km)
+    members = moments.withColumns({"point": to_point(), "parent": F.lit(0)})
+    visitors = members.select(*_VISITOR)
+    for side_km in (*(reach / cubes for cubes in _CUBES_PER_RADIUS), 0):
+        members = _in_stops(members, side_km)
+        stops = _summarise(members)
+        visit = partial(_visits, visitors, radius_km=radius_km, window=window)
+        positions, crowds = stops.where("stop.side = 0"), stops.where("stop.side > 0")
+        visits, lasting = visit(positions), visit(positions.where("first < last"))
+        if crowds.isEmpty():
+            yield _tally(visits, lasting, members, window)
+            return
+
+        # All versions of a report enter a crowd if one must, or they could count its reports twice.
+        enters = F.max(F.expr("km + extent") > reach).over(Window.partitionBy("leader", "stop"))
+        at_crowds = materialize(visit(crowds, margin_km=side_km + _SLACK_KM).withColumn("enters", enters))
+        whole, entering = at_crowds.where("NOT enters").drop("enters"), at_crowds.where("enters")
+        yield _tally(visits.union(whole), lasting.union(whole), members, window)
+        if entering.isEmpty():
+            return
+        visitors = entering.select(*_VISITOR, F.col("stop").alias("parent"))
+        members = materialize(members.where("stop.side > 0").withColumn("parent", F.col("stop")))
+
+
+def _stop(side_km: float, *coordinates: str) -> Column:
+    place = (F.expr(f"double({value})").alias(axis) for axis, value in zip(AXES, coordinates))
+    return F.struct(F.lit(float(side_km)).alias("side"), *place, "block", "owner")
+
+
+def _in_stops(members: DataFrame, side_km: float) -> DataFrame:
+    """Set each moment's ``stop``: its cube of this size if that is crowded, and otherwise its position."""
+    position = _stop(0, "lat", "lon", "0")
+    if not side_km:
+        return members.withColumn("stop", position)
+    cubed = members.withColumn("stop", _stop(side_km, *(f"floor(point.{axis} / {side_km!r}D)" for axis in AXES)))
+    is_crowd = F.expr(f"count(*) > {CROWDED_MOMENTS} AND (min(lat) < max(lat) OR min(lon) < max(lon)) AS crowded")
+    marked = lookup_join(cubed, cubed.groupBy("stop").agg(is_crowd).where("crowded"), ["stop"])
+    return marked.withColumn("stop", F.when(F.col("crowded"), F.col("stop")).otherwise(position)).drop("crowded")
+
+
+def _summarise(members: DataFrame) -> DataFrame:
+    """Each stop's total and span of time, and a ball that holds it: ``extent`` km around ``other_point``."""
+    middle = (F.expr(f"(min(point.{axis}) + max(point.{axis})) / 2").alias(axis) for axis in AXES)
+    diagonal = " + ".join(f"pow(max(point.{axis}) - min(point.{axis}), 2)" for axis in AXES)
+    return materialize(
+        members.groupBy("stop", "parent").agg(
+            F.sum("weight").alias("total"),
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.struct(*middle).alias("other_point"),
+            F.expr(f"sqrt({diagonal}) / 2 + sign({diagonal}) * {_SLACK_KM!r}D").alias("extent"),
         )
     )
-    visitors = moments.select("leader", "time", "block", "owner", to_point().alias("point"))
-
-    def visits(visited: DataFrame) -> DataFrame:
-        reachable = visited.withColumn("other_point", to_point("stop.lat", "stop.lon"))
-        reachable = reachable.withColumn("block", F.expr("explode(array(stop.block, stop.block + 1))"))
-        return (
-            pairs_within(visitors, reachable, radius_km, on=["block"], cube_radii=4)
-            .where(f"first < time AND last >= time - {window} AND NOT leader <=> stop.owner")
-            .select("leader", "time", "owner", "block", *stops.columns)
-        )
 
+
+def _visits(visitors: DataFrame, stops: DataFrame, radius_km: float, window: int, margin_km: float = 0) -> DataFrame:
+    """Visitors with the stops that may hold a forerunner. Those that entered a ``parent`` look only inside it."""
+    if "parent" in visitors.columns:
+        met = salted_join(visitors, stops, ["parent"], many_to_many=True)
+    else:
+        reachable = stops.withColumn("block", F.expr("explode(array(stop.block, stop.block + 1))"))
+        met = pairs_within(visitors, reachable, radius_km, on=["block"], cube_radii=4, margin_km=margin_km)
+    return (
+        met.withColumn("km", chord_between("point", "other_point"))
+        .where(F.expr("km - extent") <= chord_of(radius_km))
+        .where(f"first < time AND last >= time - {window} AND NOT leader <=> stop.owner")
+        .select(*_VISITOR, "stop", "total", "first", "last", "km", "extent")
+    )
+
+
+def _tally(visits: DataFrame, lasting: DataFrame, moments: DataFrame, window: int) -> DataFrame:
+    """Per visit, how many of the stop's first (``head``) or last (``tail``) reports are in the window.
+
+    ``lasting`` holds at least those of the visits whose stop has reports of several times.
+    """
     all_inside = f"last < time AND first >= time - {window}"
-    whole = visits(stops).where(all_inside).selectExpr("*", "total AS head", "0L AS tail", "time - last AS gap")
+    whole = visits.where(all_inside).selectExpr("*", "total AS head", "0L AS tail", "time - last AS gap")
 
     # The other visits are sorted in among the stop's reports, at the edge of their window.
-    edges = visits(stops.where("first < last")).where(f"NOT ({all_inside})")
+    edges = lasting.where(f"NOT ({all_inside})")
     edges = edges.withColumn("at", F.expr(f"if(block = stop.block, time, time - {window})"))
     # Leading with a hash lets the sort compare plain numbers rather than structs.
     in_stop = Window.partitionBy(F.xxhash64("stop"), "stop").orderBy("at", "weight")
     before = in_stop.rowsBetween(Window.unboundedPreceding, -1)
-    partial = (
+    cut = (
         edges.unionByName(moments.selectExpr("stop", "time AS at", "weight"), allowMissingColumns=True)
         .withColumn("earlier", F.sum("weight").over(before))
         .withColumn("latest", F.max(F.expr("if(weight > 0, at, NULL)")).over(before))
@@ -87,7 +164,7 @@ def _count_visits(moments: DataFrame, radius_km: float, window: int) -> DataFram
         )
     )
     columns = ["leader", "owner", "stop", "total", "head", "tail", "gap"]
-    return whole.select(*columns).union(partial.select(*columns))
+    return whole.select(*columns).union(cut.select(*columns))
 
 
 def _add_up(visits: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
+from beatledger.operators import forerunners
 from beatledger.operators.linkage import spanning_links
 from beatledger.plans.hotspots.repeats import crime_series, near_repeat_incidents
 from beatledger.plans.quality.refiled import refiled_report_audit
+from beatledger.sources.tables import local_rows
 from tests.brute_force import components, distance_km, report_time
 from tests.comparing import assert_same_rows
 from tests.made_up import date_text, write_tables
@@ -30,6 +32,33 @@ def test_near_repeats_at_the_limits_of_time_and_distance(spark, tmp_path):
     assert_same_rows(near_repeat_incidents(spark, data), expected)
 
 
+def test_forerunners_among_crowded_positions_and_corrected_reports(spark, monkeypatch):
+    monkeypatch.setattr(forerunners, "CROWDED_MOMENTS", 3)
+    monkeypatch.setattr(forerunners, "_CUBES_PER_RADIUS", (2, 8))
+    rng = random.Random(4)
+    events = [
+        (max(rng.randrange(-100, 900), 0), 34 + rng.randrange(450) / 111_190, -118.0, rng.randrange(250))
+        for _ in range(600)
+    ]
+    gaps = {event[0]: {} for event in events}
+    for number, lat, lon, time in events:
+        for other, other_lat, other_lon, earlier in events:
+            if other != number and 0 < time - earlier <= 100 and distance_km(lat, lon, other_lat, other_lon) <= 0.2:
+                gaps[number][other] = min(time - earlier, gaps[number].get(other, 100))
+    expected = [(number, len(own), min(own.values(), default=None)) for number, own in gaps.items()]
+    table = local_rows(spark, events, "id bigint, lat double, lon double, time bigint")
+    assert_same_rows(forerunners.count_forerunners(table, 0.2, 100), expected)
+
+
+def test_a_crowd_of_distinct_positions_needs_few_visits_for_each(spark, monkeypatch):
+    counted, add_up = [], forerunners._add_up
+    monkeypatch.setattr(forerunners, "_add_up", lambda visits: counted.append(visits.count()) or add_up(visits))
+    crowd = spark.range(2_000).selectExpr("id", "34D + id / 1e7 AS lat", "-118D AS lon", "id AS time")
+    expected = [(number, number, 1 if number else None) for number in range(2_000)]
+    assert_same_rows(forerunners.count_forerunners(crowd, 0.2, 14 * DAY), expected)
+    assert counted[0] < 3 * 2_000
+
+
 def test_series_among_crowded_distinct_positions(spark, tmp_path, as_if_huge):
     rng = random.Random(3)
     rows = [
