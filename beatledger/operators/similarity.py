@@ -4,7 +4,8 @@ Short sets are matched through their large subsets: two sets are similar only if
 one, and of all candidates that share a subset and a size only the two smallest identifiers can win. So
 each query meets a bounded number of candidates, however common its tokens are.
 
-Long sets have too many subsets and use prefix filtering instead (Bayardo, Ma and Srikant, 2007).
+Long sets have too many subsets and use prefix filtering instead (Bayardo, Ma and Srikant, 2007). They meet
+only if their sizes are alike and they share two of their rarest tokens.
 """
 
 from __future__ import annotations
@@ -81,25 +82,45 @@ def _short_overlaps(sets: DataFrame, masks: list[list[int]]) -> DataFrame:
     return lookup_join(queries, index.toDF(*keys, "match_size", "match_id"), keys, "inner").drop(*keys)
 
 
-def _long_overlaps(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Pairs with a long set on either side that share one of their rarest tokens."""
-    above, below = threshold.numerator, threshold.denominator
-    eligible = sets.where(f"size * {below} >= {(longest_short + 1) * above}")
-    candidates = _possible_winners(eligible.where("NOT is_query"), ["group", "tokens"])
-    eligible = eligible.where("is_query").unionByName(candidates)
-    numbered = materialize(eligible.withColumn("set_no", F.monotonically_increasing_id()))
+def _signatures(numbered: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
+    """Hashes of a size band and two rare tokens, of which a similar query and candidate share at least one.
 
+    A candidate is in the band of its size, and a query in those of its possible partners. Tokens are dealt into
+    ``colours``, more of them in higher bands. Two of a pair's first ``colours + 1`` common tokens have the same
+    colour, so only tokens of one colour are combined, and a set's signatures grow in line with its size.
+    """
+    above, below = threshold.numerator, threshold.denominator
     tokens = numbered.select("set_no", "group", "is_query", "size", F.explode("tokens").alias("token"))
     rarity = F.row_number().over(Window.partitionBy("set_no").orderBy("count", "token"))
-    prefixes = materialize(
+    smallest = f"if(size > {longest_short}, (size * {above}L + {below - 1}) div {below}, {longest_short + 1})"
+    bands = (f"length(bin(if(is_query, {size}, size))) - 1" for size in (smallest, f"size * {below}L div {above}"))
+    alike = (
         lookup_join(tokens, tokens.groupBy("token").count(), ["token"], "inner")
         .withColumn("rarity", rarity)
-        .where(f"(size - rarity + 1) * {below} >= size * {above}")
+        .withColumn("band", F.expr(f"explode(sequence({', '.join(bands)}))"))
+        .withColumn("colours", F.expr(f"greatest(1, shiftleft({above}L, band) div {4 * below})"))
+        .where(f"(size - rarity + colours + 1) * {below} >= size * {above}L")
+        .groupBy("set_no", "group", "is_query", "size", "band", F.expr("pmod(xxhash64(token), colours) AS colour"))
+        .agg(F.sort_array(F.collect_list("token")).alias("alike"))
     )
+    # Where one common token can make a pair similar, each token is also combined with itself.
+    partner = F.expr(f"explode(slice(alike, place + if(size * {above}L <= {below}, 1, 2), size))")
+    combined = alike.select("*", F.posexplode("alike").alias("place", "token")).withColumn("partner", partner)
+    return combined.selectExpr("set_no", "group", "is_query", "size", "xxhash64(band, token, partner) AS signature")
+
+
+def _long_overlaps(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
+    """Pairs with a long set on either side that share a signature."""
+    above, below = threshold.numerator, threshold.denominator
+    eligible = sets.where(f"size * {below} >= {(longest_short + 1) * above}")
+    candidates = _possible_winners(eligible.where("NOT is_query"), ["group", "tokens"])
+    eligible = eligible.where("is_query").unionByName(candidates)
+    numbered = materialize(eligible.withColumn("set_no", F.monotonically_increasing_id()))
 
-    keys = ["group", "token"]
-    queries = prefixes.where("is_query").select(*keys, "set_no", "size")
-    others = prefixes.where("NOT is_query").selectExpr(*keys, "set_no AS match_no", "size AS match_size")
+    signed = materialize(_signatures(numbered, threshold, longest_short))
+    keys = ["group", "signature"]
+    queries = signed.where("is_query").select(*keys, "set_no", "size")
+    others = signed.where("NOT is_query").selectExpr(*keys, "set_no AS match_no", "size AS match_size")
     pairs = materialize(
         salted_join(queries, others, keys, many_to_many=True)
         .where(f"greatest(size, match_size) > {longest_short}")
