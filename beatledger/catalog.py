@@ -11,7 +11,7 @@ from beatledger.plans.income import per_person, zones
 from beatledger.plans.ingest import convert, exports, extracts, release
 from beatledger.plans.methods import codebook, offences, patterns
 from beatledger.plans.quality import audits, refiled, repair, sketches, validation
-from beatledger.plans.stations import coverage, nearest, siting
+from beatledger.plans.stations import coverage, districts, nearest, siting
 from beatledger.plans.trends import volumes
 from beatledger.plans.upkeep import deliveries, reports, restatement, statuses
 from beatledger.plans.victims import age_bands, age_distribution
@@ -106,6 +106,7 @@ TOPICS = {
         coverage.approx_distance_quantiles,
         siting.station_relocation,
         siting.new_station_sites,
+        districts.balanced_station_districts,
     ],
     "Postal zones": [
         zones.zip_crime_rates,
