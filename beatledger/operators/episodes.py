@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.dates import SECONDS_PER_DAY, days, epoch_seconds
-from beatledger.operators.joins import lookup_join
+from beatledger.functions.dates import days
+from beatledger.operators.joins import balanced_join, lookup_join
+from beatledger.scratch import materialize
 
 ADDRESS = ["lat", "lon"]
 
+# The columns that identify an episode.
+EPISODE = [*ADDRESS, "first_at"]
+
+_ADDRESS_BLOCK = [*ADDRESS, "block"]
+
+
+def time_block(time: str, gap_days: int) -> Column:
+    """The number of the block of time, as long as the gap, in which a moment falls."""
+    return F.floor(F.unix_date(F.to_date(time)) / gap_days)
+
 
 def find_episodes(reports: DataFrame, gap_days: int) -> DataFrame:
     """``first_at``, ``last_at`` and the distinct ``incidents`` of each episode at each address.
@@ -18,7 +29,7 @@ def find_episodes(reports: DataFrame, gap_days: int) -> DataFrame:
     when a pause exceeds the gap. No such pause fits inside a block of time as long as the gap, so the
     window runs over an address's blocks, whose number the calendar bounds, and not over its reports.
     """
-    blocks = reports.withColumn("block", F.floor(epoch_seconds() / (gap_days * SECONDS_PER_DAY)))
+    blocks = reports.withColumn("block", time_block("reported_at", gap_days))
     spans = blocks.groupBy(*ADDRESS, "block").agg(
         F.min("reported_at").alias("first"), F.max("reported_at").alias("last")
     )
@@ -27,7 +38,39 @@ def find_episodes(reports: DataFrame, gap_days: int) -> DataFrame:
     starts = spans.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
     episode_of = starts.select(*ADDRESS, "block", F.max("start").over(in_order).alias("first_at"))
     return (
-        lookup_join(blocks, episode_of, [*ADDRESS, "block"], "inner")
+        lookup_join(blocks, episode_of, _ADDRESS_BLOCK, "inner")
         .groupBy(*ADDRESS, "first_at")
         .agg(F.max("reported_at").alias("last_at"), F.count_distinct("dr_no").alias("incidents"))
     )
+
+
+def lasting_episodes(reports: DataFrame, gap_days: int) -> DataFrame:
+    """:func:`find_episodes` without those that are a single report at a single moment."""
+    return find_episodes(reports, gap_days).where("incidents > 1 OR last_at > first_at")
+
+
+def revise_episodes(arrived: DataFrame, earlier: DataFrame, episodes: DataFrame, gap_days: int) -> DataFrame:
+    """The :func:`lasting_episodes` next to newly ``arrived`` reports, given the ``earlier`` ones and their episodes.
+
+    Both kinds of report carry their :func:`time_block` as ``block``. A report can only join episodes that reach
+    into its own or an adjacent block, so only those are redone. An episode that no longer begins at its
+    ``first_at`` is returned with 0 incidents, and such rows of ``episodes`` are ignored.
+    """
+
+    def blocks_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        return rows.withColumn("block", F.explode(F.sequence(first, last)))
+
+    def blocks_of(rows: DataFrame) -> DataFrame:
+        return blocks_between(rows, time_block("first_at", gap_days), time_block("last_at", gap_days))
+
+    adjacent = blocks_between(arrived.select(_ADDRESS_BLOCK).distinct(), F.col("block") - 1, F.col("block") + 1)
+    reopened = blocks_of(episodes.where("incidents > 0")).join(adjacent, _ADDRESS_BLOCK, "left_semi")
+    reopened = materialize(reopened.select(*EPISODE, "last_at").distinct())
+    wanted = materialize(adjacent.union(blocks_of(reopened).select(_ADDRESS_BLOCK)).distinct())
+    # The range lets Parquet statistics skip the files of other times.
+    first, last = wanted.agg(F.min("block"), F.max("block")).first()
+    history = balanced_join(earlier.where(F.col("block").between(first, last)), wanted, _ADDRESS_BLOCK, "left_semi")
+    redone = lasting_episodes(arrived.unionByName(materialize(history)), gap_days)
+    # Episodes only grow, so one that still exists outweighs its own retraction.
+    changes = redone.unionByName(reopened.withColumn("incidents", F.lit(0))).groupBy(EPISODE)
+    return changes.agg(F.max("last_at").alias("last_at"), F.max("incidents").alias("incidents"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.cases import is_applicable_update, is_closing_update
 from beatledger.functions.dates import dated, days, whole_seconds_between
 from beatledger.functions.geo import is_located
-from beatledger.operators.episodes import ADDRESS, find_episodes
+from beatledger.operators.episodes import ADDRESS, EPISODE, lasting_episodes, revise_episodes, time_block
 from beatledger.operators.joins import lookup_join
 from beatledger.scratch import materialize
 from beatledger.sources.schemas import CURRENT_PERIOD
@@ -60,9 +60,9 @@ def stream_location_episodes(
 ) -> DataFrame:
     """Detect bursts of two or more reports at one address, with no pause longer than the gap.
 
-    A late report can extend an episode or join two, so each batch replaces the stored ``episodes`` of
-    the addresses that it touches. Spark's session windows would need a watermark for that, and would
-    gather a busy address in one task.
+    A late report can extend an episode or join two, so each batch replaces the stored ``episodes`` next to
+    its reports, and leaves the rest of an address's history alone. Spark's session windows would need a
+    watermark for that, and would gather a busy address in one task. Keep the gap when resuming.
     """
     job = StreamJob(spark, "stream_location_episodes", data, output_dir, pace)
     usable = dated(job.read(CURRENT_PERIOD).where(F.col("dr_no").isNotNull() & is_located()))
@@ -70,13 +70,17 @@ def stream_location_episodes(
     def replace_episodes(batch: DataFrame, write: TableWriter) -> None:
         earlier, reports = job.tables.appended("reports"), materialize(batch)
         write("reports", bucketed(reports, ADDRESS))
-        if earlier is not None:
-            nearby = earlier.where(in_buckets_of(reports, ADDRESS)).drop(BUCKET)
-            history = lookup_join(nearby, reports.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
-            reports = reports.unionByName(materialize(history))
-        write("episodes", find_episodes(reports, gap_days).where("incidents >= 2"))
+        if earlier is None:
+            changes = lasting_episodes(reports, gap_days)
+        else:
+            touched, addresses = in_buckets_of(reports, ADDRESS), reports.select(*ADDRESS).distinct()
+            stored = job.tables.merged(
+                "episodes", EPISODE, lambda rows: lookup_join(rows.where(touched), addresses, ADDRESS, "left_semi")
+            )
+            changes = revise_episodes(reports, earlier.where(touched).drop(BUCKET), stored, gap_days)
+        write("episodes", bucketed(changes, ADDRESS))
 
-    reports = usable.select("dr_no", *ADDRESS, "reported_at")
-    job.run(job.stepping(reports, replace_episodes, compact={"reports": (), "episodes": ADDRESS}))
+    reports = usable.select("dr_no", *ADDRESS, "reported_at", time_block("reported_at", gap_days).alias("block"))
+    job.run(job.stepping(reports, replace_episodes, compact={"reports": (), "episodes": EPISODE}))
     schema = "lat double, lon double, first_at timestamp_ntz, last_at timestamp_ntz, incidents bigint"
-    return job.or_empty(job.tables.merged("episodes", ADDRESS), schema)
+    return job.or_empty(job.tables.merged("episodes", EPISODE), schema).where("incidents >= 2").drop(BUCKET)
