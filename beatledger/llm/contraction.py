@@ -3,21 +3,25 @@
 In each pass every node points to the one among itself and its neighbours with the least hash, and is replaced
 by the node that a few such pointers lead to. That keeps the components apart and removes a constant share
 of the nodes, so even long chains take logarithmically many passes, and dense groups one or two.
+
+The last passes have next to no data but would still cost their jobs, so a graph that has shrunk to a bounded
+size takes many steps in one pass, over arrays.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.scratch import store
 
-# A graph that has shrunk to this many edges is left to one task, which spares its passes their shuffles.
+# A graph that has shrunk to this many edges is left to one task.
 ONE_TASK_EDGES = 200_000
 
 _POINTERS_FOLLOWED = 4
+_STEPS_IN_ONE_TASK = 12
 
 
 def _follow(labels: DataFrame, further: DataFrame) -> DataFrame:
@@ -30,25 +34,68 @@ def merge_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return store(_follow(earlier, later).union(later.join(earlier, "node", "left_anti")))
 
 
+def _pass_by_joins(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the connected node that replaces it."""
+    neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
+    least = F.min_by("other", F.xxhash64("other", F.lit(seed)))
+    pointers = store(neighbours.groupBy("node").agg(least.alias("component")))
+    return reduce(_follow, [pointers] * _POINTERS_FOLLOWED)
+
+
+def _step(pointers: Column, links: Column) -> Column:
+    """Let the greater of each link's two targets point to the lesser, and shorten the paths of pointers."""
+
+    def targets(link: Column) -> tuple[Column, Column]:
+        return F.get(pointers, link["a"]), F.get(pointers, link["b"])
+
+    def offer(node: Column, target: Column) -> Column:
+        return F.shiftleft(node.cast("bigint"), 32) + target
+
+    def least_for_each_node(offers: Column) -> Column:
+        def opens_node(value: Column, place: Column) -> Column:
+            return ~F.shiftright(value, 32).eqNullSafe(F.shiftright(F.get(offers, place - 1), 32))
+
+        return F.transform(F.filter(offers, opens_node), lambda value: (value % 2**32).cast("int"))
+
+    def shortened(paths: Column, _: Column) -> Column:
+        return F.transform(paths, lambda target: F.get(paths, target))
+
+    standing = F.transform(pointers, lambda target, node: offer(node, target))
+    proposed = F.transform(links, lambda link: offer(F.greatest(*targets(link)), F.least(*targets(link))))
+    # As the only element of an array, the offers are sorted once rather than at every mention.
+    accepted = F.transform(F.array(F.sort_array(F.concat(standing, proposed))), least_for_each_node)[0]
+    settled = F.forall(links, lambda link: F.equal_null(*targets(link)))
+    return F.when(settled, pointers).otherwise(F.aggregate(F.lit([0] * _POINTERS_FOLLOWED), accepted, shortened))
+
+
+def _pass_in_one_task(edges: DataFrame) -> DataFrame:
+    """Like :func:`_pass_by_joins`, with the nodes numbered from 0 so that pointers are places in an array."""
+    number = F.dense_rank().over(Window.partitionBy(F.spark_partition_id()).orderBy("node")) - 1
+    ends = edges.coalesce(1).withColumn("node", F.explode(F.array("a", "b"))).withColumn("number", number)
+    links = ends.groupBy("a", "b").agg(F.struct(F.min("number").alias("a"), F.max("number").alias("b")).alias("link"))
+    nodes = F.sort_array(F.array_union(F.collect_list("a"), F.collect_list("b")))
+    graph = links.agg(nodes.alias("nodes"), F.collect_list("link").alias("links"))
+    to_themselves = F.transform("nodes", lambda _, number: number)
+    pointers = F.aggregate(F.lit([0] * _STEPS_IN_ONE_TASK), to_themselves, lambda now, _: _step(now, F.col("links")))
+    labelled = graph.withColumn("labels", F.transform(pointers, lambda target: F.get("nodes", target)))
+    return labelled.select(F.inline(F.arrays_zip("nodes", "labels"))).toDF("node", "component")
+
+
 def contract_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the nodes connected to it, for every node with an edge to another.
 
     ``edges`` has two non-null ``bigint`` columns. Every join is between stored tables, so adaptive execution can
     split the edges of a hub.
     """
-
-    def placed(rows: DataFrame, edge_count: int) -> DataFrame:
-        return rows.coalesce(1).hint("merge") if edge_count <= ONE_TASK_EDGES else rows
-
     edges = store(edges.toDF("a", "b").where("a != b"))
     passes = []
     while count := edges.count():
-        edges = placed(edges, count)
-        neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        least = F.min_by("other", F.xxhash64("other", F.lit(len(passes))))
-        pointers = placed(store(neighbours.groupBy("node").agg(least.alias("component"))), count)
-        roots = placed(store(reduce(_follow, [pointers] * _POINTERS_FOLLOWED)), count)
+        roots = store(_pass_in_one_task(edges) if count <= ONE_TASK_EDGES else _pass_by_joins(edges, len(passes)))
         passes.append(roots)
-        moved = edges.join(roots.toDF("a", "one"), "a").join(roots.toDF("b", "other"), "b").where("one != other")
+        one, other = roots.toDF("a", "one").hint("merge"), roots.toDF("b", "other").hint("merge")
+        moved = edges.join(one, "a").join(other, "b").where("one != other")
         edges = store(moved.select(F.least("one", "other"), F.greatest("one", "other")).toDF("a", "b").distinct())
-    return store(reduce(_follow, passes)) if passes else edges.toDF("node", "component")
+    if not passes:
+        return edges.toDF("node", "component")
+    # Going back from the last pass joins each table once, and the large ones last.
+    return reduce(lambda later, earlier: store(_follow(earlier, later)), reversed(passes))
