@@ -90,13 +90,20 @@ def _split_and_copy(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, many_to_many: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    many_to_many: bool = False,
+    sized: bool = False,
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot ``left`` key are split and their partners copied.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. An inner join may be ``many_to_many``;
     then keys count as hot much sooner, and those of ``right`` are split as well. Finding them reads the
-    keys once more, so the sides should be scans or materialized.
+    keys once more, so the sides should be scans or materialized. The sides are sorted and merged, unless they
+    are ``sized``: taken from stored tables, by whose sizes Spark can safely choose a cheaper way.
     """
     if how != "inner" and (many_to_many or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"This {how} join cannot be salted.")
@@ -116,7 +123,7 @@ def salted_join(
         salts.append("_right_salt")
     if salts:
         left = spread(left, *keys, *salts)
-    return left.hint("merge").join(right, [*keys, *salts], how).drop(*salts)
+    return (left if sized else left.hint("merge")).join(right, [*keys, *salts], how).drop(*salts)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
