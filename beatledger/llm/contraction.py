@@ -5,7 +5,7 @@ by the node that a few such pointers lead to. That keeps the components apart an
 of the nodes, so even long chains take logarithmically many passes, and dense groups one or two.
 
 The last passes have next to no data but would still cost their jobs, so a graph that has shrunk to a bounded
-size takes many steps in one pass, over arrays.
+size takes many steps in one pass, over arrays. The first pass, over the whole graph, is distributed at every size.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ def contract_components(edges: DataFrame) -> DataFrame:
     edges = store(edges.toDF("a", "b").where("a != b"))
     passes = []
     while count := edges.count():
-        roots = store(_pass_in_one_task(edges) if count <= ONE_TASK_EDGES else _pass_by_joins(edges, len(passes)))
+        small_remainder = passes and count <= ONE_TASK_EDGES
+        roots = store(_pass_in_one_task(edges) if small_remainder else _pass_by_joins(edges, len(passes)))
         passes.append(roots)
         one, other = roots.toDF("a", "one").hint("merge"), roots.toDF("b", "other").hint("merge")
         moved = edges.join(one, "a").join(other, "b").where("one != other")
