@@ -17,6 +17,7 @@ from beatledger.functions.ages import OLDEST_AGE, YOUNGEST_AGE, known_age
 from beatledger.functions.cases import is_solved
 from beatledger.functions.codes import token_set
 from beatledger.functions.text import normal_name
+from beatledger.models.offence_scores import likeliest_offences
 from beatledger.models.training import (
     DECIMALS,
     TERM_SLOTS,
@@ -26,9 +27,9 @@ from beatledger.models.training import (
     terms,
     training_set,
 )
-from beatledger.operators.joins import balanced_join, fill_cores, lookup_join, spread
-from beatledger.operators.ordering import number_rows, top_per_group
-from beatledger.scratch import materialize
+from beatledger.operators.joins import balanced_join, fill_cores
+from beatledger.operators.ordering import number_rows
+from beatledger.scratch import materialize, store
 from beatledger.sources.folders import output_path
 from beatledger.sources.schemas import CURRENT_PERIOD, EARLIER_PERIOD
 from beatledger.sources.sinks import write_table
@@ -163,12 +164,8 @@ def offence_from_mo_codes(
         fit_offence_model(_period(spark, data, EARLIER_PERIOD), model_path)
     offences, weights = (spark.read.parquet(f"{model_path}/{table}") for table in ("offences", "weights"))
     reports = _with_codes(_period(spark, data, CURRENT_PERIOD)).withColumn("code_set", F.xxhash64("terms"))
-    sets = spread(reports.select("code_set", "terms").distinct(), "code_set")
-    tokens = sets.select("code_set", F.size("terms").alias("size"), F.explode("terms").alias("token"))
-    scores = balanced_join(tokens, weights, ["token"]).groupBy("code_set", "offence_no")
-    scores = scores.agg(F.expr("max(prior + size * per_token) + sum(bonus) AS score"))
-    best = materialize(top_per_group(scores, ["code_set"], [F.desc("score"), "offence_no"], 1))
-    named = balanced_join(best, offences, ["offence_no"]).select("code_set", "offence")
+    best = likeliest_offences(store(reports.select("code_set", "terms").distinct()), offences, weights)
     most_frequent = offences.agg(F.min_by("offence", "offence_no")).first()[0]
     predicted = F.coalesce("offence", F.lit(most_frequent)).alias("predicted_offence")
-    return lookup_join(reports, named, ["code_set"]).select("dr_no", "mocodes", "crm_cd_desc", predicted)
+    named = store(balanced_join(best, offences, ["offence_no"]).select("code_set", "offence"))
+    return balanced_join(reports, named, ["code_set"], "left").select("dr_no", "mocodes", "crm_cd_desc", predicted)
