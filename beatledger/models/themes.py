@@ -20,7 +20,7 @@ from beatledger.models.training import TERM_SLOTS
 from beatledger.operators.codebook import codebook_entries
 from beatledger.operators.joins import fill_cores
 from beatledger.operators.ordering import top_per_group
-from beatledger.scratch import materialize
+from beatledger.scratch import materialize, store
 from beatledger.sources.folders import output_path
 from beatledger.sources.sinks import write_table
 from beatledger.sources.tables import Data, read_incidents, read_table
@@ -31,6 +31,9 @@ _STEPS_PER_MIX = 8
 # Added to every expected count, so that no code is impossible in any theme.
 _SMOOTHING = 0.01
 
+# Lists are worked on about this many codes at a time, so that all steps of a mix stay in the processor's cache.
+_CODES_AT_ONCE = 8_192
+
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -58,12 +61,14 @@ def mo_themes(
 
     reports = fill_cores(read_incidents(spark, data).select("dr_no", "area_name", "mocodes"))
     reports = reports.withColumn("terms", once(token_set())).withColumn("slots", F.transform("terms", slot))
-    sets = materialize(reports.where(F.size("terms") > 0).groupBy("terms", "slots").count())
+    sets = reports.where(F.size("terms") > 0).groupBy(F.array_join("terms", " ").alias("terms")).count()
+    sets = sets.withColumn("terms", F.split("terms", " "))
+    sets = store(sets.withColumn("slots", F.transform("terms", slot)))
     codes = sets.select(F.explode("terms").alias("mo_code"), "count").groupBy("mo_code").agg(
         F.sum("count").alias("uses")
     )
-    codes = codes.withColumn("slot", slot(F.col("mo_code")))
-    used, weights = _fit(sets.select("slots", "count"), codes, (term_slots, themes), passes, seed)
+    codes = store(codes.withColumn("slot", slot(F.col("mo_code"))))
+    used, weights = _fit(_packed(sets), codes, (term_slots, themes), passes, seed)
     model = pa.table({"slot": used, "weights": pa.array(list(weights[used]), pa.list_(pa.float64()))})
     model = write_table(spark.createDataFrame(model), f"{folder}/model")
     write_table(_describe(model, codes, read_table(spark, data, "mo_codes")), f"{folder}/theme_codes")
@@ -71,7 +76,7 @@ def mo_themes(
     explain = _explainer(spark.sparkContext.broadcast(weights))
 
     def mixes(slots):
-        shares = explain(slots)[0]
+        shares = explain(slots)
         return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, themes, dtype=np.int32), shares.ravel())
 
     mix = F.when(F.size("slots") > 0, F.arrow_udf(mixes, "array<double>")("slots")).alias("theme_mix")
@@ -88,23 +93,47 @@ def mo_themes(
     )
 
 
-def _explainer(weights: Broadcast) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
-    """A function from lists of slots to each list's mix of themes, and each theme's share in each slot."""
+def _explainer(weights: Broadcast) -> Callable[..., np.ndarray]:
+    """A function from lists of slots to each list's mix of themes.
+
+    Given each list's number of ``reports``, it also adds each theme's share in each slot to ``totals``.
+    """
 
-    def explain(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = lists.value_lengths().to_numpy()
-        coded = sizes > 0
-        likelihoods = weights.value[lists.flatten().to_numpy()]
-        mixes = np.ones((len(lists), likelihoods.shape[1]))
-        for _ in range(_STEPS_PER_MIX):
-            shares = likelihoods * np.repeat(mixes, sizes, axis=0)
-            shares /= shares.sum(axis=1, keepdims=True)
-            mixes[coded] = np.add.reduceat(shares, (np.cumsum(sizes) - sizes)[coded]) / sizes[coded, None]
-        return mixes, shares
+    def explain(lists: pa.ListArray, reports: np.ndarray | None = None, totals: np.ndarray | None = None) -> np.ndarray:
+        sizes, flat = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().astype(np.intp)
+        starts, themes = np.cumsum(sizes) - sizes, weights.value.shape[1]
+        mixes = np.ones((len(lists), themes))
+        # Lists of one size form a block of codes by themes by lists, in which a step is two sums of products.
+        for size in np.unique(sizes[sizes > 0]):
+            alike, at_once = np.flatnonzero(sizes == size), max(1, _CODES_AT_ONCE // size)
+            for rows in (alike[first : first + at_once] for first in range(0, len(alike), at_once)):
+                slots = flat[starts[rows] + np.arange(size)[:, None]]
+                likelihoods = np.ascontiguousarray(weights.value.take(slots, axis=0).transpose(0, 2, 1))
+                mix = np.ones((themes, len(rows)))
+                for _ in range(_STEPS_PER_MIX):
+                    before, scales = mix, 1 / np.einsum("ctl,tl->cl", likelihoods, mix)
+                    mix = before * np.einsum("ctl,cl->tl", likelihoods, scales)
+                mixes[rows] = mix.T / size
+                if totals is not None:
+                    shares = np.einsum("ctl,cl->tcl", likelihoods * before, scales * reports[rows], order="C")
+                    for total, share in zip(totals, shares):
+                        np.add.at(total, slots.ravel(), share.ravel())
+        return mixes
 
     return explain
 
 
+def _packed(sets: DataFrame) -> DataFrame:
+    """The ``slots`` and ``count`` of many sets in each row, so that a pass need not convert them one by one."""
+
+    def pack(batches: _Batches) -> _Batches:
+        for batch in batches:
+            parts = {"offsets": batch["slots"].offsets, "slots": batch["slots"].values, "count": batch["count"]}
+            yield pa.record_batch({name: [part.to_numpy().tobytes()] for name, part in parts.items()})
+
+    return materialize(sets.select("slots", "count").mapInArrow(pack, "offsets binary, slots binary, count binary"))
+
+
 def _fit(
     sets: DataFrame, codes: DataFrame, shape: tuple[int, int], passes: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -125,13 +154,12 @@ def _expected_counts(sets: DataFrame, weights: Broadcast, themes: int) -> np.nda
     explain, names = _explainer(weights), [f"theme_{index}" for index in range(themes)]
 
     def count(batches: _Batches) -> _Batches:
-        totals = np.zeros_like(weights.value)
-        for batch in batches:
-            lists = batch["slots"]
-            reports = np.repeat(batch["count"].to_numpy(), lists.value_lengths().to_numpy())
-            np.add.at(totals, lists.flatten().to_numpy(), explain(lists)[1] * reports[:, None])
-        seen = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([seen, *totals[seen].T], names=["slot", *names])
+        totals = np.zeros(weights.value.shape[::-1])
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            offsets, slots = (np.frombuffer(row[name].as_py(), np.int32) for name in ("offsets", "slots"))
+            explain(pa.ListArray.from_arrays(offsets, slots), np.frombuffer(row["count"].as_py(), np.int64), totals)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], names=["slot", *names])
 
     counts = sets.mapInArrow(count, "slot bigint, " + ", ".join(f"{name} double" for name in names))
     summed = counts.groupBy("slot").sum(*names).toArrow().sort_by("slot")
