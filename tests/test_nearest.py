@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from beatledger.operators import nearest
+from beatledger.operators import nearest, site_tree
 from beatledger.sources.tables import local_rows
 from tests.brute_force import distance_km
 from tests.comparing import assert_same_rows
@@ -35,3 +35,29 @@ def test_the_two_nearest_of_a_thousand_sites_are_two_rows_for_each_position(spar
         local_rows(spark, positions, "lat double, lon double")
     )
     assert_same_rows(found.drop("distance_km"), expected)
+
+
+def test_few_positions_descend_among_sites_too_many_to_broadcast(spark, monkeypatch, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = []
+
+    def recording(frontier, *more, open_cubes=site_tree._open_cubes):
+        shuffled.append(frontier)
+        return open_cubes(frontier, *more)
+
+    monkeypatch.setattr(site_tree, "_open_cubes", recording)
+    rng = random.Random(6)
+
+    def square(count, degrees):
+        return [(34 + rng.uniform(0, degrees), -118 + rng.uniform(0, degrees)) for _ in range(count)]
+
+    sites = [(f"{number:04d}", *place) for number, place in enumerate(square(1_500, 0.1) + square(300, 0.001))]
+    sites += [("west", 34.0625, -117.9375 - 2**-14), ("east", 34.0625, -117.9375 + 2**-14)]
+    positions = [*square(300, 0.1), *square(10, 0.001), (34.15, -118.0), (40.0, -118.0)]
+    closest = [(*here, *min((distance_km(*here, lat, lon), name) for name, lat, lon in sites)) for here in positions]
+    midway = (34.0625, -117.9375)
+    closest.append((*midway, distance_km(*midway, *sites[-1][1:]), "east"))
+    table = local_rows(spark, [*positions, midway], "lat double, lon double")
+    found = site_tree.search_site_tree(table, local_rows(spark, sites, SITE_SCHEMA), 10.0)
+    assert_same_rows(found, [row for row in closest if row[2] <= 10])
+    assert 10 < shuffled[0].count() < len(positions) / 5
