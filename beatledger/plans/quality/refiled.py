@@ -13,15 +13,16 @@ from beatledger.functions.text import normal_name
 from beatledger.operators.components import connected_components
 from beatledger.operators.joins import fill_cores, lookup_join
 from beatledger.operators.linkage import links_between_alike
-from beatledger.scratch import materialize
+from beatledger.scratch import store
 from beatledger.sources.schemas import INCIDENT_COLUMNS
 from beatledger.sources.tables import Data, read_incidents, read_table
 
 # An unknown age, written as 0, or a lack of codes speaks neither for nor against a match.
 _COMPATIBLE = """
     (least(age, other_age) = 0 OR abs(age - other_age) <= 1)
-    AND (least(size(tokens), size(other_tokens)) = 0
-         OR 3 * size(array_intersect(tokens, other_tokens)) >= size(tokens) + size(other_tokens))
+    AND (tokens = '' OR other_tokens = ''
+         OR 2 * size(array_intersect(split(tokens, ' '), split(other_tokens, ' ')))
+            >= size(array_union(split(tokens, ' '), split(other_tokens, ' '))))
 """
 
 
@@ -42,12 +43,12 @@ def refiled_report_audit(
         "kind": F.xxhash64(normal_name("crm_cd_desc")),
         "time": epoch_seconds(),
         "age": F.coalesce(known_age(), F.lit(0)),
-        "tokens": token_set(),
+        "tokens": F.array_join(token_set(), " "),
     }
-    events = materialize(rows.withColumns(described).select(*described, "lat", "lon"))
+    events = store(rows.withColumns(described).select(*described, "lat", "lon"))
     links = links_between_alike(events, ["age", "tokens"], F.expr(_COMPATIBLE), radius_km, 3_600 * within_hours)
     first_times = events.groupBy("id").agg(F.min("time").alias("time"))
-    members = materialize(connected_components(links).toDF("id", "incident").join(first_times, "id"))
+    members = store(connected_components(links).toDF("id", "incident").join(first_times, "id"))
     incidents = members.groupBy("incident").agg(
         F.min(F.struct("time", "id")).alias("first"), F.count("*").alias("size")
     )

@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
-from beatledger.operators import forerunners
+from beatledger.operators import forerunners, linkage
 from beatledger.operators.linkage import spanning_links
 from beatledger.plans.hotspots.repeats import crime_series, near_repeat_incidents
 from beatledger.plans.quality.refiled import refiled_report_audit
@@ -105,3 +105,16 @@ def test_refiled_reports_are_chained_and_look_alikes_left_out(spark, tmp_path):
     ]
     data = write_tables(tmp_path, incidents_2010s=[first, first], desk_reports=retold + apart)
     assert_same_rows(refiled_report_audit(spark, data), [(9, 9, 3, 0), (2, 9, 3, DAY), (3, 9, 3, 2 * DAY)])
+
+
+def test_only_crowded_spans_of_refiled_reports_are_pooled_and_no_match_is_lost(spark, tmp_path, monkeypatch):
+    pooled, tie = [], linkage._tie_to_leaders
+    monkeypatch.setattr(linkage, "_tie_to_leaders", lambda rows, keys: pooled.append(rows.count()) or tie(rows, keys))
+    chain = [report(number, number * DAY, number * 99) for number in range(40)]
+    crowd = [chain[20] | {"dr_no": number} for number in range(100, 400)]
+    apart = [report(1_000 + number, number * (DAY + 1), -500) for number in range(100, 1_100)]
+    expected = [(number, 0, 340, number * DAY) for number in range(40)]
+    expected += [(row["dr_no"], 0, 340, 20 * DAY) for row in crowd]
+    data = write_tables(tmp_path, incidents_2010s=chain + apart, desk_reports=crowd)
+    assert_same_rows(refiled_report_audit(spark, data), expected)
+    assert len(crowd) < sum(pooled) < len(apart)
