@@ -6,11 +6,12 @@ import pytest
 
 from beatledger.models.rates import zip_crime_regression
 from beatledger.operators import site_tree
+from beatledger.plans.income.zones import income_decile_crime
 from beatledger.plans.inputs import located_incidents
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("job", [zip_crime_regression])
+@pytest.mark.parametrize("job", [zip_crime_regression, income_decile_crime])
 def test_few_addresses_descend_through_shuffled_grids(spark, city, monkeypatch, settings, job):
     expected, shuffled = rows_of(job(spark, city)), []
 
