@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from beatledger.llm import line_dedup
 from beatledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from beatledger.llm.tokens import SharedTokenizer, tokenizer_file
 
@@ -23,3 +24,16 @@ def small_batches(settings):
     """Shuffle every join, and let groups and documents span Arrow batches."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+
+
+@pytest.fixture
+def bucket_turns(monkeypatch) -> list:
+    """The bucket members of each turn that the line dedup has taken."""
+    turns = []
+
+    def recording(members, *more, pairs=line_dedup._pairs_across_groups):
+        turns.append(members)
+        return pairs(members, *more)
+
+    monkeypatch.setattr(line_dedup, "_pairs_across_groups", recording)
+    return turns
